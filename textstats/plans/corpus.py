@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textstats.functions import text as T
+from textstats.functions.stopwords import DEFAULT_STOP_WORDS
 from textstats.operators import aggregate as agg
 from textstats.operators import approximate, ranking, stoplists, summary
 from textstats.operators.stopwords import stop_word_list
@@ -353,3 +353,9 @@ SELECT n.list_name, (SELECT coalesce(sum(freq), 0) FROM raw)::BIGINT AS tokens,
        ((SELECT coalesce(sum(freq), 0) FROM raw) - coalesce(h.hit_tokens, 0))::BIGINT AS kept_tokens,
        ((SELECT count(*) FROM raw) - coalesce(h.hit_words, 0))::BIGINT AS distinct_words
 FROM names n LEFT JOIN hit h USING (list_name)"""
+
+WORD_FREQUENCIES_DEFAULT_STOP_LIST_SQL = (
+    "WITH stop AS (SELECT unnest([" + ", ".join(f"'{w}'" for w in DEFAULT_STOP_WORDS) + "]) AS word),\n"
+    "tok AS (SELECT unnest(regexp_extract_all(lower(replace(line, chr(304), 'i' || chr(775))), '[a-z0-9]+')) AS word\n"
+    "        FROM corpus_lines)\n"
+    "SELECT word, count(*) AS freq FROM tok WHERE word NOT IN (SELECT word FROM stop) GROUP BY word")
