@@ -21,8 +21,8 @@ from textstats.functions.text import as_column
 
 StopWords = Iterable[str | None] | DataFrame | None
 
-# A stop list of at most this many distinct entries is inlined into the plan as
-# a hash set (and so is broadcast with the task code). Longer lists are joined.
+# Operators that filter token arrays row by row inline the stop list into the
+# plan as a hash set; they accept lists of at most this many distinct entries.
 MAX_INLINE_STOP_WORDS = 100_000
 
 
@@ -32,11 +32,15 @@ class StopListTooLarge(ValueError):
 
 def _frame_entries(stopwords: DataFrame, limit: int) -> list[str] | None:
     col = stopwords.columns[0]
-    rows = (stopwords.select(F.col(col).cast("string").alias("word")).where(F.col("word").isNotNull())
-            .distinct().limit(limit + 1).collect())
+    entries = stopwords.select(F.col(col).cast("string").alias("word")).where(F.col("word").isNotNull())
+    rows = entries.limit(limit + 1).collect()
     if len(rows) > limit:
-        return None
-    return sorted(r.word for r in rows)
+        # Many lines; the list may still be short once repeats are dropped.
+        distinct = entries.distinct()
+        if distinct.limit(limit + 1).count() > limit:
+            return None
+        rows = distinct.collect()
+    return sorted({r.word for r in rows})
 
 
 def stop_word_list(stopwords: StopWords = None, limit: int = MAX_INLINE_STOP_WORDS) -> list[str]:
@@ -68,20 +72,19 @@ def is_stop_word(word: str | Column, entries: list[str]) -> Column:
 def remove_stopwords(df: DataFrame, stopwords: StopWords = None, col: str = "word") -> DataFrame:
     """Drop the rows whose ``col`` is a stop word, keeping every other row.
 
-    Short lists (every list from a Python iterable, and DataFrame lists that
-    pass the size check) become a hash-set filter inside the scan stage. A
-    DataFrame list too long to inline is removed with an anti-join that Spark
-    plans by size: broadcast when small, shuffled otherwise.
+    A list from a Python iterable becomes a hash-set filter inside the scan
+    stage. A DataFrame list is removed with a left anti-join, which Spark
+    plans from the list's size: broadcast (a hash lookup in the scan stage,
+    no shuffle of the tokens) while the list is under the broadcast
+    threshold, a shuffled join beyond it. Either way no row of the list
+    passes through the driver.
     """
     if isinstance(stopwords, DataFrame):
-        entries = _frame_entries(stopwords, MAX_INLINE_STOP_WORDS)
-        if entries is None:
-            key = stopwords.columns[0]
-            stop = stopwords.select(F.col(key).cast("string").alias("__stop")).where(F.col("__stop").isNotNull())
-            kept = df.join(stop, F.col(col) == F.col("__stop"), "left_anti")
-            return kept.select(*df.columns)
-    else:
-        entries = stop_word_list(stopwords)
+        key = stopwords.columns[0]
+        stop = stopwords.select(F.col(key).cast("string").alias("__stop")).where(F.col("__stop").isNotNull())
+        kept = df.join(stop, F.col(col) == F.col("__stop"), "left_anti")
+        return kept.select(*df.columns)
+    entries = stop_word_list(stopwords)
     return df.where(~is_stop_word(col, entries)) if entries else df
 
 

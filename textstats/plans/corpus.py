@@ -21,7 +21,7 @@ from textstats.operators import approximate, ranking, stoplists, summary
 from textstats.operators.stopwords import stop_word_list
 from textstats.operators.text import normalize_text, word_features, word_occurrences
 from textstats.plans import jobs
-from textstats.sources.tables import read_table, stop_list_entries, stop_list_table
+from textstats.sources.tables import read_table, stop_list_table
 
 CORE_LIST = "core"
 
@@ -31,9 +31,17 @@ def corpus_lines(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
     return read_table(spark, folder, "corpus_lines", list(columns) or None)
 
 
+def core_stop_list(spark: SparkSession, folder: str, list_name: str = CORE_LIST) -> DataFrame:
+    """The non-null entries of one list of the folder's ``stop_lists`` table,
+    as a one-column frame (``word``) for a planner-sized anti-join."""
+    table = stop_list_table(spark, folder)
+    return table.where((F.col("list_name") == list_name) & F.col("entry").isNotNull()).select(
+        F.col("entry").alias("word"))
+
+
 def core_stop_words(spark: SparkSession, folder: str, list_name: str = CORE_LIST) -> list[str]:
-    """The entries of one list of the folder's ``stop_lists`` table."""
-    return stop_word_list(stop_list_entries(stop_list_table(spark, folder), list_name))
+    """The distinct entries of one list, as a Python list (size-checked)."""
+    return stop_word_list(core_stop_list(spark, folder, list_name))
 
 
 def utc_day(ts: str) -> F.Column:
@@ -46,17 +54,17 @@ def utc_day(ts: str) -> F.Column:
 
 def word_frequencies(spark: SparkSession, folder: str) -> DataFrame:
     """Kept word counts over all lines."""
-    return jobs.word_frequencies(corpus_lines(spark, folder, "line"), "line", core_stop_words(spark, folder))
+    return jobs.word_frequencies(corpus_lines(spark, folder, "line"), "line", core_stop_list(spark, folder))
 
 
 def top_words(spark: SparkSession, folder: str) -> DataFrame:
     """The 200 most frequent kept words, with positions 1 to n."""
-    return jobs.top_words(corpus_lines(spark, folder, "line"), "line", core_stop_words(spark, folder))
+    return jobs.top_words(corpus_lines(spark, folder, "line"), "line", core_stop_list(spark, folder))
 
 
 def length_by_initial(spark: SparkSession, folder: str) -> DataFrame:
     """Mean kept-word length per first character, rounded to two decimals."""
-    return jobs.length_by_initial(corpus_lines(spark, folder, "line"), "line", core_stop_words(spark, folder))
+    return jobs.length_by_initial(corpus_lines(spark, folder, "line"), "line", core_stop_list(spark, folder))
 
 
 def word_frequencies_no_stop_list(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,30 +80,30 @@ def word_frequencies_default_stop_list(spark: SparkSession, folder: str) -> Data
 def word_frequencies_deduplicated(spark: SparkSession, folder: str) -> DataFrame:
     """Kept word counts with each (file_path, byte_offset) line counted once."""
     lines = corpus_lines(spark, folder, "file_path", "byte_offset", "line").dropDuplicates(["file_path", "byte_offset"])
-    return jobs.word_frequencies(lines, "line", core_stop_words(spark, folder))
+    return jobs.word_frequencies(lines, "line", core_stop_list(spark, folder))
 
 
 # --- grouped by a pass-through column ---------------------------------------
 
 def word_frequencies_by_collection(spark: SparkSession, folder: str) -> DataFrame:
     lines = corpus_lines(spark, folder, "collection", "line")
-    return jobs.word_frequencies(lines, "line", core_stop_words(spark, folder), by=["collection"])
+    return jobs.word_frequencies(lines, "line", core_stop_list(spark, folder), by=["collection"])
 
 
 def top_words_by_collection(spark: SparkSession, folder: str) -> DataFrame:
     lines = corpus_lines(spark, folder, "collection", "line")
-    return jobs.top_words(lines, "line", core_stop_words(spark, folder), by=["collection"])
+    return jobs.top_words(lines, "line", core_stop_list(spark, folder), by=["collection"])
 
 
 def length_by_initial_by_collection(spark: SparkSession, folder: str) -> DataFrame:
     lines = corpus_lines(spark, folder, "collection", "line")
-    return jobs.length_by_initial(lines, "line", core_stop_words(spark, folder), by=["collection"])
+    return jobs.length_by_initial(lines, "line", core_stop_list(spark, folder), by=["collection"])
 
 
 def file_term_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Kept word counts per source file."""
     lines = corpus_lines(spark, folder, "file_path", "line")
-    return jobs.word_frequencies(lines, "line", core_stop_words(spark, folder), by=["file_path"])
+    return jobs.word_frequencies(lines, "line", core_stop_list(spark, folder), by=["file_path"])
 
 
 def document_frequency(spark: SparkSession, folder: str) -> DataFrame:
@@ -106,7 +114,7 @@ def document_frequency(spark: SparkSession, folder: str) -> DataFrame:
 def daily_word_frequencies(spark: SparkSession, folder: str) -> DataFrame:
     """Kept word counts per UTC day of ``written_at`` (null day for no stamp)."""
     lines = corpus_lines(spark, folder, "written_at", "line").select(utc_day("written_at").alias("day"), "line")
-    return jobs.word_frequencies(lines, "line", core_stop_words(spark, folder), by=["day"])
+    return jobs.word_frequencies(lines, "line", core_stop_list(spark, folder), by=["day"])
 
 
 # --- derived tables of the counts -------------------------------------------
@@ -140,7 +148,7 @@ def normalize_lines(spark: SparkSession, folder: str) -> DataFrame:
 def word_occurrences_of_lines(spark: SparkSession, folder: str) -> DataFrame:
     """One row per kept token occurrence, with its line's file and offset."""
     lines = corpus_lines(spark, folder, "file_path", "byte_offset", "line")
-    return word_occurrences(lines, "line", core_stop_words(spark, folder))
+    return word_occurrences(lines, "line", core_stop_list(spark, folder))
 
 
 def token_features(spark: SparkSession, folder: str) -> DataFrame:
@@ -190,17 +198,17 @@ def stop_list_effect(spark: SparkSession, folder: str) -> DataFrame:
 def approx_top_words(spark: SparkSession, folder: str) -> DataFrame:
     """About the 200 most frequent kept words, counts within 0.025% of all tokens."""
     lines = corpus_lines(spark, folder, "line")
-    return approximate.approx_top_words(word_occurrences(lines, "line", core_stop_words(spark, folder)))
+    return approximate.approx_top_words(word_occurrences(lines, "line", core_stop_list(spark, folder)))
 
 
 def approx_vocabulary_size(spark: SparkSession, folder: str) -> DataFrame:
     lines = corpus_lines(spark, folder, "line")
-    return approximate.approx_distinct_words(word_occurrences(lines, "line", core_stop_words(spark, folder)))
+    return approximate.approx_distinct_words(word_occurrences(lines, "line", core_stop_list(spark, folder)))
 
 
 def approx_vocabulary_size_by_collection(spark: SparkSession, folder: str) -> DataFrame:
     lines = corpus_lines(spark, folder, "collection", "line")
-    occurrences = word_occurrences(lines, "line", core_stop_words(spark, folder))
+    occurrences = word_occurrences(lines, "line", core_stop_list(spark, folder))
     return approximate.approx_distinct_words(occurrences, by=["collection"])
 
 

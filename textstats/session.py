@@ -27,6 +27,7 @@ def build_session(app_name: str = "textstats", master: str | None = None, **conf
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
     }
     defaults.update(conf)
     for key, value in defaults.items():
