@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from textstats.operators.ranking import TOP_K, by_frequency
+from textstats.session import materialize
 
 DEFAULT_RSD = 0.01
 
@@ -59,7 +60,7 @@ def approx_top_words(occurrences: DataFrame, k: int = TOP_K, counters: int = 400
     The default of 4000 counters bounds the error by 0.025% of all tokens.
     """
     partial = occurrences.select("word").mapInPandas(_summaries(counters), "word string, freq long")
-    merged = partial.groupBy("word").agg(F.sum("freq").alias("freq"))
+    merged = materialize(partial.groupBy("word").agg(F.sum("freq").alias("freq")))
     # The merged summary may hold up to counters x tasks words; one more
     # reduction by the (counters+1)-th largest count restores the bound.
     floor = (merged.orderBy(F.desc("freq")).limit(counters + 1)

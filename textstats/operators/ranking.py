@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from textstats.session import checkpoint_root
+from textstats.session import checkpoint_root, materialize
 
 TOP_K = 200
 
@@ -57,9 +57,10 @@ def top_k_per_group(counts: DataFrame, by: Sequence[str], k: int = TOP_K) -> Dat
 def top_k_with_ties(counts: DataFrame, k: int = TOP_K) -> DataFrame:
     """Every word whose count is at least the ``k``-th largest count.
 
-    The cut-off comes from a scalar subquery over the ``k`` best rows; the
-    filter itself runs on every partition of the counts.
+    The counts are saved once; the cut-off comes from a scalar subquery over
+    their ``k`` best rows, and the filter runs on every partition of them.
     """
+    counts = materialize(counts)
     cutoff = counts.orderBy(F.desc("freq")).limit(k).agg(F.min("freq")).scalar()
     return counts.where(F.col("freq") >= cutoff).select("word", "freq")
 

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from textstats.session import materialize
+
 # An entry can equal a token only if it is a run of these characters. Patterns
 # end with \z: in Java, $ also matches before a final line terminator.
 USABLE_ENTRY = r"^[a-z0-9]+\z"
@@ -71,9 +73,11 @@ def stop_word_hits(raw_counts: DataFrame, stop_lists: DataFrame) -> DataFrame:
 def stop_list_effect(raw_counts: DataFrame, stop_lists: DataFrame) -> DataFrame:
     """Tokens, kept tokens and remaining vocabulary under each list.
 
-    Totals of the raw counts enter as scalar subqueries; per list, the
-    removed tokens and words are the matched entries' counts.
+    The raw counts are saved once; their totals enter as scalar subqueries
+    and, per list, the removed tokens and words are the matched entries'
+    counts.
     """
+    raw_counts = materialize(raw_counts)
     entries = list_entries(stop_lists)
     removed = (raw_counts.join(_entries_for_join(entries), "word")
                .groupBy("list_name").agg(F.sum("freq").alias("hit_tokens"),

@@ -58,3 +58,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, name: str) -> str:
     """A new, unused path under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Compute ``df`` once and keep it in the shared checkpoint folder.
+
+    Used for intermediate results that a plan reads more than once (word
+    counts behind a cut-off and the rows it filters, for example): later
+    reads use the saved rows instead of re-tokenizing the corpus, and a lost
+    executor cannot force the whole lineage to be recomputed.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
