@@ -11,10 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Below this many bytes per core a table is small enough that spreading its
-# rows over all cores costs less than tokenizing it in the few tasks its
-# row groups allow.
-SPREAD_BYTES_PER_CORE = 64 * 1024 * 1024
+# A table under this size is small enough that spreading its rows over all
+# cores costs less than tokenizing it in the few tasks its row groups allow.
+# Larger tables already have a split per row group for the cores to share,
+# and a shuffle of their raw text would cost more than it saves.
+SPREAD_MAX_BYTES = 1024 * 1024 * 1024
+# Spread rows get one partition per this many bytes of table, at most one per core.
+SPREAD_CHUNK_BYTES = 1024 * 1024
 
 
 def table_path(folder: str, name: str) -> str:
@@ -34,10 +37,11 @@ def read_table(spark: SparkSession, folder: str, name: str, columns: list[str] |
 
     A Parquet file is split by row groups, so a small table written as one
     row group is scanned by a single task. When ``spread`` is set and the
-    table is small next to the cluster (under 64 MB per core), its selected
-    columns are spread round-robin over all cores before the CPU-heavy
-    tokenizing. Large tables are read as they are: their row groups already
-    give every core work, and a shuffle of raw text would only cost time.
+    table is under 1 GiB, its selected columns are spread round-robin over
+    up to all cores (one partition per MiB of table) before the CPU-heavy
+    tokenizing. Larger tables are read as they
+    are: their row groups give the cores work, and a shuffle of raw text
+    would cost more than it saves.
     """
     path = table_path(folder, name)
     df = spark.read.parquet(path)
@@ -45,8 +49,10 @@ def read_table(spark: SparkSession, folder: str, name: str, columns: list[str] |
         df = df.select(*columns)
     if spread:
         cores = spark.sparkContext.defaultParallelism
-        if cores > 1 and _total_bytes(spark, path) < cores * SPREAD_BYTES_PER_CORE:
-            df = df.repartition(cores)
+        size = _total_bytes(spark, path)
+        parts = min(cores, -(-size // SPREAD_CHUNK_BYTES))
+        if parts > 1 and size < SPREAD_MAX_BYTES:
+            df = df.repartition(parts)
     return df
 
 
