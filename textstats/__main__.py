@@ -1,6 +1,6 @@
 """Command line: run one job file to file.
 
-    spark-submit -m textstats word-frequencies INPUT OUTPUT --stop-list FILE
+    python -m textstats word-frequencies INPUT OUTPUT --stop-list FILE
     python -m textstats top-words INPUT OUTPUT --stop-list FILE
     python -m textstats length-by-initial INPUT OUTPUT --stop-list FILE --single-file
 
