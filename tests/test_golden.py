@@ -7,11 +7,11 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from textstats import read_lines, read_stopwords, write_pairs
-from textstats.functions.stopwords import DEFAULT_STOP_WORDS, FIXTURE_STOP_WORDS
+from textstats.functions.stopwords import DEFAULT_STOP_WORDS, SMALL_STOP_LIST
 from textstats.operators.text import tokenize
 from textstats.plans import jobs
 
-STOP = list(FIXTURE_STOP_WORDS)
+STOP = list(SMALL_STOP_LIST)
 
 POEM = [
     "The quick brown fox; the QUICK dog.",
@@ -158,3 +158,19 @@ def test_only_stop_words_gives_empty_results(spark):
     assert wf.columns == ["word", "freq"]
     assert tw.columns == ["position", "word", "freq"]
     assert lb.columns == ["first_char", "avg_len"]
+
+
+def test_ranking_numbers_rows_across_many_partitions(spark):
+    from textstats.operators.ranking import rank_vocabulary
+
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    spark.conf.set("spark.sql.shuffle.partitions", "7")
+    try:
+        texts = [" ".join(f"w{i % 53}" for i in range(n, n + (n % 17) + 1)) for n in range(300)]
+        counts = jobs.word_frequencies(frame(spark, texts).repartition(5), stopwords=[])
+        got = [tuple(r) for r in rank_vocabulary(counts).orderBy("position").collect()]
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+        spark.conf.set("spark.sql.shuffle.partitions", "4")
+    expected = sorted(((r.word, r.freq) for r in counts.collect()), key=lambda wf: (-wf[1], wf[0]))
+    assert got == [(i + 1, w, f) for i, (w, f) in enumerate(expected)]

@@ -7,7 +7,8 @@ the pieces left by ``it's`` or ``don't`` are dropped as well. Pass your own
 list, or one read with :func:`textstats.sources.read_stopwords`, for any other
 language.
 
-``FIXTURE_STOP_WORDS`` is a ten-word list for small reproducible examples.
+``SMALL_STOP_LIST`` is a ten-word list for small reproducible examples and for
+the shared-table jobs.
 """
 
 from __future__ import annotations
@@ -34,5 +35,5 @@ SINGLE_LETTERS = tuple(chr(c) for c in range(ord("a"), ord("z") + 1))
 
 DEFAULT_STOP_WORDS = tuple(sorted(set(ENGLISH_FUNCTION_WORDS) | set(SINGLE_LETTERS)))
 
-# A ten-word list for small examples and tests.
-FIXTURE_STOP_WORDS = ("a", "and", "e", "it", "me", "o", "s", "t", "the", "y")
+# A ten-word list for small examples.
+SMALL_STOP_LIST = ("a", "and", "e", "it", "me", "o", "s", "t", "the", "y")

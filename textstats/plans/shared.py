@@ -3,7 +3,7 @@
 ``documents`` (``doc_id``, ``text``, ``lang``, ...), ``pages`` (``page_id``,
 ``url``, ``html``) and ``conversations`` (``conv_id``, ``turn``, ``role``,
 ``text``) are read from ``<folder>/<name>.parquet``. These jobs use the
-ten-word fixture stop list. Markup in pages is not removed, so tag and entity
+ten-word ``SMALL_STOP_LIST``. Markup in pages is not removed, so tag and entity
 names such as ``div`` or ``amp`` count as words.
 """
 
@@ -11,11 +11,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from textstats.functions.stopwords import FIXTURE_STOP_WORDS
+from textstats.functions.stopwords import SMALL_STOP_LIST
 from textstats.plans import jobs
 from textstats.sources.tables import read_table
 
-STOP = list(FIXTURE_STOP_WORDS)
+STOP = list(SMALL_STOP_LIST)
 
 
 def documents_word_frequencies(spark: SparkSession, folder: str) -> DataFrame:
