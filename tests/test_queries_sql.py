@@ -39,6 +39,7 @@ CASES = [
     (corpus.stop_list_lint, corpus.STOP_LIST_LINT_SQL),
     (corpus.stop_word_hits, corpus.STOP_WORD_HITS_SQL),
     (corpus.stop_list_effect, corpus.STOP_LIST_EFFECT_SQL),
+    (corpus.stop_word_candidates, corpus.STOP_WORD_CANDIDATES_SQL),
     (shared.documents_word_frequencies, shared.DOCUMENTS_WORD_FREQUENCIES_SQL),
     (shared.documents_top_words, shared.DOCUMENTS_TOP_WORDS_SQL),
     (shared.documents_length_by_initial, shared.DOCUMENTS_LENGTH_BY_INITIAL_SQL),

@@ -12,7 +12,7 @@ registered as views under their names; the tests compare both.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from textstats.functions.stopwords import DEFAULT_STOP_WORDS
@@ -117,6 +117,18 @@ def daily_word_frequencies(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.word_frequencies(lines, "line", core_stop_list(spark, folder), by=["day"])
 
 
+def stop_word_candidates(spark: SparkSession, folder: str, k: int = ranking.TOP_K) -> DataFrame:
+    """The ``k`` kept words found in the most files, as candidates for the
+    stop list: position, word, files, file_share (files over all files with
+    any line) and freq; more files first, then more occurrences, then word."""
+    spread = document_frequency(spark, folder)
+    total = corpus_lines(spark, folder, "file_path").agg(F.count_distinct("file_path")).scalar()
+    order = [F.desc("files"), F.desc("freq"), F.asc("word")]
+    best = spread.orderBy(*order).limit(k)
+    return best.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("position"), "word", "files",
+                       (F.col("files") / total).alias("file_share"), "freq")
+
+
 # --- derived tables of the counts -------------------------------------------
 
 def frequency_spectrum(spark: SparkSession, folder: str) -> DataFrame:
@@ -362,6 +374,13 @@ SELECT n.list_name, (SELECT coalesce(sum(freq), 0) FROM raw)::BIGINT AS tokens,
        ((SELECT count(*) FROM raw) - coalesce(h.hit_words, 0))::BIGINT AS distinct_words
 FROM names n LEFT JOIN hit h USING (list_name)"""
 
+STOP_WORD_CANDIDATES_SQL = _TOKENS_OF_LINES + """
+SELECT CAST(position AS INTEGER) AS position, word, files, file_share, freq FROM (
+  SELECT row_number() OVER (ORDER BY files DESC, freq DESC, word) AS position, word, files,
+         files / (SELECT count(DISTINCT file_path) FROM corpus_lines) AS file_share, freq
+  FROM (SELECT word, count(DISTINCT file_path) AS files, count(*) AS freq FROM kept GROUP BY word))
+WHERE position <= 200"""
+
 WORD_FREQUENCIES_DEFAULT_STOP_LIST_SQL = (
     "WITH stop AS (SELECT unnest([" + ", ".join(f"'{w}'" for w in DEFAULT_STOP_WORDS) + "]) AS word),\n"
     "tok AS (SELECT unnest(regexp_extract_all(lower(replace(line, chr(304), 'i' || chr(775))), '[a-z0-9]+')) AS word\n"
