@@ -33,22 +33,26 @@ def approx_distinct_words(occurrences: DataFrame, by: Sequence[str] = (), rsd: f
     return occurrences.agg(estimate)
 
 
-def _shrink(summary: pd.Series, counters: int) -> pd.Series:
-    """Misra-Gries reduction: subtract the (counters+1)-th largest count and
-    keep what stays positive, leaving at most ``counters`` words."""
-    if len(summary) <= counters:
-        return summary
-    floor = summary.nlargest(counters + 1).iloc[-1]
-    summary = summary - floor
-    return summary[summary > 0]
+def _summaries(counters: int):
+    """The per-partition summarizer for ``mapInPandas``.
 
+    It is built from nested functions that use only pandas, so it is shipped
+    to the Python workers by value and needs no import of this package there.
+    """
+    def shrink(summary: pd.Series) -> pd.Series:
+        # Misra-Gries reduction: subtract the (counters+1)-th largest count and
+        # keep what stays positive, leaving at most ``counters`` words.
+        if len(summary) <= counters:
+            return summary
+        floor = summary.nlargest(counters + 1).iloc[-1]
+        summary = summary - floor
+        return summary[summary > 0]
 
-def _summaries(counters: int):
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         summary = pd.Series(dtype="int64")
         for batch in batches:
             counts = batch["word"].value_counts()
-            summary = _shrink(summary.add(counts, fill_value=0).astype("int64"), counters)
+            summary = shrink(summary.add(counts, fill_value=0).astype("int64"))
         yield pd.DataFrame({"word": summary.index.astype(str), "freq": summary.to_numpy(dtype="int64")})
     return summarize
 
