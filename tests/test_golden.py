@@ -174,3 +174,8 @@ def test_ranking_numbers_rows_across_many_partitions(spark):
         spark.conf.set("spark.sql.shuffle.partitions", "4")
     expected = sorted(((r.word, r.freq) for r in counts.collect()), key=lambda wf: (-wf[1], wf[0]))
     assert got == [(i + 1, w, f) for i, (w, f) in enumerate(expected)]
+
+
+def test_ranked_frequencies_keep_the_whole_vocabulary(spark):
+    got = pairs(jobs.ranked_word_frequencies(frame(spark, POEM), stopwords=STOP))
+    assert got == [("dog", 3), ("fox", 2), ("quick", 2), ("42", 1), ("brown", 1), ("dinner", 1), ("foxes", 1)]

@@ -60,8 +60,3 @@ def stop_list_table(spark: SparkSession, folder: str) -> DataFrame:
     """The ``stop_lists`` table: ``list_name``, ``line_no``, ``entry``."""
     return spark.read.parquet(table_path(folder, "stop_lists"))
 
-
-def stop_list_entries(stop_lists: DataFrame, list_name: str) -> DataFrame:
-    """The distinct non-null entries of one list, verbatim, as column ``word``."""
-    return (stop_lists.where((F.col("list_name") == list_name) & F.col("entry").isNotNull())
-            .select(F.col("entry").alias("word")).distinct())
