@@ -139,3 +139,17 @@ def test_results_table_is_empty_before_any_batch(spark, folders):
     table = sj.word_counts_table(spark, folders["results"])
     assert table.latest_per_key(["word"]).count() == 0
     assert table.latest_snapshot().where(F.col("word").isNotNull()).count() == 0
+
+
+def test_compaction_keeps_the_latest_rows(spark, folders):
+    results = sj.word_counts_table(spark, folders["results"])
+    seen = []
+    for i, batch in enumerate(BATCHES):
+        land(spark, folders["landing"], batch)
+        seen.extend(line for line, _ in batch)
+        stream = table_stream(spark, folders["landing"], SCHEMA)
+        run(sj.start_word_frequencies(stream, results, folders["ckpt"], "line", [], ONCE))
+        if i == 1:
+            assert results.compact(["word"]) == results.last_committed()
+        got = {r.word: r.freq for r in results.latest_per_key(["word"]).collect()}
+        assert got == dict(counts_of(seen))

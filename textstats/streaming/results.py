@@ -15,6 +15,12 @@ Two read forms cover the jobs here:
   the new values of the keys it changed (update output mode);
 * :meth:`ResultsTable.latest_snapshot` for tables rewritten whole by each
   batch (small results such as a top list or per-character means).
+
+A changelog grows by one folder per batch. :meth:`ResultsTable.compact` writes
+the latest row of every key up to the last committed batch as a base, under
+``<path>/base/upto=<n>``, and records ``n`` in ``<path>/bases``; readers then
+start from the newest base and read only the batch folders after it, which
+partition pruning skips without opening them.
 """
 
 from __future__ import annotations
@@ -33,16 +39,25 @@ class ResultsTable:
         self.schema = schema
         self.data_path = f"{self.path}/data"
         self.commits_path = f"{self.path}/commits"
+        self.base_path = f"{self.path}/base"
+        self.bases_path = f"{self.path}/bases"
 
-    def _commits(self) -> DataFrame:
-        schema = StructType([StructField("batch_id", LongType(), False)])
+    def _ids(self, path: str, column: str = "batch_id") -> DataFrame:
+        schema = StructType([StructField(column, LongType(), False)])
         try:
-            return self.spark.read.schema(schema).parquet(self.commits_path)
+            return self.spark.read.schema(schema).parquet(path)
         except Exception as exc:
             if "PATH_NOT_FOUND" not in str(exc):
                 raise
             return self.spark.createDataFrame([], schema)
 
+    def _commits(self) -> DataFrame:
+        return self._ids(self.commits_path)
+
+    def _last_base(self) -> int | None:
+        row = self._ids(self.bases_path, "upto").agg(F.max("upto").alias("b")).first()
+        return None if row is None or row.b is None else int(row.b)
+
     def is_committed(self, batch_id: int) -> bool:
         return not self._commits().where(F.col("batch_id") == batch_id).isEmpty()
 
@@ -62,13 +77,18 @@ class ResultsTable:
         self.spark.createDataFrame([(batch_id,)], "batch_id long").coalesce(1).write.mode("append").parquet(
             self.commits_path)
 
-    def batches(self) -> DataFrame:
-        """All committed rows with their ``batch_id``."""
+    def batches(self, after: int | None = None) -> DataFrame:
+        """Committed rows with their ``batch_id``, only those of batches after
+        ``after`` when it is given."""
         schema = StructType([*self.schema.fields, StructField("batch_id", LongType(), False)])
         if self.last_committed() is None:
             return self.spark.createDataFrame([], schema)
         data = self.spark.read.schema(schema).option("basePath", self.data_path).parquet(self.data_path)
-        return data.join(F.broadcast(self._commits()), "batch_id", "left_semi")
+        commits = self._commits()
+        if after is not None:
+            data = data.where(F.col("batch_id") > after)
+            commits = commits.where(F.col("batch_id") > after)
+        return data.join(F.broadcast(commits), "batch_id", "left_semi")
 
     def batch(self, batch_id: int) -> DataFrame:
         return self.batches().where(F.col("batch_id") == batch_id).select(*self.schema.fieldNames())
@@ -80,8 +100,33 @@ class ResultsTable:
             return self.spark.createDataFrame([], self.schema)
         return self.batch(last)
 
-    def latest_per_key(self, keys: Sequence[str]) -> DataFrame:
-        """For each key, the row written by the last committed batch that held it."""
+    def _latest_rows(self, keys: Sequence[str], upto: int | None = None) -> DataFrame:
+        """The newest base plus the committed batches after it (up to ``upto``
+        when given), reduced to the row of the highest batch per key."""
+        base = self._last_base()
+        rows = self.batches(after=base)
+        if upto is not None:
+            rows = rows.where(F.col("batch_id") <= upto)
+        if base is not None:
+            saved = self.spark.read.schema(self.schema).parquet(f"{self.base_path}/upto={base}")
+            rows = rows.unionByName(saved.withColumn("batch_id", F.lit(base).cast("long")))
         values = [c for c in self.schema.fieldNames() if c not in keys]
         latest = F.max_by(F.struct(*values), F.col("batch_id")).alias("v")
-        return self.batches().groupBy(*keys).agg(latest).select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
+        return rows.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
+
+    def latest_per_key(self, keys: Sequence[str]) -> DataFrame:
+        """For each key, the row written by the last committed batch that held it."""
+        return self._latest_rows(keys)
+
+    def compact(self, keys: Sequence[str]) -> int | None:
+        """Save the latest row of every key as a base; returns its batch id.
+
+        Safe to run while the stream writes: the base covers only batches
+        committed when it starts, and it becomes visible only once written.
+        """
+        last, base = self.last_committed(), self._last_base()
+        if last is None or last == base:
+            return base
+        self._latest_rows(keys, upto=last).write.mode("overwrite").parquet(f"{self.base_path}/upto={last}")
+        self.spark.createDataFrame([(last,)], "upto long").coalesce(1).write.mode("append").parquet(self.bases_path)
+        return last
