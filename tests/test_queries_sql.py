@@ -23,6 +23,8 @@ CASES = [
     (corpus.document_frequency, corpus.DOCUMENT_FREQUENCY_SQL),
     (corpus.corpus_summary, corpus.CORPUS_SUMMARY_SQL),
     (corpus.collection_summary, corpus.COLLECTION_SUMMARY_SQL),
+    (corpus.top_words_by_day, corpus.TOP_WORDS_BY_DAY_SQL),
+    (corpus.length_by_initial_by_file, corpus.LENGTH_BY_INITIAL_BY_FILE_SQL),
     (corpus.frequency_spectrum, corpus.FREQUENCY_SPECTRUM_SQL),
     (corpus.word_length_histogram, corpus.WORD_LENGTH_HISTOGRAM_SQL),
     (corpus.daily_word_frequencies, corpus.DAILY_WORD_FREQUENCIES_SQL),

@@ -117,6 +117,19 @@ def daily_word_frequencies(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.word_frequencies(lines, "line", core_stop_list(spark, folder), by=["day"])
 
 
+def top_words_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """The 200 most frequent kept words of each UTC day of ``written_at``
+    (lines without a stamp form the null day): day, position, word, freq."""
+    lines = corpus_lines(spark, folder, "written_at", "line").select(utc_day("written_at").alias("day"), "line")
+    return jobs.top_words(lines, "line", core_stop_list(spark, folder), by=["day"])
+
+
+def length_by_initial_by_file(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean kept-word length per first character within each source file."""
+    lines = corpus_lines(spark, folder, "file_path", "line")
+    return jobs.length_by_initial(lines, "line", core_stop_list(spark, folder), by=["file_path"])
+
+
 def stop_word_candidates(spark: SparkSession, folder: str, k: int = ranking.TOP_K) -> DataFrame:
     """The ``k`` kept words found in the most files, as candidates for the
     stop list: position, word, files, file_share (files over all files with
@@ -273,6 +286,17 @@ SELECT word, count(DISTINCT file_path) AS files, count(*) AS freq FROM kept GROU
 DAILY_WORD_FREQUENCIES_SQL = _TOKENS_OF_LINES + """
 SELECT CAST(timezone('UTC', written_at) AS DATE) AS day, word, count(*) AS freq FROM kept GROUP BY 1, 2"""
 
+TOP_WORDS_BY_DAY_SQL = _TOKENS_OF_LINES + """
+SELECT day, CAST(position AS INTEGER) AS position, word, freq FROM (
+  SELECT day, word, freq, row_number() OVER (PARTITION BY day ORDER BY freq DESC, word) AS position
+  FROM (SELECT CAST(timezone('UTC', written_at) AS DATE) AS day, word, count(*) AS freq FROM kept GROUP BY 1, 2))
+WHERE position <= 200"""
+
+LENGTH_BY_INITIAL_BY_FILE_SQL = _TOKENS_OF_LINES + """
+SELECT file_path, substr(word, 1, 1) AS first_char,
+       CAST(printf('%.2f', avg(length(word))) AS DOUBLE) AS avg_len
+FROM kept GROUP BY 1, 2"""
+
 FREQUENCY_SPECTRUM_SQL = _TOKENS_OF_LINES + """
 SELECT freq, count(*) AS words FROM counts GROUP BY freq"""
 
