@@ -179,3 +179,30 @@ def test_ranking_numbers_rows_across_many_partitions(spark):
 def test_ranked_frequencies_keep_the_whole_vocabulary(spark):
     got = pairs(jobs.ranked_word_frequencies(frame(spark, POEM), stopwords=STOP))
     assert got == [("dog", 3), ("fox", 2), ("quick", 2), ("42", 1), ("brown", 1), ("dinner", 1), ("foxes", 1)]
+
+
+# Rows of (file, offset, line); copies of a key are identical, as a loader
+# that wrote some lines twice would leave them. Null keys count as equal.
+REPEATED_LINES = [
+    ("a.txt", 0, "dog dog fox"),
+    ("a.txt", 0, "dog dog fox"),
+    ("a.txt", 0, "dog dog fox"),
+    ("a.txt", 12, "dog dog fox"),
+    ("b.txt", 0, "the cat"),
+    (None, 5, "owl owl"),
+    (None, 5, "owl owl"),
+    (None, None, "bat"),
+    (None, None, "bat"),
+    ("c.txt", 1, None),
+    ("c.txt", 1, None),
+]
+
+
+@pytest.mark.parametrize("max_broadcast", [0, 1, 100])
+def test_each_key_counts_once(spark, max_broadcast):
+    # 0 and 1 take the shuffle de-duplication, 100 the broadcast of repeated keys.
+    df = spark.createDataFrame(REPEATED_LINES, "file string, offset long, text string")
+    got = pairs(jobs.word_frequencies_once_per_key(df, ["file", "offset"], "text", STOP,
+                                                   max_broadcast=max_broadcast).orderBy("word"))
+    assert got == [("bat", 1), ("cat", 1), ("dog", 4), ("fox", 2), ("owl", 2)]
+    assert got == pairs(jobs.sorted_word_frequencies(df.dropDuplicates(["file", "offset"]), "text", STOP))

@@ -79,8 +79,9 @@ def word_frequencies_default_stop_list(spark: SparkSession, folder: str) -> Data
 
 def word_frequencies_deduplicated(spark: SparkSession, folder: str) -> DataFrame:
     """Kept word counts with each (file_path, byte_offset) line counted once."""
-    lines = corpus_lines(spark, folder, "file_path", "byte_offset", "line").dropDuplicates(["file_path", "byte_offset"])
-    return jobs.word_frequencies(lines, "line", core_stop_list(spark, folder))
+    lines = corpus_lines(spark, folder, "file_path", "byte_offset", "line")
+    return jobs.word_frequencies_once_per_key(lines, ["file_path", "byte_offset"], "line",
+                                              core_stop_list(spark, folder))
 
 
 # --- grouped by a pass-through column ---------------------------------------
