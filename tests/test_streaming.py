@@ -153,3 +153,16 @@ def test_compaction_keeps_the_latest_rows(spark, folders):
             assert results.compact(["word"]) == results.last_committed()
         got = {r.word: r.freq for r in results.latest_per_key(["word"]).collect()}
         assert got == dict(counts_of(seen))
+
+
+def test_compacting_every_two_batches_keeps_the_latest_rows(spark, folders):
+    results = sj.word_counts_table(spark, folders["results"], compact_every=2)
+    seen = []
+    for batch in BATCHES:
+        land(spark, folders["landing"], batch)
+        seen.extend(line for line, _ in batch)
+        stream = table_stream(spark, folders["landing"], SCHEMA)
+        run(sj.start_word_frequencies(stream, results, folders["ckpt"], "line", [], ONCE))
+        got = {r.word: r.freq for r in results.latest_per_key(["word"]).collect()}
+        assert got == dict(counts_of(seen))
+    assert os.path.isdir(os.path.join(folders["results"], "base"))

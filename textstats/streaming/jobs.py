@@ -51,8 +51,8 @@ def _start(result: DataFrame, mode: str, sink, checkpoint: str, trigger: dict |
     return writer.start()
 
 
-def word_counts_table(spark: SparkSession, path: str) -> ResultsTable:
-    return ResultsTable(spark, path, COUNTS_SCHEMA)
+def word_counts_table(spark: SparkSession, path: str, compact_every: int | None = None) -> ResultsTable:
+    return ResultsTable(spark, path, COUNTS_SCHEMA, ["word"], compact_every)
 
 
 def top_words_table(spark: SparkSession, path: str) -> ResultsTable:
@@ -63,8 +63,8 @@ def length_table(spark: SparkSession, path: str) -> ResultsTable:
     return ResultsTable(spark, path, LENGTH_SCHEMA)
 
 
-def hourly_table(spark: SparkSession, path: str) -> ResultsTable:
-    return ResultsTable(spark, path, HOURLY_SCHEMA)
+def hourly_table(spark: SparkSession, path: str, compact_every: int | None = None) -> ResultsTable:
+    return ResultsTable(spark, path, HOURLY_SCHEMA, ["window_start", "word"], compact_every)
 
 
 def start_word_frequencies(lines: DataFrame, results: ResultsTable, checkpoint: str, col: str = "text",

@@ -33,10 +33,22 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 
 class ResultsTable:
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+    """A results table at ``path`` with rows of ``schema``.
+
+    For a changelog keyed by ``keys``, ``compact_every`` makes :meth:`write`
+    compact the table after every that many batches, so reads stay bounded
+    in a long-running stream without a separate job.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str] = (),
+                 compact_every: int | None = None):
+        if compact_every and not keys:
+            raise ValueError("compacting a results table needs its key columns")
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
+        self.keys = list(keys)
+        self.compact_every = compact_every
         self.data_path = f"{self.path}/data"
         self.commits_path = f"{self.path}/commits"
         self.base_path = f"{self.path}/base"
@@ -76,6 +88,8 @@ class ResultsTable:
             f"{self.data_path}/batch_id={batch_id}")
         self.spark.createDataFrame([(batch_id,)], "batch_id long").coalesce(1).write.mode("append").parquet(
             self.commits_path)
+        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+            self.compact(self.keys)
 
     def batches(self, after: int | None = None) -> DataFrame:
         """Committed rows with their ``batch_id``, only those of batches after
