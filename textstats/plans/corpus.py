@@ -87,16 +87,19 @@ def word_frequencies_deduplicated(spark: SparkSession, folder: str) -> DataFrame
 # --- grouped by a pass-through column ---------------------------------------
 
 def word_frequencies_by_collection(spark: SparkSession, folder: str) -> DataFrame:
+    """Kept word counts per collection."""
     lines = corpus_lines(spark, folder, "collection", "line")
     return jobs.word_frequencies(lines, "line", core_stop_list(spark, folder), by=["collection"])
 
 
 def top_words_by_collection(spark: SparkSession, folder: str) -> DataFrame:
+    """The 200 most frequent kept words of each collection, with positions."""
     lines = corpus_lines(spark, folder, "collection", "line")
     return jobs.top_words(lines, "line", core_stop_list(spark, folder), by=["collection"])
 
 
 def length_by_initial_by_collection(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean kept-word length per first character within each collection."""
     lines = corpus_lines(spark, folder, "collection", "line")
     return jobs.length_by_initial(lines, "line", core_stop_list(spark, folder), by=["collection"])
 
@@ -146,10 +149,12 @@ def stop_word_candidates(spark: SparkSession, folder: str, k: int = ranking.TOP_
 # --- derived tables of the counts -------------------------------------------
 
 def frequency_spectrum(spark: SparkSession, folder: str) -> DataFrame:
+    """How many kept words occur exactly ``freq`` times, for every count that occurs."""
     return agg.frequency_spectrum(word_frequencies(spark, folder))
 
 
 def word_length_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Kept occurrences and distinct kept words per word length."""
     return agg.length_histogram(word_frequencies(spark, folder))
 
 
@@ -183,6 +188,7 @@ def token_features(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def line_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens and kept tokens of every line, by file and byte offset."""
     lines = corpus_lines(spark, folder, "file_path", "byte_offset", "line")
     return summary.line_token_counts(lines, "line", core_stop_words(spark, folder), keep=["file_path", "byte_offset"])
 
@@ -190,11 +196,13 @@ def line_token_counts(spark: SparkSession, folder: str) -> DataFrame:
 # --- summaries ---------------------------------------------------------------
 
 def corpus_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """One row of corpus size: lines, null lines, tokens, kept tokens, distinct kept words, files."""
     lines = corpus_lines(spark, folder, "file_path", "line")
     return summary.corpus_summary(lines, "line", core_stop_words(spark, folder), file_col="file_path")
 
 
 def collection_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """The corpus summary of each collection."""
     lines = corpus_lines(spark, folder, "collection", "file_path", "line")
     return summary.corpus_summary(lines, "line", core_stop_words(spark, folder), by=["collection"],
                                   file_col="file_path")
@@ -208,14 +216,17 @@ def read_stop_list(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stop_list_lint(spark: SparkSession, folder: str) -> DataFrame:
+    """Per list and distinct entry: its line count, whether it can ever match a token, and why not."""
     return stoplists.lint_stop_lists(stop_list_table(spark, folder))
 
 
 def stop_word_hits(spark: SparkSession, folder: str) -> DataFrame:
+    """Per list and distinct entry, the token occurrences it removes."""
     return stoplists.stop_word_hits(word_frequencies_no_stop_list(spark, folder), stop_list_table(spark, folder))
 
 
 def stop_list_effect(spark: SparkSession, folder: str) -> DataFrame:
+    """Per list, the tokens, kept tokens and remaining vocabulary it leaves."""
     return stoplists.stop_list_effect(word_frequencies_no_stop_list(spark, folder), stop_list_table(spark, folder))
 
 
@@ -228,11 +239,13 @@ def approx_top_words(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_vocabulary_size(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated number of distinct kept words (HyperLogLog++, 1% relative error)."""
     lines = corpus_lines(spark, folder, "line")
     return approximate.approx_distinct_words(word_occurrences(lines, "line", core_stop_list(spark, folder)))
 
 
 def approx_vocabulary_size_by_collection(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated number of distinct kept words per collection."""
     lines = corpus_lines(spark, folder, "collection", "line")
     occurrences = word_occurrences(lines, "line", core_stop_list(spark, folder))
     return approximate.approx_distinct_words(occurrences, by=["collection"])

@@ -19,26 +19,32 @@ STOP = list(SMALL_STOP_LIST)
 
 
 def documents_word_frequencies(spark: SparkSession, folder: str) -> DataFrame:
+    """Kept word counts of the documents' text."""
     return jobs.word_frequencies(read_table(spark, folder, "documents", ["text"]), "text", STOP)
 
 
 def documents_top_words(spark: SparkSession, folder: str) -> DataFrame:
+    """The 200 most frequent kept words of the documents' text."""
     return jobs.top_words(read_table(spark, folder, "documents", ["text"]), "text", STOP)
 
 
 def documents_length_by_initial(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean kept-word length per first character of the documents' text."""
     return jobs.length_by_initial(read_table(spark, folder, "documents", ["text"]), "text", STOP)
 
 
 def documents_top_words_by_lang(spark: SparkSession, folder: str) -> DataFrame:
+    """The 200 most frequent kept words of each language's documents."""
     return jobs.top_words(read_table(spark, folder, "documents", ["lang", "text"]), "text", STOP, by=["lang"])
 
 
 def pages_top_words(spark: SparkSession, folder: str) -> DataFrame:
+    """The 200 most frequent kept words of the pages' raw HTML, markup included."""
     return jobs.top_words(read_table(spark, folder, "pages", ["html"]), "html", STOP)
 
 
 def conversations_word_frequencies_by_role(spark: SparkSession, folder: str) -> DataFrame:
+    """Kept word counts of the conversation turns of each speaker role."""
     return jobs.word_frequencies(read_table(spark, folder, "conversations", ["role", "text"]), "text", STOP,
                                  by=["role"])
 
