@@ -89,3 +89,20 @@ def test_a_text_counts_the_same_split_at_line_breaks(spark, texts):
     a = sorted(map(tuple, jobs.word_frequencies(frame(spark, whole or [None]), stopwords=[]).collect()))
     b = sorted(map(tuple, jobs.word_frequencies(frame(spark, lines or [None]), stopwords=[]).collect()))
     assert a == b
+
+
+# Distinct lines, each under a key that may be null, written 1 to 4 times.
+KEYED_LINES = st.lists(st.tuples(st.one_of(st.none(), st.sampled_from(["f1", "f2"])),
+                                 st.one_of(st.none(), st.integers(0, 3)),
+                                 st.one_of(st.none(), st.text(ALPHABET, max_size=30)),
+                                 st.integers(1, 4)),
+                       min_size=1, max_size=10, unique_by=lambda r: (r[0], r[1]))
+
+
+@SETTINGS
+@given(lines=KEYED_LINES, stop=STOPS, max_broadcast=st.sampled_from([0, 50]))
+def test_repeated_keys_count_once(spark, lines, stop, max_broadcast):
+    rows = [(f, o, t) for f, o, t, copies in lines for _ in range(copies)]
+    df = spark.createDataFrame(rows, "file string, offset long, text string").repartition(3)
+    got = jobs.word_frequencies_once_per_key(df, ["file", "offset"], "text", stop, max_broadcast=max_broadcast)
+    assert {r.word: r.freq for r in got.collect()} == dict(python_counts([t for _, _, t, _ in lines], stop))
