@@ -61,3 +61,41 @@ def test_approx_vocabulary_size_by_collection_within_five_percent(spark, folder)
 def test_no_kept_token_gives_zero(spark):
     df = spark.createDataFrame([("the a",), (None,)], "text string")
     assert approx_distinct_words(word_occurrences(df, stopwords=["the", "a"])).first().distinct_words == 0
+
+
+def test_approx_top_words_by_collection_within_bounds(spark, folder):
+    exact = {}
+    for r in corpus.word_frequencies_by_collection(spark, folder).collect():
+        exact.setdefault(r.collection, {})[r.word] = r.freq
+    got = {}
+    for r in corpus.approx_top_words_by_collection(spark, folder).collect():
+        got.setdefault(r.collection, {})[r.word] = r.freq
+    assert set(got) == set(exact)
+    for name, counts in exact.items():
+        n = sum(counts.values())
+        ranked = sorted(counts.values(), reverse=True)
+        c = ranked[min(200, len(ranked)) - 1]
+        assert len(got[name]) == min(200, len(counts))
+        for word, freq in got[name].items():
+            assert counts[word] - n / 4001 <= freq <= counts[word]
+            assert counts[word] >= c - 0.001 * n
+        for word, freq in counts.items():
+            if freq > c + 0.001 * n:
+                assert word in got[name]
+
+
+def test_grouped_summaries_shrink_within_each_group(spark):
+    # Few counters and many distinct words per group force every summary to shrink.
+    rows = [(None if i % 5 == 0 else f"g{i % 3}", " ".join(f"w{(i * 7 + j) % 89}" for j in range(i % 11 + 1)))
+            for i in range(500)]
+    df = spark.createDataFrame(rows, "grp string, text string").repartition(4)
+    occ = word_occurrences(df, stopwords=[])
+    exact = {(r.grp, r.word): r["count"] for r in occ.groupBy("grp", "word").count().collect()}
+    totals = {}
+    for (g, _), n in exact.items():
+        totals[g] = totals.get(g, 0) + n
+    got = approx_top_words(occ, k=5, counters=15, by=["grp"]).collect()
+    assert {r.grp for r in got} == set(totals)
+    for r in got:
+        assert exact[(r.grp, r.word)] - totals[r.grp] / 16 <= r.freq <= exact[(r.grp, r.word)]
+    assert max(sum(1 for r in got if r.grp == g) for g in totals) <= 5

@@ -5,10 +5,11 @@
   standard error is set by ``rsd``.
 * Frequent words use Misra-Gries summaries. Each task folds its token batches
   into a summary of at most ``counters`` words, underestimating any count by
-  at most its share of tokens divided by ``counters + 1``; summaries are
-  mergeable, so the merged summary keeps that bound for the whole corpus,
+  at most its share of tokens divided by ``counters + 1``; summed word by
+  word, the summaries keep that bound for the whole corpus,
   ``N / (counters + 1)``. Only the summaries (``counters`` rows per task) are
-  shuffled, not the vocabulary.
+  shuffled, not the vocabulary. Grouped, each group keeps its own summary
+  and its own bound ``N_g / (counters + 1)``.
 """
 
 from __future__ import annotations
@@ -18,9 +19,9 @@ from collections.abc import Iterator, Sequence
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from textstats.operators.ranking import TOP_K, by_frequency
-from textstats.session import materialize
+from textstats.operators.ranking import TOP_K, by_frequency, top_k_per_group
 
 DEFAULT_RSD = 0.01
 
@@ -57,19 +58,57 @@ def _summaries(counters: int):
     return summarize
 
 
-def approx_top_words(occurrences: DataFrame, k: int = TOP_K, counters: int = 4000) -> DataFrame:
+def _grouped_summaries(counters: int, by: list[str]):
+    """The per-partition summarizer of :func:`approx_top_words` with groups:
+    one Misra-Gries summary per group of ``by``, null groups included."""
+    keys = [*by, "word"]
+
+    def shrink(summary: pd.DataFrame) -> pd.DataFrame:
+        groups = [summary[c] for c in by]
+        if summary.groupby(groups, dropna=False, sort=False)["freq"].size().max() <= counters:
+            return summary
+        ordered = summary.sort_values("freq", ascending=False, kind="stable")
+        groups = [ordered[c] for c in by]
+        rank = ordered.groupby(groups, dropna=False, sort=False).cumcount()
+        # Each group's (counters+1)-th largest count, on every row of the group.
+        floor = ordered["freq"].where(rank == counters, 0).groupby(groups, dropna=False, sort=False).transform("max")
+        ordered = ordered.assign(freq=ordered["freq"] - floor)
+        return ordered[ordered["freq"] > 0]
+
+    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        summary = None
+        for batch in batches:
+            counts = batch.value_counts(subset=keys, dropna=False).reset_index(name="freq")
+            if summary is not None:
+                counts = pd.concat([summary, counts], ignore_index=True)
+                counts = counts.groupby(keys, dropna=False, sort=False, as_index=False)["freq"].sum()
+            summary = shrink(counts)
+        if summary is not None:
+            yield summary.astype({"freq": "int64"})
+    return summarize
+
+
+def approx_top_words(occurrences: DataFrame, k: int = TOP_K, counters: int = 4000,
+                     by: Sequence[str] = ()) -> DataFrame:
     """About the ``k`` most frequent words, each ``freq`` an underestimate by at
     most ``N / (counters + 1)`` for ``N`` occurrences in all.
 
     The default of 4000 counters bounds the error by 0.025% of all tokens.
-    """
-    partial = occurrences.select("word").mapInPandas(_summaries(counters), "word string, freq long")
-    merged = materialize(partial.groupBy("word").agg(F.sum("freq").alias("freq")))
-    # The merged summary may hold up to counters x tasks words; one more
-    # reduction by the (counters+1)-th largest count restores the bound.
-    floor = (merged.orderBy(F.desc("freq")).limit(counters + 1)
-             .agg(F.when(F.count(F.lit(1)) > counters, F.min("freq")).otherwise(F.lit(0))).scalar())
-    reduced = merged.select("word", (F.col("freq") - floor).alias("freq")).where(F.col("freq") > 0)
-    best = reduced.orderBy(*by_frequency()).limit(k)
-    return best.select("word", F.col("freq").cast("long").alias("freq"))
+    With ``by``, the same per group: (``by``..., ``word``, ``freq``), within
+    ``N_g / (counters + 1)`` for a group of ``N_g`` occurrences.
 
+    Each task's summary underestimates a word by at most the task's share of
+    the bound, so the sum of the summaries, word by word, is within the bound
+    for the whole input; the top list is taken from those sums.
+    """
+    by = list(by)
+    if by:
+        groups = occurrences.select(*by).schema.fields
+        schema = StructType([*groups, StructField("word", StringType()), StructField("freq", LongType())])
+        partial = occurrences.select(*by, "word").mapInPandas(_grouped_summaries(counters, by), schema)
+    else:
+        partial = occurrences.select("word").mapInPandas(_summaries(counters), "word string, freq long")
+    merged = partial.groupBy(*by, "word").agg(F.sum("freq").cast("long").alias("freq"))
+    if by:
+        return top_k_per_group(merged, by, k).select(*by, "word", "freq")
+    return merged.orderBy(*by_frequency()).limit(k).select("word", "freq")

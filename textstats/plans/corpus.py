@@ -238,6 +238,14 @@ def approx_top_words(spark: SparkSession, folder: str) -> DataFrame:
     return approximate.approx_top_words(word_occurrences(lines, "line", core_stop_list(spark, folder)))
 
 
+def approx_top_words_by_collection(spark: SparkSession, folder: str) -> DataFrame:
+    """About the 200 most frequent kept words of each collection, counts within
+    0.025% of the collection's tokens."""
+    lines = corpus_lines(spark, folder, "collection", "line")
+    occurrences = word_occurrences(lines, "line", core_stop_list(spark, folder))
+    return approximate.approx_top_words(occurrences, by=["collection"])
+
+
 def approx_vocabulary_size(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated number of distinct kept words (HyperLogLog++, 1% relative error)."""
     lines = corpus_lines(spark, folder, "line")
