@@ -73,3 +73,17 @@ def test_python_list_becomes_a_hash_set(spark):
     df = spark.createDataFrame([("a b c",)], "text string")
     plan = plan_of(jobs.word_frequencies(df, stopwords=[f"w{i}" for i in range(20)]))
     assert "INSET" in plan
+
+
+def test_repeated_lines_are_found_without_shuffling_text(spark, folder):
+    plan = plan_of(corpus.word_frequencies_deduplicated(spark, folder))
+    assert "BroadcastHashJoin" in plan and "LeftOuter" in plan
+    # The repeated keys are saved beforehand; the only shuffles left are of word counts.
+    exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert exchanges and all("hashpartitioning(word#" in e for e in exchanges)
+
+
+def test_grouped_approximate_top_words_limit_each_group_before_the_shuffle(spark, folder):
+    plan = plan_of(corpus.approx_top_words_by_collection(spark, folder))
+    assert "MapInPandas" in plan
+    assert plan.index("row_number(), 200, Partial") > plan.index("Exchange hashpartitioning(collection")
