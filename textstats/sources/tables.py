@@ -9,7 +9,6 @@ text tables ``documents``, ``pages`` and ``conversations``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 # A table under this size is small enough that spreading its rows over all
 # cores costs less than tokenizing it in the few tasks its row groups allow.
