@@ -9,7 +9,8 @@ from pyspark.errors import AnalysisException
 from textstats import read_lines, read_stopwords, write_pairs
 from textstats.functions.stopwords import DEFAULT_STOP_WORDS, SMALL_STOP_LIST
 from textstats.operators.text import tokenize
-from textstats.plans import jobs
+from textstats.operators.stopwords import MAX_INLINE_STOP_WORDS
+from textstats.plans import files, jobs
 
 STOP = list(SMALL_STOP_LIST)
 
@@ -206,3 +207,14 @@ def test_each_key_counts_once(spark, max_broadcast):
                                                    max_broadcast=max_broadcast).orderBy("word"))
     assert got == [("bat", 1), ("cat", 1), ("dog", 4), ("fox", 2), ("owl", 2)]
     assert got == pairs(jobs.sorted_word_frequencies(df.dropDuplicates(["file", "offset"]), "text", STOP))
+
+
+def test_file_job_joins_a_stop_list_too_long_to_inline(spark, scratch):
+    with open(os.path.join(scratch, "in.txt"), "w") as out:
+        out.write("\n".join(POEM))
+    stop_path = os.path.join(scratch, "stop.txt")
+    with open(stop_path, "w") as out:
+        out.write("\n".join([*STOP, *(f"zz{i}" for i in range(MAX_INLINE_STOP_WORDS + 5))]))
+    got = pairs(files.run_word_frequencies(spark, os.path.join(scratch, "in.txt"), os.path.join(scratch, "out"),
+                                           stop_path))
+    assert got == pairs(jobs.sorted_word_frequencies(frame(spark, POEM), stopwords=STOP))

@@ -6,6 +6,7 @@ import re
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
+from textstats.operators import summary
 from textstats.operators.ranking import sort_by_frequency, top_k
 from textstats.operators.text import normalize_text, split_words, tokenize
 from textstats.plans import jobs
@@ -106,3 +107,17 @@ def test_repeated_keys_count_once(spark, lines, stop, max_broadcast):
     df = spark.createDataFrame(rows, "file string, offset long, text string").repartition(3)
     got = jobs.word_frequencies_once_per_key(df, ["file", "offset"], "text", stop, max_broadcast=max_broadcast)
     assert {r.word: r.freq for r in got.collect()} == dict(python_counts([t for _, _, t, _ in lines], stop))
+
+
+@SETTINGS
+@given(texts=TEXTS, stop=STOPS)
+def test_joined_and_inlined_stop_lists_give_the_same_summaries(spark, texts, stop):
+    df = spark.createDataFrame([(f"f{i % 3}", t) for i, t in enumerate(texts)], "file string, text string")
+    df = df.repartition(2)
+    for by in ([], ["file"]):
+        inline = summary.corpus_summary(df, "text", stop, by=by, file_col="file")
+        joined = summary.corpus_summary(df, "text", stop, by=by, file_col="file", max_inline=0)
+        assert sorted(map(tuple, inline.collect())) == sorted(map(tuple, joined.collect()))
+    inline = summary.line_token_counts(df, "text", stop, keep=["file", "text"])
+    joined = summary.line_token_counts(df, "text", stop, keep=["file", "text"], max_inline=0)
+    assert sorted(map(repr, inline.collect())) == sorted(map(repr, joined.collect()))

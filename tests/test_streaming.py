@@ -7,6 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from textstats.operators.stopwords import MAX_INLINE_STOP_WORDS
 from textstats.streaming import jobs as sj
 from textstats.streaming.results import ResultsTable
 from textstats.streaming.sources import table_stream, text_stream
@@ -166,3 +167,17 @@ def test_compacting_every_two_batches_keeps_the_latest_rows(spark, folders):
         got = {r.word: r.freq for r in results.latest_per_key(["word"]).collect()}
         assert got == dict(counts_of(seen))
     assert os.path.isdir(os.path.join(folders["results"], "base"))
+
+
+def test_a_stop_list_too_long_to_inline_is_joined_with_each_batch(spark, folders):
+    long_list = (spark.range(MAX_INLINE_STOP_WORDS + 5).select(F.concat(F.lit("zz"), F.col("id").cast("string")))
+                 .union(spark.createDataFrame([("the",), ("a",)], "w string")))
+    results = sj.word_counts_table(spark, folders["results"])
+    seen = []
+    for batch in BATCHES:
+        land(spark, folders["landing"], batch)
+        seen.extend(line for line, _ in batch)
+        stream = table_stream(spark, folders["landing"], SCHEMA)
+        run(sj.start_word_frequencies(stream, results, folders["ckpt"], "line", long_list, ONCE))
+        got = {r.word: r.freq for r in results.latest_per_key(["word"]).collect()}
+        assert got == dict(counts_of(seen, {"the", "a"}))

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textstats.functions.stopwords import DEFAULT_STOP_WORDS
@@ -62,6 +62,26 @@ def stop_word_list(stopwords: StopWords = None, limit: int = MAX_INLINE_STOP_WOR
     return entries
 
 
+def inline_stop_words(stopwords: StopWords = None, limit: int = MAX_INLINE_STOP_WORDS) -> list[str] | None:
+    """:func:`stop_word_list`, or ``None`` when the list has more than ``limit``
+    distinct entries and must be joined instead."""
+    try:
+        return stop_word_list(stopwords, limit)
+    except StopListTooLarge:
+        return None
+
+
+def stop_word_frame(spark: SparkSession, stopwords: StopWords = None) -> DataFrame:
+    """The distinct non-null entries of a stop list as a one-column frame,
+    ``__stop``, for joins with token rows."""
+    if isinstance(stopwords, DataFrame):
+        entries = stopwords.select(F.col(stopwords.columns[0]).cast("string").alias("__stop"))
+    else:
+        words = DEFAULT_STOP_WORDS if stopwords is None else stopwords
+        entries = spark.createDataFrame([(w,) for w in words], "__stop string")
+    return entries.where(F.col("__stop").isNotNull()).distinct()
+
+
 def is_stop_word(word: str | Column, entries: list[str]) -> Column:
     """True when ``word`` is one of ``entries`` (a hash-set lookup)."""
     if not entries:

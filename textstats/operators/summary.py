@@ -4,6 +4,10 @@ Summaries tokenize each line once. Per-line figures come from array sizes;
 corpus and group figures from one aggregate over the exploded tokens, in which
 Spark plans the two exact distinct counts (kept words, files) as partial
 de-duplication before one shuffle.
+
+A stop list of up to ``MAX_INLINE_STOP_WORDS`` distinct entries is inlined
+into the plan as a hash set. A longer one is joined with the tokens instead
+(broadcast or shuffled as Spark's planner sizes it), so no list is too long.
 """
 
 from __future__ import annotations
@@ -14,36 +18,58 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textstats.functions import text as T
-from textstats.operators.stopwords import StopWords, is_stop_word, kept_tokens, stop_word_list
+from textstats.operators.stopwords import (MAX_INLINE_STOP_WORDS, StopWords, inline_stop_words, is_stop_word,
+                                           kept_tokens, stop_word_frame)
+from textstats.session import materialize
 
 
 def line_token_counts(df: DataFrame, col: str = "text", stopwords: StopWords = None,
-                      keep: Sequence[str] = ()) -> DataFrame:
+                      keep: Sequence[str] = (), max_inline: int = MAX_INLINE_STOP_WORDS) -> DataFrame:
     """Tokens and kept tokens of every row, next to the ``keep`` columns.
 
     One output row per input row; a null, empty or blank line gives 0 and 0.
+
+    With a stop list too long to inline, the rows and their token arrays are
+    saved with a row id, the stop-word hits are counted per row with a join,
+    and joined back by id.
     """
-    entries = stop_word_list(stopwords)
+    entries = inline_stop_words(stopwords, max_inline)
     arr = T.tokens(col)
-    return df.select(*keep,
-                     T.token_count(arr).cast("long").alias("tokens"),
-                     T.token_count(kept_tokens(arr, entries)).cast("long").alias("kept_tokens"))
+    if entries is not None:
+        return df.select(*keep,
+                         T.token_count(arr).cast("long").alias("tokens"),
+                         T.token_count(kept_tokens(arr, entries)).cast("long").alias("kept_tokens"))
+    rows = materialize(df.select(*keep, arr.alias("__tokens")).withColumn("__row", F.monotonically_increasing_id()))
+    stop = stop_word_frame(df.sparkSession, stopwords)
+    hits = (rows.select("__row", F.explode("__tokens").alias("word"))
+            .join(stop, F.col("word") == F.col("__stop"), "left_semi")
+            .groupBy("__row").agg(F.count(F.lit(1)).alias("__hits")))
+    counted = rows.join(hits, "__row", "left")
+    tokens = T.token_count(F.col("__tokens")).cast("long")
+    return counted.select(*keep, tokens.alias("tokens"),
+                          (tokens - F.coalesce(F.col("__hits"), F.lit(0))).cast("long").alias("kept_tokens"))
 
 
 def corpus_summary(df: DataFrame, col: str = "text", stopwords: StopWords = None,
-                   by: Sequence[str] = (), file_col: str | None = None) -> DataFrame:
+                   by: Sequence[str] = (), file_col: str | None = None,
+                   max_inline: int = MAX_INLINE_STOP_WORDS) -> DataFrame:
     """Lines, null lines, tokens, kept tokens, distinct kept words and, with
     ``file_col``, distinct files; one row, or one row per group of ``by``.
 
     Every input row counts, repeated rows included. An empty input gives one
     row of zeros when ``by`` is empty.
     """
-    entries = stop_word_list(stopwords)
+    entries = inline_stop_words(stopwords, max_inline)
     exploded = df.select(*by, *([file_col] if file_col else []),
                          F.col(col).isNull().alias("__null"),
                          F.posexplode_outer(T.tokens(col)).alias("__pos", "word"))
     first_of_line = F.col("__pos").isNull() | (F.col("__pos") == 0)
-    kept = F.col("word").isNotNull() & ~is_stop_word("word", entries)
+    if entries is None:
+        stop = stop_word_frame(df.sparkSession, stopwords).withColumn("__is_stop", F.lit(True))
+        exploded = exploded.join(stop, F.col("word") == F.col("__stop"), "left")
+        kept = F.col("word").isNotNull() & F.col("__is_stop").isNull()
+    else:
+        kept = F.col("word").isNotNull() & ~is_stop_word("word", entries)
     aggs = [
         F.count_if(first_of_line).alias("lines"),
         F.count_if(first_of_line & F.col("__null")).alias("null_lines"),

@@ -190,7 +190,7 @@ def token_features(spark: SparkSession, folder: str) -> DataFrame:
 def line_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Tokens and kept tokens of every line, by file and byte offset."""
     lines = corpus_lines(spark, folder, "file_path", "byte_offset", "line")
-    return summary.line_token_counts(lines, "line", core_stop_words(spark, folder), keep=["file_path", "byte_offset"])
+    return summary.line_token_counts(lines, "line", core_stop_list(spark, folder), keep=["file_path", "byte_offset"])
 
 
 # --- summaries ---------------------------------------------------------------
@@ -198,13 +198,13 @@ def line_token_counts(spark: SparkSession, folder: str) -> DataFrame:
 def corpus_summary(spark: SparkSession, folder: str) -> DataFrame:
     """One row of corpus size: lines, null lines, tokens, kept tokens, distinct kept words, files."""
     lines = corpus_lines(spark, folder, "file_path", "line")
-    return summary.corpus_summary(lines, "line", core_stop_words(spark, folder), file_col="file_path")
+    return summary.corpus_summary(lines, "line", core_stop_list(spark, folder), file_col="file_path")
 
 
 def collection_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The corpus summary of each collection."""
     lines = corpus_lines(spark, folder, "collection", "file_path", "line")
-    return summary.corpus_summary(lines, "line", core_stop_words(spark, folder), by=["collection"],
+    return summary.corpus_summary(lines, "line", core_stop_list(spark, folder), by=["collection"],
                                   file_col="file_path")
 
 
