@@ -1,9 +1,13 @@
 """Approximate queries against the exact counts, within their stated bounds."""
 
+import collections
+
+import numpy as np
+import pandas as pd
 import pytest
 
 from conftest import data_dir
-from textstats.operators.approximate import approx_distinct_words, approx_top_words
+from textstats.operators.approximate import _grouped_summaries, approx_distinct_words, approx_top_words
 from textstats.operators.text import word_occurrences
 from textstats.plans import corpus
 
@@ -99,3 +103,20 @@ def test_grouped_summaries_shrink_within_each_group(spark):
     for r in got:
         assert exact[(r.grp, r.word)] - totals[r.grp] / 16 <= r.freq <= exact[(r.grp, r.word)]
     assert max(sum(1 for r in got if r.grp == g) for g in totals) <= 5
+
+
+def test_grouped_summarizer_keeps_the_bound_across_buffer_flushes():
+    # 300,000 skewed rows in 10,000-row batches: the buffer is folded in several times.
+    rng = np.random.default_rng(7)
+    batches = [pd.DataFrame({"grp": rng.choice(["x", "y", None], 10_000),
+                             "word": [f"w{v}" for v in rng.zipf(1.3, 10_000) % 20_000]}) for _ in range(30)]
+    exact, totals = collections.Counter(), collections.Counter()
+    for b in batches:
+        exact.update(zip(b["grp"], b["word"]))
+        totals.update(b["grp"])
+    (summary,) = list(_grouped_summaries(500, ["grp"])(iter(batches)))
+    assert summary.groupby("grp", dropna=False).size().max() <= 500
+    for row in summary.itertuples():
+        grp = None if pd.isna(row.grp) else row.grp
+        true = exact[(grp, row.word)]
+        assert true - totals[grp] / 501 <= row.freq <= true

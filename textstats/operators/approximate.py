@@ -75,16 +75,24 @@ def _grouped_summaries(counters: int, by: list[str]):
         ordered = ordered.assign(freq=ordered["freq"] - floor)
         return ordered[ordered["freq"] > 0]
 
+    def merge(parts: list[pd.DataFrame]) -> pd.DataFrame:
+        both = pd.concat(parts, ignore_index=True)
+        return shrink(both.groupby(keys, dropna=False, sort=False, as_index=False)["freq"].sum())
+
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = None
+        # Batch counts are buffered and folded in together once ``buffered``
+        # new rows have come in; shrinking after any number of merged counts
+        # keeps the bound, and the buffer caps the memory.
+        buffered = max(50_000, 4 * counters)
+        parts, added = [], 0
         for batch in batches:
             counts = batch.value_counts(subset=keys, dropna=False).reset_index(name="freq")
-            if summary is not None:
-                counts = pd.concat([summary, counts], ignore_index=True)
-                counts = counts.groupby(keys, dropna=False, sort=False, as_index=False)["freq"].sum()
-            summary = shrink(counts)
-        if summary is not None:
-            yield summary.astype({"freq": "int64"})
+            parts.append(counts)
+            added += len(counts)
+            if added >= buffered:
+                parts, added = [merge(parts)], 0
+        if parts:
+            yield merge(parts).astype({"freq": "int64"})
     return summarize
 
 
