@@ -2,6 +2,8 @@
 
 import gzip
 import os
+import subprocess
+import sys
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -218,3 +220,21 @@ def test_file_job_joins_a_stop_list_too_long_to_inline(spark, scratch):
     got = pairs(files.run_word_frequencies(spark, os.path.join(scratch, "in.txt"), os.path.join(scratch, "out"),
                                            stop_path))
     assert got == pairs(jobs.sorted_word_frequencies(frame(spark, POEM), stopwords=STOP))
+
+
+def test_command_line_writes_once_and_refuses_an_existing_output(scratch):
+    with open(os.path.join(scratch, "in.txt"), "w") as out:
+        out.write("\n".join(POEM))
+    with open(os.path.join(scratch, "stop.txt"), "w") as out:
+        out.write("\n".join(STOP))
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    env = {**os.environ, "PYTHONPATH": os.pathsep.join([root, os.environ.get("PYTHONPATH", "")])}
+    command = [sys.executable, "-m", "textstats", "word-frequencies", os.path.join(scratch, "in.txt"),
+               os.path.join(scratch, "out"), "--stop-list", os.path.join(scratch, "stop.txt"), "--single-file"]
+    first = subprocess.run(command, env=env, capture_output=True, text=True, timeout=300)
+    assert first.returncode == 0, first.stderr
+    (part,) = [f for f in os.listdir(os.path.join(scratch, "out")) if f.startswith("part-")]
+    with open(os.path.join(scratch, "out", part)) as f:
+        assert f.read() == "42\t1\nbrown\t1\ndinner\t1\ndog\t3\nfox\t2\nfoxes\t1\nquick\t2\n"
+    second = subprocess.run(command, env=env, capture_output=True, text=True, timeout=300)
+    assert second.returncode == 1 and "PATH_ALREADY_EXISTS" in second.stderr
