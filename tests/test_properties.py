@@ -121,3 +121,31 @@ def test_joined_and_inlined_stop_lists_give_the_same_summaries(spark, texts, sto
     inline = summary.line_token_counts(df, "text", stop, keep=["file", "text"])
     joined = summary.line_token_counts(df, "text", stop, keep=["file", "text"], max_inline=0)
     assert sorted(map(repr, inline.collect())) == sorted(map(repr, joined.collect()))
+
+
+GROUPED_TEXTS = st.lists(st.tuples(st.sampled_from(["x", "y", None]),
+                                   st.one_of(st.none(), st.text(ALPHABET, max_size=40))),
+                         min_size=1, max_size=12)
+
+
+@SETTINGS
+@given(rows=GROUPED_TEXTS, stop=STOPS, k=st.integers(1, 4))
+def test_grouped_jobs_equal_plain_python_per_group(spark, rows, stop, k):
+    df = spark.createDataFrame(rows, "grp string, text string").repartition(3)
+    expected = {g: python_counts([t for h, t in rows if h == g], stop) for g in {g for g, _ in rows}}
+    counts = {}
+    for r in jobs.word_frequencies(df, "text", stop, by=["grp"]).collect():
+        counts.setdefault(r.grp, {})[r.word] = r.freq
+    assert counts == {g: dict(c) for g, c in expected.items() if c}
+    best = {}
+    for r in jobs.top_words(df, "text", stop, k=k, by=["grp"]).orderBy("grp", "position").collect():
+        best.setdefault(r.grp, []).append((r.position, r.word, r.freq))
+    ranked = {g: sorted(c.items(), key=lambda kv: (-kv[1], kv[0]))[:k] for g, c in expected.items() if c}
+    assert best == {g: [(i + 1, w, f) for i, (w, f) in enumerate(top)] for g, top in ranked.items()}
+    means = {(r.grp, r.first_char): r.avg_len for r in jobs.length_by_initial(df, "text", stop, by=["grp"]).collect()}
+    want = {}
+    for g, c in expected.items():
+        for initial in {w[0] for w in c}:
+            words = [(w, n) for w, n in c.items() if w[0] == initial]
+            want[(g, initial)] = float(f"{sum(len(w) * n for w, n in words) / sum(n for _, n in words):.2f}")
+    assert means == want
