@@ -181,3 +181,20 @@ def test_a_stop_list_too_long_to_inline_is_joined_with_each_batch(spark, folders
         run(sj.start_word_frequencies(stream, results, folders["ckpt"], "line", long_list, ONCE))
         got = {r.word: r.freq for r in results.latest_per_key(["word"]).collect()}
         assert got == dict(counts_of(seen, {"the", "a"}))
+
+
+def test_commit_log_segments_keep_every_commit_visible(spark, folders):
+    # Two batch ids per segment, so the batches below span several segments.
+    results = ResultsTable(spark, folders["results"], sj.COUNTS_SCHEMA, ["word"], commit_segment=2)
+    seen = []
+    for i, batch in enumerate(BATCHES):
+        land(spark, folders["landing"], batch)
+        seen.extend(line for line, _ in batch)
+        stream = table_stream(spark, folders["landing"], SCHEMA)
+        run(sj.start_word_frequencies(stream, results, folders["ckpt"], "line", [], ONCE))
+        assert results.last_committed() == i
+        assert results.is_committed(i) and not results.is_committed(i + 1)
+        got = {r.word: r.freq for r in results.latest_per_key(["word"]).collect()}
+        assert got == dict(counts_of(seen))
+    assert results.last_committed(before=2) == 1 and results.last_committed(before=0) is None
+    assert sorted(os.listdir(os.path.join(folders["results"], "commits"))) == ["segment=0", "segment=1"]

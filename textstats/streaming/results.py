@@ -2,8 +2,11 @@
 
 A :class:`ResultsTable` is written from ``foreachBatch``. Each micro-batch's
 output goes to its own folder, ``<path>/data/batch_id=<n>``; only after that
-write has committed is ``n`` appended to ``<path>/commits``. Readers see only
+write has committed is ``n`` appended to the commit log, ``<path>/commits``,
+in the segment folder ``segment=<n // commit_segment>``. Readers see only
 committed batches, so a batch that was interrupted half-way is never visible.
+A commit check reads one segment, and the last commit is found in the newest
+segment, so neither grows with the number of batches.
 A batch that Spark replays after a restart carries the same id: if it was
 committed before the stop it is skipped, otherwise its folder is rewritten
 whole. Together with the query's checkpoint this applies every batch to the
@@ -32,6 +35,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 
+# Batch ids per segment folder of the commit log.
+COMMIT_SEGMENT = 1000
+
+COMMIT_SCHEMA = StructType([StructField("batch_id", LongType(), False), StructField("segment", LongType(), False)])
+
+
 class ResultsTable:
     """A results table at ``path`` with rows of ``schema``.
 
@@ -41,7 +50,7 @@ class ResultsTable:
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str] = (),
-                 compact_every: int | None = None):
+                 compact_every: int | None = None, commit_segment: int = COMMIT_SEGMENT):
         if compact_every and not keys:
             raise ValueError("compacting a results table needs its key columns")
         self.spark = spark
@@ -49,6 +58,7 @@ class ResultsTable:
         self.schema = schema
         self.keys = list(keys)
         self.compact_every = compact_every
+        self.commit_segment = commit_segment
         self.data_path = f"{self.path}/data"
         self.commits_path = f"{self.path}/commits"
         self.base_path = f"{self.path}/base"
@@ -63,22 +73,54 @@ class ResultsTable:
                 raise
             return self.spark.createDataFrame([], schema)
 
-    def _commits(self) -> DataFrame:
-        return self._ids(self.commits_path)
+    def _commits(self, after: int | None = None) -> DataFrame:
+        """Committed batch ids, only those after ``after`` when given; older
+        segments are pruned from the folder listing without being opened."""
+        try:
+            commits = self.spark.read.schema(COMMIT_SCHEMA).option("basePath", self.commits_path).parquet(
+                self.commits_path)
+        except Exception as exc:
+            if "PATH_NOT_FOUND" not in str(exc):
+                raise
+            return self.spark.createDataFrame([], COMMIT_SCHEMA).select("batch_id")
+        if after is not None:
+            commits = commits.where((F.col("segment") >= after // self.commit_segment) & (F.col("batch_id") > after))
+        return commits.select("batch_id")
+
+    def _segment(self, segment: int) -> DataFrame:
+        return self._ids(f"{self.commits_path}/segment={segment}")
+
+    def _segments(self) -> list[int]:
+        """The segment numbers of the commit log, from one folder listing."""
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self.commits_path)
+        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(path):
+            return []
+        names = [status.getPath().getName() for status in fs.listStatus(path) if status.isDirectory()]
+        return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("segment="))
 
     def _last_base(self) -> int | None:
         row = self._ids(self.bases_path, "upto").agg(F.max("upto").alias("b")).first()
         return None if row is None or row.b is None else int(row.b)
 
     def is_committed(self, batch_id: int) -> bool:
-        return not self._commits().where(F.col("batch_id") == batch_id).isEmpty()
+        segment = self._segment(batch_id // self.commit_segment)
+        return not segment.where(F.col("batch_id") == batch_id).isEmpty()
 
     def last_committed(self, before: int | None = None) -> int | None:
-        commits = self._commits()
-        if before is not None:
-            commits = commits.where(F.col("batch_id") < before)
-        row = commits.agg(F.max("batch_id").alias("b")).first()
-        return None if row is None or row.b is None else int(row.b)
+        """The highest committed batch id (below ``before`` when given),
+        searched from the newest segment down."""
+        for segment in reversed(self._segments()):
+            if before is not None and segment * self.commit_segment >= before:
+                continue
+            commits = self._segment(segment)
+            if before is not None:
+                commits = commits.where(F.col("batch_id") < before)
+            row = commits.agg(F.max("batch_id").alias("b")).first()
+            if row is not None and row.b is not None:
+                return int(row.b)
+        return None
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         """Apply one micro-batch's rows; use as ``foreachBatch(table.write)``."""
@@ -87,7 +129,7 @@ class ResultsTable:
         batch.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(
             f"{self.data_path}/batch_id={batch_id}")
         self.spark.createDataFrame([(batch_id,)], "batch_id long").coalesce(1).write.mode("append").parquet(
-            self.commits_path)
+            f"{self.commits_path}/segment={batch_id // self.commit_segment}")
         if self.compact_every and (batch_id + 1) % self.compact_every == 0:
             self.compact(self.keys)
 
@@ -98,11 +140,9 @@ class ResultsTable:
         if self.last_committed() is None:
             return self.spark.createDataFrame([], schema)
         data = self.spark.read.schema(schema).option("basePath", self.data_path).parquet(self.data_path)
-        commits = self._commits()
         if after is not None:
             data = data.where(F.col("batch_id") > after)
-            commits = commits.where(F.col("batch_id") > after)
-        return data.join(F.broadcast(commits), "batch_id", "left_semi")
+        return data.join(F.broadcast(self._commits(after)), "batch_id", "left_semi")
 
     def batch(self, batch_id: int) -> DataFrame:
         return self.batches().where(F.col("batch_id") == batch_id).select(*self.schema.fieldNames())
