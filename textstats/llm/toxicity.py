@@ -1,9 +1,11 @@
 """Toxicity by multiple-instance learning: documents are labelled, sentences are scored.
 
-A document is toxic if at least one of its sentences is. Each sentence gets a
-probability from the words in it, and noisy-or combines them: the document is
-clean only if every sentence is. Training sees document labels only, and the
-fitted sentence scores then point at the offending sentences.
+A document is toxic if at least one of its sentences is. A sentence gets its
+probability from the telling words in it, and noisy-or combines the sentences:
+the document is clean only if every sentence is. A small leak stands for toxicity
+that no known word explains; it doesn't grow with a document's length. Training
+sees document labels only, and the fitted sentence scores then point at the
+offending sentences.
 """
 
 from __future__ import annotations
@@ -27,22 +29,22 @@ SAMPLE_PER_CLASS = 3000
 LEAST_DOCS = 3
 STEPS = 300
 RATE = 0.1
-# Pull of the word weights towards zero, per training document.
-DECAY = 2e-4
+# Pull of the word weights towards zero.
+DECAY = 1e-4
 
 
 @dataclass
 class Model:
-    """Log-odds that a sentence is toxic: ``bias`` plus the weights of its distinct words."""
+    """Log-odds: ``bias`` plus the weights of its known words for a sentence, ``leak`` for a document without any."""
 
+    leak: float
     bias: float
     weights: dict[str, float]
 
-    def sentence(self, text: str) -> float:
-        """The log-odds of one lower-cased sentence."""
-        weights = self.weights
-        words = {w for w in NOT_IN_WORDS.split(text) if w in weights}
-        return self.bias + sum(weights[w] for w in words)
+    def sentence(self, text: str) -> float | None:
+        """The log-odds of one lower-cased sentence; none if it has no known word."""
+        words = self.weights.keys() & NOT_IN_WORDS.split(text)
+        return self.bias + sum(self.weights[w] for w in sorted(words)) if words else None
 
 
 def _sentences(text: str) -> list[str]:
@@ -92,34 +94,29 @@ def fit(sample: list[tuple[str, int]]) -> Model:
     toxic = np.array([label for _, label in sample], float)
     share = (toxic.sum() + 0.5) / (len(sample) + 1)
     if not 0 < toxic.sum() < len(sample):
-        return Model(float(np.log(share / (1 - share))) if len(sample) else -10.0, {})
-    bags = [[set(NOT_IN_WORDS.split(s)) - {""} for s in _sentences(text)] or [set()] for text, _ in sample]
+        return Model(float(np.log(share / (1 - share))) if len(sample) else -10.0, 0.0, {})
+    bags = [[set(NOT_IN_WORDS.split(s)) - {""} for s in _sentences(text)] for text, _ in sample]
     vocabulary = {w: i for i, w in enumerate(telling_words([set().union(*bag) for bag in bags], toxic))}
-    doc, sentence, word, n = [], [], [], 0
+    doc, sentence, word = [], [], []
     for d, bag in enumerate(bags):
-        for words in bag:
+        for known in filter(None, (sorted(words & vocabulary.keys()) for words in bag)):
+            word += [vocabulary[w] for w in known]
+            sentence += [len(doc)] * len(known)
             doc.append(d)
-            found = [vocabulary[w] for w in words if w in vocabulary]
-            word += found
-            sentence += [n] * len(found)
-            n += 1
-    doc, sentence, word = np.array(doc), np.array(sentence, int), np.array(word, int)
-
-    # Classes weigh the same, whatever their share of the sample.
-    weight = np.where(toxic == 1, 0.5 / toxic.sum(), 0.5 / (len(toxic) - toxic.sum()))
-    theta, mean, square = np.zeros(len(vocabulary) + 1), 0.0, 0.0
-    theta[-1] = -4.0
+    doc, sentence, word = np.array(doc, int), np.array(sentence, int), np.array(word, int)
+
+    theta, mean, square = np.r_[np.ones(len(vocabulary)), 0.0, -3.0], 0.0, 0.0
     for step in range(1, STEPS + 1):
-        odds = np.bincount(sentence, theta[word], n) + theta[-1]
-        chance = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
-        clean = np.exp(-np.bincount(doc, np.logaddexp(0, odds), len(toxic)))
-        pull = np.where(toxic == 1, clean / np.maximum(1 - clean, 1e-9), -1.0) * weight
-        slope = chance * pull[doc]
-        gradient = np.r_[np.bincount(word, slope[sentence], len(vocabulary)), slope.sum()]
+        odds = np.bincount(sentence, theta[word], len(doc)) + theta[-2]
+        clean = np.exp(-np.bincount(doc, np.logaddexp(0, odds), len(toxic)) - np.logaddexp(0, theta[-1]))
+        pull = np.where(toxic == 1, clean / np.maximum(1 - clean, 1e-9), -1.0) / len(toxic)
+        slope = pull[doc] / (1 + np.exp(-odds))
+        gradient = np.r_[np.bincount(word, slope[sentence], len(vocabulary)), slope.sum(),
+                         pull.sum() / (1 + np.exp(-theta[-1]))]
         gradient[:-1] -= DECAY * theta[:-1]
         mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient ** 2
         theta += RATE * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-6)
-    return Model(float(theta[-1]), {w: float(theta[i]) for w, i in vocabulary.items()})
+    return Model(float(theta[-1]), float(theta[-2]), {w: float(theta[i]) for w, i in vocabulary.items()})
 
 
 def learn(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -134,24 +131,18 @@ def learn(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
 
 def score_text(text: str, model: Model) -> tuple[float, list[tuple[int, int, float]]]:
     """A document's probability and its offending sentences as (start, end, probability)."""
-    calm, plain, found, start = float(np.logaddexp(0, model.bias)), 0, [], 0
-    total, lowered = 0.0, text.lower()
+    lowered = text.lower()
     if len(lowered) != len(text):  # a letter that lower-cases to two would shift the spans
-        lowered = "".join(c if len(c.lower()) != 1 else c.lower() for c in text)
-    for part in SENTENCE_END.split(lowered):
-        end = start + len(part)
-        if part and not part.isspace():
-            odds = model.sentence(part)
-            if odds == model.bias:
-                plain += 1
-            else:
-                total += float(np.logaddexp(0, odds)) if odds < 30 else odds
-                if odds >= 0:
-                    found.append((start, end, float(1 / (1 + np.exp(-min(odds, 30.0))))))
-        start = end
-        while start < len(lowered) and lowered[start] in ".!?\n":
-            start += 1
-    return float(-np.expm1(-(total + calm * max(plain, 0 if total else 1)))), found
+        lowered = "".join(c.lower() if len(c.lower()) == 1 else c for c in text)
+    total, found, start = float(np.logaddexp(0, model.leak)), [], 0
+    for end in [*(m.start() for m in re.finditer(r"[.!?\n]", lowered)), len(lowered)]:
+        odds = model.sentence(lowered[start:end]) if end > start else None
+        if odds is not None:
+            total += float(np.logaddexp(0, odds))
+            if odds >= 0:
+                found.append((start, end, float(1 / (1 + np.exp(-odds)))))
+        start = end + 1
+    return float(-np.expm1(-total)), found
 
 
 def score(docs: DataFrame, model: Model, text_col: str = "text") -> DataFrame:
@@ -159,7 +150,7 @@ def score(docs: DataFrame, model: Model, text_col: str = "text") -> DataFrame:
 
     ``toxic_sentences`` lists the sentences at least as likely toxic as not:
     ``start`` and ``end`` in code points, and their ``probability``. A null, empty or
-    blank text is scored as one sentence without known words. All other columns are
+    blank text has no known words and gets the leak's probability. All other columns are
     kept; columns with these two names are replaced.
     """
     kept = [c for c in docs.columns if c not in ("toxicity", "toxic_sentences")]
