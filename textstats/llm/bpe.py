@@ -12,21 +12,23 @@ from __future__ import annotations
 import json
 import re
 import unicodedata
-from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from textstats.llm.columns import add_columns
+
 # How many distinct stretches of text a worker remembers, the first it meets, and their greatest length.
 CACHE_SIZE = 500_000
 CACHE_CHARS = 40
 # Characters that Python takes for white space and the tokenizer does not.
 SEPARATORS = "\x1c\x1d\x1e\x1f"
 WHITE_SPACE = re.compile(rf"[^\S{SEPARATORS}]+")
-TOKENS_PER_BATCH = 4_000_000
 
 
 def byte_characters() -> list[str]:
@@ -96,7 +98,7 @@ class WordEncoder:
         self.table = MergeTable(self.vocabulary, merges)
         self.added = {t["content"]: t["id"] for t in tokenizer["added_tokens"]}
         self.added_pattern = re.compile("(" + "|".join(map(re.escape, self.added)) + ")")
-        self.words = regex.compile(tokenizer["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+        self.words = regex.compile("\n|" + tokenizer["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         characters = byte_characters()
         self.inner = np.array([self.vocabulary[c] for c in characters])
         self.last = np.array([self.vocabulary[c + self.suffix] for c in characters])
@@ -107,30 +109,29 @@ class WordEncoder:
         return unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
 
     def _learn(self, stretches: list[str]) -> dict[str, bytes]:
-        """Ids of new stretches. One merge serves all their words."""
-        words, owner, fixed = [], [], []
-        for i, stretch in enumerate(stretches):
-            for part in self.added_pattern.split(stretch) if "<" in stretch else (stretch,):
-                if part in self.added:
-                    fixed.append((len(words), self.added[part]))
-                    words.append(b"\0")
-                    owner.append(i)
-                    continue
-                found = [w.encode() for w in self.words.findall(self._lower(part))]
-                words += found
-                owner += [i] * len(found)
+        """Ids of new stretches. One pass finds all their words, one line each, and one merge serves them all."""
+        parts, owner, fixed = stretches, np.arange(len(stretches)), {}
+        if self.added_pattern.search("\n".join(stretches)):
+            cut = [(i, part) for i, s in enumerate(stretches) for part in self.added_pattern.split(s)]
+            fixed = {line: self.added[part] for line, (_, part) in enumerate(cut) if part in self.added}
+            owner = np.array([i for i, _ in cut])
+            parts = ["\0" if line in fixed else part for line, (_, part) in enumerate(cut)]
+        words = self.words.findall(self._lower("\n".join(parts)))
+        breaks = np.array([w == "\n" for w in words], bool)
+        line = np.cumsum(breaks)[~breaks]
+        words = [w.encode() for w in words if w != "\n"]
         if not words:
             return dict.fromkeys(stretches, b"")
         lengths = np.array([len(w) for w in words])
         raw = np.frombuffer(b"".join(words), np.uint8)
         symbols, ends = self.inner[raw], np.cumsum(lengths) - 1
         symbols[ends] = self.last[raw[ends]]
-        for at, token in fixed:
-            symbols[ends[at]] = token
+        for at, token in fixed.items():
+            symbols[ends[np.searchsorted(line, at)]] = token
         ids, word = self.table.merge(symbols, np.repeat(np.arange(len(words)), lengths))
-        bounds = np.searchsorted(np.array(owner)[word], np.arange(len(stretches) + 1))
+        bounds = 4 * np.searchsorted(owner[line[word]], np.arange(len(stretches) + 1))
         data = ids.astype("<i4").tobytes()
-        return {s: data[4 * a:4 * b] for s, a, b in zip(stretches, bounds[:-1].tolist(), bounds[1:].tolist())}
+        return {s: data[a:b] for s, a, b in zip(stretches, bounds[:-1].tolist(), bounds[1:].tolist())}
 
     def encode_batch(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian 32-bit integers."""
@@ -151,35 +152,6 @@ def load_tokenizer(path: str) -> dict:
         return json.load(file)
 
 
-def _chunks(column: pa.Array, size) -> Iterator[tuple[int, int]]:
-    """Row ranges whose sizes sum to about TOKENS_PER_BATCH, at least one row each."""
-    start, total = 0, 0
-    for i in range(len(column)):
-        total += size(i)
-        if total >= TOKENS_PER_BATCH:
-            yield start, i + 1
-            start, total = i + 1, 0
-    if start < len(column):
-        yield start, len(column)
-
-
-def _with_column(docs: DataFrame, column: str, name: str, kind: str, convert) -> DataFrame:
-    """``docs`` with ``name`` made from ``column`` by ``convert`` (a factory of array functions)."""
-    kept = [c for c in docs.columns if c != name]
-    source = docs.select(F.col(column).alias("_given"), *[F.col(f"`{c}`").alias(f"_{i}") for i, c in enumerate(kept)])
-    fields = ", ".join(f"_{i} {source.schema[f'_{i}'].dataType.simpleString()}" for i in range(len(kept)))
-
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        change = convert()
-        for given in batches:
-            for start, end, array in change(given.column(0)):
-                rest = [c.slice(start, end - start) for c in given.columns[1:]]
-                yield pa.RecordBatch.from_arrays([*rest, array], names=[*given.schema.names[1:], "_made"])
-
-    made = source.mapInArrow(rows, f"{fields}, _made {kind}" if kept else f"_made {kind}")
-    return made.toDF(*kept, name)
-
-
 def encode(docs: DataFrame, tokenizer_path: str, text_col: str = "text", ids_col: str = "token_ids") -> DataFrame:
     """Add ``ids_col`` (array of int): the ids of ``text_col``, without special tokens around it.
 
@@ -187,20 +159,17 @@ def encode(docs: DataFrame, tokenizer_path: str, text_col: str = "text", ids_col
     library does by default. Null, empty and blank texts give an empty array. All
     other columns are kept; an existing ``ids_col`` is replaced.
     """
-    def convert():
+    def maker():
         encoder = WordEncoder(load_tokenizer(tokenizer_path))
 
-        def change(texts: pa.Array):
-            offsets = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset:] if len(texts) else []
-            for start, end in _chunks(texts, lambda i: int(offsets[i + 1] - offsets[i])):
-                found = encoder.encode_batch([t or "" for t in texts.slice(start, end - start).to_pylist()])
-                bounds = np.cumsum([0, *(len(b) // 4 for b in found)]).astype(np.int32)
-                yield start, end, pa.ListArray.from_arrays(bounds, np.frombuffer(b"".join(found), np.int32))
+        def make(texts: pa.Array) -> list[pa.Array]:
+            found = encoder.encode_batch([t or "" for t in texts.to_pylist()])
+            bounds = np.cumsum([0, *(len(b) // 4 for b in found)]).astype(np.int32)
+            return [pa.ListArray.from_arrays(bounds, np.frombuffer(b"".join(found), np.int32))]
 
-        return change
+        return make
 
-    return _with_column(docs.withColumn(text_col, F.col(text_col).cast("string")), text_col, ids_col, "array<int>",
-                        convert)
+    return add_columns(docs, [F.col(text_col).cast("string")], f"`{ids_col}` array<int>", maker)
 
 
 def decode(docs: DataFrame, tokenizer_path: str, ids_col: str = "token_ids", text_col: str = "decoded") -> DataFrame:
@@ -210,24 +179,16 @@ def decode(docs: DataFrame, tokenizer_path: str, ids_col: str = "token_ids", tex
     special tokens kept. Ids outside the vocabulary are skipped. A null or empty
     array gives an empty text. All other columns are kept.
     """
-    def convert():
+    def maker():
         tokenizer = load_tokenizer(tokenizer_path)
         tokens = {i: t for t, i in tokenizer["model"]["vocab"].items()}
         tokens |= {t["id"]: t["content"] for t in tokenizer["added_tokens"]}
 
-        def text(ids: pa.ListScalar) -> str:
-            if not ids.is_valid:
-                return ""
-            numbers = ids.values.to_pylist()
-            try:
-                return " ".join(map(tokens.__getitem__, numbers))
-            except KeyError:
-                return " ".join(tokens[i] for i in numbers if i in tokens)
-
-        def change(arrays: pa.Array):
-            for start, end in _chunks(arrays, lambda i: len(arrays[i].values) * 4 if arrays[i].is_valid else 0):
-                yield start, end, pa.array([text(arrays[i]) for i in range(start, end)], pa.string())
+        def make(arrays: pa.Array) -> list[pa.Array]:
+            found = map(tokens.get, arrays.flatten().to_pylist())
+            lengths = [n or 0 for n in pc.list_value_length(arrays).to_pylist()]
+            return [pa.array([" ".join(filter(None, islice(found, n))) for n in lengths], pa.string())]
 
-        return change
+        return make
 
-    return _with_column(docs, ids_col, text_col, "string", convert)
+    return add_columns(docs, [F.col(ids_col).cast("array<int>")], f"`{text_col}` string", maker)

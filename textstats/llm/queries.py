@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textstats.llm import bpe, packing, simhash, toxicity
+from textstats.llm import bpe, language, line_quality, packing, simhash, site_style, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -60,3 +60,28 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     return toxicity.score(docs, model).select(
         "doc_id", (_fold("doc_id", 5) == 0).alias("held_out"), F.col("toxicity").alias("score"),
         (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learned from three quarters of them; fold 2 is held out."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text", "lang")
+    model = language.learn(docs.where(_fold("doc_id", 4) != 2))
+    return language.identify(docs.select("doc_id", "text"), model).select(
+        "doc_id", (_fold("doc_id", 4) == 2).alias("held_out"), F.col("language").alias("lang_pred"),
+        F.col("language_score").alias("score"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Text statistics and the verdict of the quality rules for every document."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    model = line_quality.learn(docs, _table(spark, folder, "labels"))
+    return line_quality.assess(docs, model).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
+        "content_share")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page."""
+    pages = site_style.main_text(_table(spark, folder, "pages"))
+    return pages.select("page_id", "url", F.col("main_text").alias("text"),
+                        F.char_length("main_text").cast("long").alias("n_chars"))

@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
 from dataclasses import dataclass
 from math import log
 
@@ -21,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from textstats.llm.columns import add_columns, labelled_sample
+
 SENTENCE_END = re.compile(r"[.!?\n]+")
 NOT_IN_WORDS = re.compile(r"[\W\d_]+")
 # Training reads at most this many labelled documents of each class, chosen by a hash of their id.
@@ -51,21 +52,6 @@ def _sentences(text: str) -> list[str]:
     return [s for s in SENTENCE_END.split(text.lower()) if s and not s.isspace()]
 
 
-def training_sample(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_col: str,
-                    per_class: int) -> list[tuple[str, int]]:
-    """Texts and labels of at most ``per_class`` documents of each class."""
-    known = labels.where(F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull())
-    known = known.select(F.col(id_col).alias("_id"), F.col(label_col).cast("int").alias("_label"))
-    chosen = None
-    for label in (0, 1):
-        some = known.where(F.col("_label") == label).orderBy(F.xxhash64("_id"), "_id").limit(per_class)
-        chosen = some if chosen is None else chosen.union(some)
-    # Bounded by twice ``per_class`` short rows, so the documents are never shuffled.
-    texts = docs.join(F.broadcast(chosen.distinct()), F.col(id_col) == F.col("_id")).where(F.col(text_col).isNotNull())
-    rows = texts.select(F.col(id_col), F.col(text_col), "_label").collect()
-    return [(text, label) for _, text, label in sorted(rows, key=lambda r: (r[0], r[1], r[2]))]
-
-
 def telling_words(bags: list[set[str]], toxic: np.ndarray, least_docs: int = LEAST_DOCS) -> list[str]:
     """Words that occur in more toxic documents than chance explains.
 
@@ -126,7 +112,7 @@ def learn(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     Rows of ``labels`` with a null id or another label than 0 or 1 are ignored, as
     are labelled documents without a text.
     """
-    return fit(training_sample(docs, labels, id_col, text_col, label_col, per_class))
+    return fit(labelled_sample(docs, labels, label_col, per_class, id_col, text_col))
 
 
 def score_text(text: str, model: Model) -> tuple[float, list[tuple[int, int, float]]]:
@@ -153,18 +139,12 @@ def score(docs: DataFrame, model: Model, text_col: str = "text") -> DataFrame:
     blank text has no known words and gets the leak's probability. All other columns are
     kept; columns with these two names are replaced.
     """
-    kept = [c for c in docs.columns if c not in ("toxicity", "toxic_sentences")]
-    source = docs.select(F.col(text_col).cast("string").alias("_text"),
-                         *[F.col(f"`{c}`").alias(f"_{i}") for i, c in enumerate(kept)])
-    spans = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("probability", pa.float64())]))
-
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for given in batches:
-            found = [score_text(t.as_py() or "", model) for t in given.column(0)]
-            sentences = [[{"start": a, "end": b, "probability": p} for a, b, p in s] for _, s in found]
-            made = [pa.array([p for p, _ in found], pa.float64()), pa.array(sentences, spans)]
-            yield pa.RecordBatch.from_arrays([*given.columns[1:], *made], [*given.schema.names[1:], "_p", "_s"])
-
-    fields = [f"_{i} {source.schema[f'_{i}'].dataType.simpleString()}" for i in range(len(kept))]
-    schema = ", ".join([*fields, "_p double", "_s array<struct<start:int,end:int,probability:double>>"])
-    return source.mapInArrow(rows, schema).toDF(*kept, "toxicity", "toxic_sentences")
+    sentences = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("probability", pa.float64())]))
+
+    def make(texts: pa.Array) -> list[pa.Array]:
+        found = [score_text(t or "", model) for t in texts.to_pylist()]
+        spans = [[dict(zip(("start", "end", "probability"), span)) for span in spans] for _, spans in found]
+        return [pa.array([p for p, _ in found], pa.float64()), pa.array(spans, sentences)]
+
+    made = "toxicity double, toxic_sentences array<struct<start:int,end:int,probability:double>>"
+    return add_columns(docs, [F.col(text_col).cast("string")], made, lambda: make)
