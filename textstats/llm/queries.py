@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textstats.llm import bpe, language, line_quality, packing, simhash, site_style, toxicity
+from textstats.llm import bpe, language, line_quality, packing, shards, simhash, site_style, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -85,3 +85,12 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     pages = site_style.main_text(_table(spark, folder, "pages"))
     return pages.select("page_id", "url", F.col("main_text").alias("text"),
                         F.char_length("main_text").cast("long").alias("n_chars"))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents in 40 shards of near-equal bytes; equal texts lie together unless they are too many for one."""
+    docs, text = _table(spark, folder, "documents"), F.coalesce("text", F.lit(""))
+    rows = docs.select("doc_id", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
+    return shards.assign(rows, ["text_crc32", "size"], 40).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"))
