@@ -25,7 +25,7 @@ from textstats.llm.columns import add_columns, labelled_sample
 SENTENCE_END = re.compile(r"[.!?\n]+")
 NOT_IN_WORDS = re.compile(r"[\W\d_]+")
 # Training reads at most this many labelled documents of each class, chosen by a hash of their id.
-SAMPLE_PER_CLASS = 3000
+SAMPLE_PER_CLASS = 2000
 # A word needs this many training documents to be looked at.
 LEAST_DOCS = 3
 STEPS = 300
@@ -48,20 +48,20 @@ class Model:
         return self.bias + sum(self.weights[w] for w in sorted(words)) if words else None
 
 
-def _sentences(text: str) -> list[str]:
-    return [s for s in SENTENCE_END.split(text.lower()) if s and not s.isspace()]
-
-
-def telling_words(bags: list[set[str]], toxic: np.ndarray, least_docs: int = LEAST_DOCS) -> list[str]:
+def telling_words(sample: list[tuple[str, int]], least_docs: int = LEAST_DOCS) -> list[str]:
     """Words that occur in more toxic documents than chance explains.
 
     A word's documents are compared with the overall share of toxic ones. The
     likelihood ratio must exceed the number of words looked at, so that about
     one word at most gets in by luck.
     """
-    seen = Counter(w for bag in bags for w in bag)
-    bad = Counter(w for bag, label in zip(bags, toxic) if label for w in bag)
-    share, looked_at = toxic.mean(), [w for w, n in seen.items() if n >= least_docs]
+    seen, bad = Counter(), Counter()
+    for text, label in sample:
+        words = set(NOT_IN_WORDS.split(text.lower())) - {""}
+        seen.update(words)
+        if label:
+            bad.update(words)
+    share, looked_at = sum(label for _, label in sample) / len(sample), [w for w, n in seen.items() if n >= least_docs]
 
     def evidence(n: int, k: int) -> float:
         if k <= n * share:
@@ -81,11 +81,11 @@ def fit(sample: list[tuple[str, int]]) -> Model:
     share = (toxic.sum() + 0.5) / (len(sample) + 1)
     if not 0 < toxic.sum() < len(sample):
         return Model(float(np.log(share / (1 - share))) if len(sample) else -10.0, 0.0, {})
-    bags = [[set(NOT_IN_WORDS.split(s)) - {""} for s in _sentences(text)] for text, _ in sample]
-    vocabulary = {w: i for i, w in enumerate(telling_words([set().union(*bag) for bag in bags], toxic))}
+    vocabulary = {w: i for i, w in enumerate(telling_words(sample))}
     doc, sentence, word = [], [], []
-    for d, bag in enumerate(bags):
-        for known in filter(None, (sorted(words & vocabulary.keys()) for words in bag)):
+    for d, (text, _) in enumerate(sample):
+        found = (sorted(vocabulary.keys() & NOT_IN_WORDS.split(s)) for s in SENTENCE_END.split(text.lower()))
+        for known in filter(None, found):
             word += [vocabulary[w] for w in known]
             sentence += [len(doc)] * len(known)
             doc.append(d)
