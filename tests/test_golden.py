@@ -11,7 +11,6 @@ from pyspark.errors import AnalysisException
 from textstats import read_lines, read_stopwords, write_pairs
 from textstats.functions.stopwords import DEFAULT_STOP_WORDS, SMALL_STOP_LIST
 from textstats.operators.text import tokenize
-from textstats.operators.stopwords import MAX_INLINE_STOP_WORDS
 from textstats.plans import files, jobs
 
 STOP = list(SMALL_STOP_LIST)
@@ -201,22 +200,19 @@ REPEATED_LINES = [
 ]
 
 
-@pytest.mark.parametrize("max_broadcast", [0, 1, 100])
-def test_each_key_counts_once(spark, max_broadcast):
-    # 0 and 1 take the shuffle de-duplication, 100 the broadcast of repeated keys.
+def test_each_key_counts_once(spark):
     df = spark.createDataFrame(REPEATED_LINES, "file string, offset long, text string")
-    got = pairs(jobs.word_frequencies_once_per_key(df, ["file", "offset"], "text", STOP,
-                                                   max_broadcast=max_broadcast).orderBy("word"))
+    got = pairs(jobs.word_frequencies_once_per_key(df, ["file", "offset"], "text", STOP).orderBy("word"))
     assert got == [("bat", 1), ("cat", 1), ("dog", 4), ("fox", 2), ("owl", 2)]
     assert got == pairs(jobs.sorted_word_frequencies(df.dropDuplicates(["file", "offset"]), "text", STOP))
 
 
-def test_file_job_joins_a_stop_list_too_long_to_inline(spark, scratch):
+def test_file_job_takes_a_very_long_stop_list(spark, scratch):
     with open(os.path.join(scratch, "in.txt"), "w") as out:
         out.write("\n".join(POEM))
     stop_path = os.path.join(scratch, "stop.txt")
     with open(stop_path, "w") as out:
-        out.write("\n".join([*STOP, *(f"zz{i}" for i in range(MAX_INLINE_STOP_WORDS + 5))]))
+        out.write("\n".join([*STOP, *(f"zz{i}" for i in range(100_001))]))
     got = pairs(files.run_word_frequencies(spark, os.path.join(scratch, "in.txt"), os.path.join(scratch, "out"),
                                            stop_path))
     assert got == pairs(jobs.sorted_word_frequencies(frame(spark, POEM), stopwords=STOP))
@@ -238,3 +234,44 @@ def test_command_line_writes_once_and_refuses_an_existing_output(scratch):
         assert f.read() == "42\t1\nbrown\t1\ndinner\t1\ndog\t3\nfox\t2\nfoxes\t1\nquick\t2\n"
     second = subprocess.run(command, env=env, capture_output=True, text=True, timeout=300)
     assert second.returncode == 1 and "PATH_ALREADY_EXISTS" in second.stderr
+
+
+def test_a_python_stop_list_may_be_of_any_length(spark):
+    stop = [*STOP, *(f"zz{i}" for i in range(100_001))]
+    got = pairs(jobs.sorted_word_frequencies(frame(spark, POEM), stopwords=stop))
+    assert got == pairs(jobs.sorted_word_frequencies(frame(spark, POEM), stopwords=STOP))
+
+
+def test_only_files_directly_in_the_folder_are_read(spark, scratch):
+    for name in ("a.txt", "dt=2024-01-01/b.txt", "archive/c.txt"):
+        os.makedirs(os.path.dirname(os.path.join(scratch, name)), exist_ok=True)
+        with open(os.path.join(scratch, name), "w") as out:
+            out.write(f"line of {name}")
+    assert [r.text for r in files.read_lines(spark, scratch).collect()] == ["line of a.txt"]
+
+
+def test_a_missing_stop_list_fails_before_any_output(spark, scratch):
+    with open(os.path.join(scratch, "in.txt"), "w") as out:
+        out.write("a dog")
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        files.run_word_frequencies(spark, os.path.join(scratch, "in.txt"), os.path.join(scratch, "out"),
+                                   os.path.join(scratch, "missing.txt"))
+    assert not os.path.exists(os.path.join(scratch, "out"))
+
+
+TURKISH = """
+from textstats import word_frequencies
+from textstats.operators.text import normalize_text
+from textstats.session import build_session
+spark = build_session(master="local[1]", **{"spark.driver.extraJavaOptions": "-Duser.language=tr -Duser.country=TR"})
+assert spark.sparkContext._jvm.java.util.Locale.getDefault().getLanguage() == "tr"
+lines = spark.createDataFrame([("TITLE \u212aelvin \u0130x \u00cc",)], "text string")
+print("GOT", sorted(r.word for r in word_frequencies(lines, stopwords=[]).collect()), normalize_text(lines).first().text)
+"""
+
+
+def test_words_do_not_depend_on_the_locale():
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    env = {**os.environ, "PYTHONPATH": os.pathsep.join([root, os.environ.get("PYTHONPATH", "")])}
+    done = subprocess.run([sys.executable, "-c", TURKISH], env=env, capture_output=True, text=True, timeout=300)
+    assert "GOT ['i', 'kelvin', 'title', 'x'] title kelvin i x  " in done.stdout, done.stderr[-2000:]

@@ -8,7 +8,7 @@ import pytest
 from conftest import data_dir
 from textstats.plans import corpus, jobs, shared
 
-PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas")
+PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "MapInArrow")
 
 
 def plan_of(df) -> str:
@@ -26,7 +26,8 @@ def folder():
 @pytest.mark.parametrize("query", [
     corpus.word_frequencies, corpus.top_words, corpus.length_by_initial, corpus.top_words_by_collection,
     corpus.corpus_summary, corpus.file_term_counts, corpus.line_token_counts, corpus.daily_word_frequencies,
-    shared.documents_top_words, shared.documents_top_words_by_lang,
+    shared.documents_top_words, shared.documents_top_words_by_lang, corpus.approx_top_words,
+    corpus.approx_top_words_by_collection,
 ])
 def test_no_row_goes_through_python(spark, folder, query):
     plan = plan_of(query(spark, folder))
@@ -55,7 +56,7 @@ def test_counts_aggregate_before_the_shuffle(spark, folder):
 
 def test_means_aggregate_before_the_shuffle(spark, folder):
     plan = plan_of(corpus.length_by_initial(spark, folder))
-    assert "partial_avg" in plan
+    assert "partial_sum" in plan
 
 
 def test_top_words_take_ordered_rows_per_partition(spark, folder):
@@ -75,15 +76,19 @@ def test_python_list_becomes_a_hash_set(spark):
     assert "INSET" in plan
 
 
-def test_repeated_lines_are_found_without_shuffling_text(spark, folder):
-    plan = plan_of(corpus.word_frequencies_deduplicated(spark, folder))
-    assert "BroadcastHashJoin" in plan and "LeftOuter" in plan
-    # The repeated keys are saved beforehand; the only shuffles left are of word counts.
-    exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
-    assert exchanges and all("hashpartitioning(word#" in e for e in exchanges)
-
-
-def test_grouped_approximate_top_words_limit_each_group_before_the_shuffle(spark, folder):
-    plan = plan_of(corpus.approx_top_words_by_collection(spark, folder))
-    assert "MapInPandas" in plan
-    assert plan.index("row_number(), 200, Partial") > plan.index("Exchange hashpartitioning(collection")
+@pytest.mark.parametrize("query", [corpus.corpus_summary, corpus.collection_summary, corpus.line_token_counts])
+def test_summaries_tokenize_once_and_never_multiply_rows(spark, folder, query):
+    plan = plan_of(query(spark, folder))
+    assert "Expand" not in plan
+    assert plan.count("regexp_extract_all") == 1
+
+
+def test_a_common_word_is_counted_before_the_stop_list_is_joined(spark, folder):
+    # Only a list small enough to broadcast is looked up token by token.
+    kept = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = plan_of(corpus.word_frequencies(spark, folder))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", kept)
+    assert plan.index("LeftAnti") < plan.index("partial_count")

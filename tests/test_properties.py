@@ -101,11 +101,11 @@ KEYED_LINES = st.lists(st.tuples(st.one_of(st.none(), st.sampled_from(["f1", "f2
 
 
 @SETTINGS
-@given(lines=KEYED_LINES, stop=STOPS, max_broadcast=st.sampled_from([0, 50]))
-def test_repeated_keys_count_once(spark, lines, stop, max_broadcast):
+@given(lines=KEYED_LINES, stop=STOPS)
+def test_repeated_keys_count_once(spark, lines, stop):
     rows = [(f, o, t) for f, o, t, copies in lines for _ in range(copies)]
     df = spark.createDataFrame(rows, "file string, offset long, text string").repartition(3)
-    got = jobs.word_frequencies_once_per_key(df, ["file", "offset"], "text", stop, max_broadcast=max_broadcast)
+    got = jobs.word_frequencies_once_per_key(df, ["file", "offset"], "text", stop)
     assert {r.word: r.freq for r in got.collect()} == dict(python_counts([t for _, _, t, _ in lines], stop))
 
 
@@ -113,13 +113,13 @@ def test_repeated_keys_count_once(spark, lines, stop, max_broadcast):
 @given(texts=TEXTS, stop=STOPS)
 def test_joined_and_inlined_stop_lists_give_the_same_summaries(spark, texts, stop):
     df = spark.createDataFrame([(f"f{i % 3}", t) for i, t in enumerate(texts)], "file string, text string")
-    df = df.repartition(2)
+    df, listed = df.repartition(2), spark.createDataFrame([(w,) for w in stop], "w string")
     for by in ([], ["file"]):
         inline = summary.corpus_summary(df, "text", stop, by=by, file_col="file")
-        joined = summary.corpus_summary(df, "text", stop, by=by, file_col="file", max_inline=0)
+        joined = summary.corpus_summary(df, "text", listed, by=by, file_col="file")
         assert sorted(map(tuple, inline.collect())) == sorted(map(tuple, joined.collect()))
     inline = summary.line_token_counts(df, "text", stop, keep=["file", "text"])
-    joined = summary.line_token_counts(df, "text", stop, keep=["file", "text"], max_inline=0)
+    joined = summary.line_token_counts(df, "text", listed, keep=["file", "text"])
     assert sorted(map(repr, inline.collect())) == sorted(map(repr, joined.collect()))
 
 

@@ -10,7 +10,7 @@ import pytest
 
 from support import assert_matches_sql, duckdb_for
 from conftest import data_dir
-from textstats.plans import corpus, shared
+from textstats.plans import corpus, phrases, shared
 
 CASES = [
     (corpus.word_frequencies, corpus.WORD_FREQUENCIES_SQL),
@@ -25,6 +25,8 @@ CASES = [
     (corpus.collection_summary, corpus.COLLECTION_SUMMARY_SQL),
     (corpus.top_words_by_day, corpus.TOP_WORDS_BY_DAY_SQL),
     (corpus.length_by_initial_by_file, corpus.LENGTH_BY_INITIAL_BY_FILE_SQL),
+    (corpus.top_words_by_file, corpus.TOP_WORDS_BY_FILE_SQL),
+    (corpus.length_by_initial_by_day, corpus.LENGTH_BY_INITIAL_BY_DAY_SQL),
     (corpus.frequency_spectrum, corpus.FREQUENCY_SPECTRUM_SQL),
     (corpus.word_length_histogram, corpus.WORD_LENGTH_HISTOGRAM_SQL),
     (corpus.daily_word_frequencies, corpus.DAILY_WORD_FREQUENCIES_SQL),
@@ -71,3 +73,21 @@ def con(folder):
 @pytest.mark.parametrize("query, sql", CASES, ids=[q.__name__ for q, _ in CASES])
 def test_query_matches_sql(spark, folder, con, query, sql):
     assert_matches_sql(query(spark, folder), con, sql)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("query, sql, keys", [
+    (phrases.keywords_by_file, phrases.KEYWORDS_BY_FILE_SQL, 2),
+    (phrases.collocations, phrases.COLLOCATIONS_SQL, 1),
+    (phrases.word_trends, phrases.WORD_TRENDS_SQL, 2),
+])
+def test_weighted_query_matches_sql(spark, scale, query, sql, keys):
+    # Weights may differ in their last digits, so words tied in weight may swap places.
+    folder = data_dir(scale)
+    if not os.path.isdir(folder):
+        pytest.skip("no such folder")
+    got = {r[:keys]: r for r in map(tuple, query(spark, folder).collect())}
+    expected = {r[:keys]: r for r in duckdb_for(folder).execute(sql).fetchall()}
+    assert got.keys() == expected.keys()
+    for key, row in expected.items():
+        assert got[key][-1] == (None if row[-1] is None else pytest.approx(row[-1], rel=1e-6, abs=1e-6))

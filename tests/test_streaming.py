@@ -7,7 +7,6 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from textstats.operators.stopwords import MAX_INLINE_STOP_WORDS
 from textstats.streaming import jobs as sj
 from textstats.streaming.results import ResultsTable
 from textstats.streaming.sources import table_stream, text_stream
@@ -169,8 +168,8 @@ def test_compacting_every_two_batches_keeps_the_latest_rows(spark, folders):
     assert os.path.isdir(os.path.join(folders["results"], "base"))
 
 
-def test_a_stop_list_too_long_to_inline_is_joined_with_each_batch(spark, folders):
-    long_list = (spark.range(MAX_INLINE_STOP_WORDS + 5).select(F.concat(F.lit("zz"), F.col("id").cast("string")))
+def test_a_long_stop_list_is_joined_with_each_batch(spark, folders):
+    long_list = (spark.range(100_001).select(F.concat(F.lit("zz"), F.col("id").cast("string")))
                  .union(spark.createDataFrame([("the",), ("a",)], "w string")))
     results = sj.word_counts_table(spark, folders["results"])
     seen = []
@@ -198,3 +197,43 @@ def test_commit_log_segments_keep_every_commit_visible(spark, folders):
         assert got == dict(counts_of(seen))
     assert results.last_committed(before=2) == 1 and results.last_committed(before=0) is None
     assert sorted(os.listdir(os.path.join(folders["results"], "commits"))) == ["segment=0", "segment=1"]
+
+
+@pytest.mark.parametrize("start, table", [(sj.start_word_frequencies, sj.word_counts_table),
+                                          (sj.start_top_words, sj.top_words_table)])
+def test_a_stop_between_the_two_commits_is_made_good(spark, folders, start, table):
+    results = table(spark, folders["results"])
+    for batch in BATCHES[:2]:
+        land(spark, folders["landing"], batch)
+        run(start(table_stream(spark, folders["landing"], SCHEMA), results, folders["ckpt"], "line", [], trigger=ONCE))
+    # The table has the last batch, Spark's own log and state don't: as if stopped in between.
+    for folder, _, names in os.walk(folders["ckpt"]):
+        for name in names:
+            last = name.strip(".").split(".")[0] == "1" and os.path.basename(folder) == "commits"
+            if last or "state" in folder and re.match(r"\.?2[._]", name):
+                os.remove(os.path.join(folder, name))
+    land(spark, folders["landing"], BATCHES[2])
+    run(start(table_stream(spark, folders["landing"], SCHEMA), results, folders["ckpt"], "line", [], trigger=ONCE))
+    got = results.latest_snapshot() if table is sj.top_words_table else results.latest_per_key(["word"])
+    assert {r.word: r.freq for r in got.collect()} == dict(counts_of([x for b in BATCHES[:3] for x, _ in b]))
+
+
+def test_a_new_checkpoint_needs_a_new_results_path(spark, folders):
+    table = ResultsTable(spark, folders["results"], sj.COUNTS_SCHEMA)
+    rows = spark.createDataFrame([("dog", 2)], "word string, freq long")
+    table.write(rows, 0)
+    table.write(rows, 1)
+    with pytest.raises(ValueError, match="new results path"):
+        table.write(rows, 0)
+
+
+def test_old_files_and_only_those_directly_in_the_folder_are_read(spark, folders):
+    results = sj.word_counts_table(spark, folders["results"])
+    os.makedirs(os.path.join(folders["watched"], "dt=2024-01-01"))
+    for name, age in (("new.txt", 0), ("old.txt", 400), ("dt=2024-01-01/deep.txt", 0)):
+        path = os.path.join(folders["watched"], name)
+        with open(path, "w") as out:
+            out.write(name.split("/")[-1].split(".")[0])
+        os.utime(path, (1_700_000_000 - age * 86_400,) * 2)
+        run(sj.start_word_frequencies(text_stream(spark, folders["watched"]), results, folders["ckpt"], "text", [], ONCE))
+    assert {r.word for r in results.latest_per_key(["word"]).collect()} == {"new", "old"}

@@ -2,9 +2,10 @@
 
 A token is a maximal run of ASCII letters and digits in the lower-cased text.
 Everything else separates tokens: punctuation, whitespace, line breaks,
-underscores, accented letters and other scripts. Lower-casing comes first, so
-the Kelvin sign becomes ``k`` and a dotted capital I becomes ``i`` plus a
-combining dot, which ends the token.
+underscores, accented letters and other scripts. The Kelvin sign counts as
+``k`` and a dotted capital I as ``i`` plus a combining dot, which ends the token:
+no other character lower-cases to an ASCII letter. Only ASCII text is lower-cased
+after that, so the JVM's locale has no effect.
 
 All helpers return JVM-side expressions, so they stay inside whole-stage code
 generation and never move rows through a Python worker.
@@ -15,8 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One token: a maximal run of lower-case ASCII letters and digits.
-TOKEN_PATTERN = "[a-z0-9]+"
+# One token: a maximal run of ASCII letters and digits.
+TOKEN_PATTERN = "[A-Za-z0-9]+"
 # Any character that is not an ASCII letter, digit or the plain space.
 NON_WORD_CHARACTER = "[^a-zA-Z0-9 ]"
 # Whitespace that separates pieces of a normalized line.
@@ -27,9 +28,14 @@ def as_column(col: str | Column) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+def _ascii_letters(col: str | Column) -> Column:
+    """Spell out the two characters whose lower case begins with an ASCII letter."""
+    return F.replace(F.replace(as_column(col), F.lit("\u212a"), F.lit("k")), F.lit("\u0130"), F.lit("i\u0307"))
+
+
 def folded(col: str | Column) -> Column:
-    """Lower-case text by Unicode rules."""
-    return F.lower(as_column(col))
+    """Lower-case text by Unicode rules; a capital I becomes ``i`` in every locale."""
+    return F.lower(F.replace(_ascii_letters(col), F.lit("I"), F.lit("i")))
 
 
 def without_punctuation(col: str | Column) -> Column:
@@ -38,17 +44,13 @@ def without_punctuation(col: str | Column) -> Column:
 
 
 def normalized(col: str | Column) -> Column:
-    """Lower-case, then turn everything but a-z, 0-9 and space into a space."""
-    return without_punctuation(folded(col))
+    """Lower-case text with everything but a-z, 0-9 and space turned into a space."""
+    return F.lower(without_punctuation(_ascii_letters(col)))
 
 
 def tokens(col: str | Column) -> Column:
-    """Array of the tokens of a text column; null text gives a null array.
-
-    Lower-casing and token extraction are fused into one regular-expression
-    pass, which gives the same tokens as normalizing and then splitting.
-    """
-    return F.regexp_extract_all(folded(col), F.lit(TOKEN_PATTERN), 0)
+    """Array of the tokens of a text column, their case as written; null text gives a null array."""
+    return F.regexp_extract_all(_ascii_letters(col), F.lit(TOKEN_PATTERN), 0)
 
 
 def pieces(col: str | Column) -> Column:

@@ -1,122 +1,33 @@
-"""Approximate statistics with bounded memory per task.
+"""Approximate statistics with bounded memory per task and group.
 
-* Distinct words use HyperLogLog++ (``approx_count_distinct``): each task keeps
-  a fixed-size sketch, sketches merge in the shuffle, and the relative
-  standard error is set by ``rsd``.
-* Frequent words use Misra-Gries summaries. Each task folds its token batches
-  into a summary of at most ``counters`` words, underestimating any count by
-  at most its share of tokens divided by ``counters + 1``; summed word by
-  word, the summaries keep that bound for the whole corpus,
-  ``N / (counters + 1)``. Only the summaries (``counters`` rows per task) are
-  shuffled, not the vocabulary. Grouped, each group keeps its own summary
-  and its own bound ``N_g / (counters + 1)``.
+Distinct words use HyperLogLog++ and frequent words a frequent-items sketch, both
+Spark's own. Sketches merge in the shuffle, so the vocabulary is never shuffled.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from textstats.operators.ranking import TOP_K, by_frequency, top_k_per_group
+from textstats.operators.ranking import TOP_K
 
 DEFAULT_RSD = 0.01
+TRACKED_WORDS = 10_000
 
 
 def approx_distinct_words(occurrences: DataFrame, by: Sequence[str] = (), rsd: float = DEFAULT_RSD) -> DataFrame:
     """Estimated number of distinct ``word`` values, overall or per group."""
-    estimate = F.approx_count_distinct("word", rsd).cast("long").alias("distinct_words")
-    if by:
-        return occurrences.groupBy(*by).agg(estimate)
-    return occurrences.agg(estimate)
+    return occurrences.groupBy(*by).agg(F.approx_count_distinct("word", rsd).cast("long").alias("distinct_words"))
 
 
-def _summaries(counters: int):
-    """The per-partition summarizer for ``mapInPandas``.
-
-    It is built from nested functions that use only pandas, so it is shipped
-    to the Python workers by value and needs no import of this package there.
-    """
-    def shrink(summary: pd.Series) -> pd.Series:
-        # Misra-Gries reduction: subtract the (counters+1)-th largest count and
-        # keep what stays positive, leaving at most ``counters`` words.
-        if len(summary) <= counters:
-            return summary
-        floor = summary.nlargest(counters + 1).iloc[-1]
-        summary = summary - floor
-        return summary[summary > 0]
-
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        for batch in batches:
-            counts = batch["word"].value_counts()
-            summary = shrink(summary.add(counts, fill_value=0).astype("int64"))
-        yield pd.DataFrame({"word": summary.index.astype(str), "freq": summary.to_numpy(dtype="int64")})
-    return summarize
-
-
-def _grouped_summaries(counters: int, by: list[str]):
-    """The per-partition summarizer of :func:`approx_top_words` with groups:
-    one Misra-Gries summary per group of ``by``, null groups included."""
-    keys = [*by, "word"]
-
-    def shrink(summary: pd.DataFrame) -> pd.DataFrame:
-        groups = [summary[c] for c in by]
-        if summary.groupby(groups, dropna=False, sort=False)["freq"].size().max() <= counters:
-            return summary
-        ordered = summary.sort_values("freq", ascending=False, kind="stable")
-        groups = [ordered[c] for c in by]
-        rank = ordered.groupby(groups, dropna=False, sort=False).cumcount()
-        # Each group's (counters+1)-th largest count, on every row of the group.
-        floor = ordered["freq"].where(rank == counters, 0).groupby(groups, dropna=False, sort=False).transform("max")
-        ordered = ordered.assign(freq=ordered["freq"] - floor)
-        return ordered[ordered["freq"] > 0]
-
-    def merge(parts: list[pd.DataFrame]) -> pd.DataFrame:
-        both = pd.concat(parts, ignore_index=True)
-        return shrink(both.groupby(keys, dropna=False, sort=False, as_index=False)["freq"].sum())
-
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        # Batch counts are buffered and folded in together once ``buffered``
-        # new rows have come in; shrinking after any number of merged counts
-        # keeps the bound, and the buffer caps the memory.
-        buffered = max(50_000, 4 * counters)
-        parts, added = [], 0
-        for batch in batches:
-            counts = batch.value_counts(subset=keys, dropna=False).reset_index(name="freq")
-            parts.append(counts)
-            added += len(counts)
-            if added >= buffered:
-                parts, added = [merge(parts)], 0
-        if parts:
-            yield merge(parts).astype({"freq": "int64"})
-    return summarize
-
-
-def approx_top_words(occurrences: DataFrame, k: int = TOP_K, counters: int = 4000,
+def approx_top_words(occurrences: DataFrame, k: int = TOP_K, tracked: int = TRACKED_WORDS,
                      by: Sequence[str] = ()) -> DataFrame:
-    """About the ``k`` most frequent words, each ``freq`` an underestimate by at
-    most ``N / (counters + 1)`` for ``N`` occurrences in all.
-
-    The default of 4000 counters bounds the error by 0.025% of all tokens.
-    With ``by``, the same per group: (``by``..., ``word``, ``freq``), within
-    ``N_g / (counters + 1)`` for a group of ``N_g`` occurrences.
+    """About the ``k`` most frequent words with estimated ``freq``, overall or per group of ``by``.
 
-    Each task's summary underestimates a word by at most the task's share of
-    the bound, so the sum of the summaries, word by word, is within the bound
-    for the whole input; the top list is taken from those sums.
+    Counts are exact while there are fewer distinct words than ``tracked``. Beyond that
+    they are off by a few times the number of occurrences divided by ``tracked`` at most.
     """
-    by = list(by)
-    if by:
-        groups = occurrences.select(*by).schema.fields
-        schema = StructType([*groups, StructField("word", StringType()), StructField("freq", LongType())])
-        partial = occurrences.select(*by, "word").mapInPandas(_grouped_summaries(counters, by), schema)
-    else:
-        partial = occurrences.select("word").mapInPandas(_summaries(counters), "word string, freq long")
-    merged = partial.groupBy(*by, "word").agg(F.sum("freq").cast("long").alias("freq"))
-    if by:
-        return top_k_per_group(merged, by, k).select(*by, "word", "freq")
-    return merged.orderBy(*by_frequency()).limit(k).select("word", "freq")
+    best = F.expr(f"approx_top_k(word, {int(k)}, {int(tracked)})")
+    return occurrences.groupBy(*by).agg(best.alias("best")).select(*by, F.inline("best").alias("word", "freq"))

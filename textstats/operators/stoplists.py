@@ -28,10 +28,6 @@ LINT_REASONS = (
     ("inner_space", lambda e: F.instr(e, " ") > 0),
 )
 
-# Lists are small; past this many distinct entries the join with the
-# vocabulary is left to Spark's size-based join planning.
-MAX_BROADCAST_ENTRIES = 1_000_000
-
 
 def list_entries(stop_lists: DataFrame) -> DataFrame:
     """One row per list and distinct non-null entry: ``list_name``, ``word``."""
@@ -52,18 +48,13 @@ def lint_stop_lists(stop_lists: DataFrame) -> DataFrame:
                     F.when(usable, F.lit(None).cast("string")).otherwise(reason).alias("reason")))
 
 
-def _entries_for_join(entries: DataFrame) -> DataFrame:
-    bounded = entries.limit(MAX_BROADCAST_ENTRIES + 1).count() <= MAX_BROADCAST_ENTRIES
-    return F.broadcast(entries) if bounded else entries
-
-
 def stop_word_hits(raw_counts: DataFrame, stop_lists: DataFrame) -> DataFrame:
     """Token occurrences equal to each distinct non-null entry of each list.
 
     ``raw_counts`` are word counts before any stop-word removal.
     """
     entries = list_entries(stop_lists)
-    matched = (raw_counts.join(_entries_for_join(entries), "word")
+    matched = (raw_counts.join(entries, "word")
                .select("list_name", "word", F.col("freq").alias("hits")))
     return (entries.join(matched, ["list_name", "word"], "left")
             .select("list_name", F.col("word").alias("entry"),
@@ -79,7 +70,7 @@ def stop_list_effect(raw_counts: DataFrame, stop_lists: DataFrame) -> DataFrame:
     """
     raw_counts = materialize(raw_counts)
     entries = list_entries(stop_lists)
-    removed = (raw_counts.join(_entries_for_join(entries), "word")
+    removed = (raw_counts.join(entries, "word")
                .groupBy("list_name").agg(F.sum("freq").alias("hit_tokens"),
                                          F.count(F.lit(1)).alias("hit_words")))
     tokens = raw_counts.agg(F.coalesce(F.sum("freq"), F.lit(0)).cast("long")).scalar()

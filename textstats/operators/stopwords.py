@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from textstats.functions.stopwords import DEFAULT_STOP_WORDS
@@ -21,65 +21,10 @@ from textstats.functions.text import as_column
 
 StopWords = Iterable[str | None] | DataFrame | None
 
-# Operators that filter token arrays row by row inline the stop list into the
-# plan as a hash set; they accept lists of at most this many distinct entries.
-MAX_INLINE_STOP_WORDS = 100_000
 
-
-class StopListTooLarge(ValueError):
-    pass
-
-
-def _frame_entries(stopwords: DataFrame, limit: int) -> list[str] | None:
-    col = stopwords.columns[0]
-    entries = stopwords.select(F.col(col).cast("string").alias("word")).where(F.col("word").isNotNull())
-    rows = entries.limit(limit + 1).collect()
-    if len(rows) > limit:
-        # Many lines; the list may still be short once repeats are dropped.
-        distinct = entries.distinct()
-        if distinct.limit(limit + 1).count() > limit:
-            return None
-        rows = distinct.collect()
-    return sorted({r.word for r in rows})
-
-
-def stop_word_list(stopwords: StopWords = None, limit: int = MAX_INLINE_STOP_WORDS) -> list[str]:
-    """The distinct non-null entries of a stop list, as a sorted Python list.
-
-    A DataFrame list is read with a size check: at most ``limit`` distinct
-    entries reach the driver, otherwise :class:`StopListTooLarge` is raised.
-    """
-    if stopwords is None:
-        return list(DEFAULT_STOP_WORDS)
-    if isinstance(stopwords, DataFrame):
-        entries = _frame_entries(stopwords, limit)
-        if entries is None:
-            raise StopListTooLarge(f"stop list has more than {limit} distinct entries")
-        return entries
-    entries = sorted({w for w in stopwords if w is not None})
-    if len(entries) > limit:
-        raise StopListTooLarge(f"stop list has more than {limit} distinct entries")
-    return entries
-
-
-def inline_stop_words(stopwords: StopWords = None, limit: int = MAX_INLINE_STOP_WORDS) -> list[str] | None:
-    """:func:`stop_word_list`, or ``None`` when the list has more than ``limit``
-    distinct entries and must be joined instead."""
-    try:
-        return stop_word_list(stopwords, limit)
-    except StopListTooLarge:
-        return None
-
-
-def stop_word_frame(spark: SparkSession, stopwords: StopWords = None) -> DataFrame:
-    """The distinct non-null entries of a stop list as a one-column frame,
-    ``__stop``, for joins with token rows."""
-    if isinstance(stopwords, DataFrame):
-        entries = stopwords.select(F.col(stopwords.columns[0]).cast("string").alias("__stop"))
-    else:
-        words = DEFAULT_STOP_WORDS if stopwords is None else stopwords
-        entries = spark.createDataFrame([(w,) for w in words], "__stop string")
-    return entries.where(F.col("__stop").isNotNull()).distinct()
+def stop_word_list(stopwords: Iterable[str | None] | None = None) -> list[str]:
+    """The distinct non-null entries of a Python stop list, sorted; ``None`` is the built-in list."""
+    return sorted({w for w in (DEFAULT_STOP_WORDS if stopwords is None else stopwords) if w is not None})
 
 
 def is_stop_word(word: str | Column, entries: list[str]) -> Column:
@@ -108,8 +53,11 @@ def remove_stopwords(df: DataFrame, stopwords: StopWords = None, col: str = "wor
     return df.where(~is_stop_word(col, entries)) if entries else df
 
 
-def kept_tokens(arr: Column, entries: list[str]) -> Column:
-    """The elements of a token array that are not stop words, repeats kept."""
-    if not entries:
-        return arr
-    return F.filter(arr, lambda t: ~t.isin(entries))
+def mark_stop_words(df: DataFrame, stopwords: StopWords = None, col: str = "word", mark: str = "is_stop") -> DataFrame:
+    """Add ``mark``, true where ``col`` is a stop word. A list in a DataFrame is joined, a Python list inlined."""
+    if not isinstance(stopwords, DataFrame):
+        return df.withColumn(mark, F.coalesce(is_stop_word(col, stop_word_list(stopwords)), F.lit(False)))
+    entries = stopwords.select(F.col(stopwords.columns[0]).cast("string").alias("__stop")).where(
+        F.col("__stop").isNotNull()).distinct()
+    joined = df.join(entries, F.col(col) == F.col("__stop"), "left")
+    return joined.select(*df.columns, F.col("__stop").isNotNull().alias(mark))

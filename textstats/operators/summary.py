@@ -1,13 +1,8 @@
 """Size summaries of a corpus: lines, tokens, kept tokens, vocabulary, files.
 
-Summaries tokenize each line once. Per-line figures come from array sizes;
-corpus and group figures from one aggregate over the exploded tokens, in which
-Spark plans the two exact distinct counts (kept words, files) as partial
-de-duplication before one shuffle.
-
-A stop list of up to ``MAX_INLINE_STOP_WORDS`` distinct entries is inlined
-into the plan as a hash set. A longer one is joined with the tokens instead
-(broadcast or shuffled as Spark's planner sizes it), so no list is too long.
+Each line is tokenized once and its tokens are exploded and counted in one
+aggregate. Files are counted in a scan of their own, which reads only the file
+column, so the tokens go through a single exact distinct count.
 """
 
 from __future__ import annotations
@@ -18,68 +13,49 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textstats.functions import text as T
-from textstats.operators.stopwords import (MAX_INLINE_STOP_WORDS, StopWords, inline_stop_words, is_stop_word,
-                                           kept_tokens, stop_word_frame)
-from textstats.session import materialize
+from textstats.operators.stopwords import StopWords, mark_stop_words
 
 
 def line_token_counts(df: DataFrame, col: str = "text", stopwords: StopWords = None,
-                      keep: Sequence[str] = (), max_inline: int = MAX_INLINE_STOP_WORDS) -> DataFrame:
+                      keep: Sequence[str] = ()) -> DataFrame:
     """Tokens and kept tokens of every row, next to the ``keep`` columns.
 
-    One output row per input row; a null, empty or blank line gives 0 and 0.
-
-    With a stop list too long to inline, the rows and their token arrays are
-    saved with a row id, the stop-word hits are counted per row with a join,
-    and joined back by id.
+    One output row per input row; a null, empty or blank line gives 0 and 0. A
+    line's tokens meet in the task that read them, so the shuffle has a row per line.
     """
-    entries = inline_stop_words(stopwords, max_inline)
-    arr = T.tokens(col)
-    if entries is not None:
-        return df.select(*keep,
-                         T.token_count(arr).cast("long").alias("tokens"),
-                         T.token_count(kept_tokens(arr, entries)).cast("long").alias("kept_tokens"))
-    rows = materialize(df.select(*keep, arr.alias("__tokens")).withColumn("__row", F.monotonically_increasing_id()))
-    stop = stop_word_frame(df.sparkSession, stopwords)
-    hits = (rows.select("__row", F.explode("__tokens").alias("word"))
-            .join(stop, F.col("word") == F.col("__stop"), "left_semi")
-            .groupBy("__row").agg(F.count(F.lit(1)).alias("__hits")))
-    counted = rows.join(hits, "__row", "left")
-    tokens = T.token_count(F.col("__tokens")).cast("long")
-    return counted.select(*keep, tokens.alias("tokens"),
-                          (tokens - F.coalesce(F.col("__hits"), F.lit(0))).cast("long").alias("kept_tokens"))
+    rows = df.select(*keep, F.monotonically_increasing_id().alias("__row"), T.tokens(col).alias("__tokens"))
+    words = rows.select(*keep, "__row", F.explode_outer("__tokens").alias("word"))
+    marked = mark_stop_words(words.withColumn("word", F.lower("word")), stopwords)
+    counted = marked.groupBy("__row", *keep).agg(
+        F.count("word").alias("tokens"), F.count_if(F.col("word").isNotNull() & ~F.col("is_stop")).alias("kept_tokens"))
+    return counted.select(*keep, "tokens", "kept_tokens")
 
 
 def corpus_summary(df: DataFrame, col: str = "text", stopwords: StopWords = None,
-                   by: Sequence[str] = (), file_col: str | None = None,
-                   max_inline: int = MAX_INLINE_STOP_WORDS) -> DataFrame:
+                   by: Sequence[str] = (), file_col: str | None = None) -> DataFrame:
     """Lines, null lines, tokens, kept tokens, distinct kept words and, with
     ``file_col``, distinct files; one row, or one row per group of ``by``.
 
     Every input row counts, repeated rows included. An empty input gives one
     row of zeros when ``by`` is empty.
     """
-    entries = inline_stop_words(stopwords, max_inline)
-    exploded = df.select(*by, *([file_col] if file_col else []),
-                         F.col(col).isNull().alias("__null"),
+    exploded = df.select(*by, F.col(col).isNull().alias("__null"),
                          F.posexplode_outer(T.tokens(col)).alias("__pos", "word"))
+    marked = mark_stop_words(exploded.withColumn("word", F.lower("word")), stopwords)
     first_of_line = F.col("__pos").isNull() | (F.col("__pos") == 0)
-    if entries is None:
-        stop = stop_word_frame(df.sparkSession, stopwords).withColumn("__is_stop", F.lit(True))
-        exploded = exploded.join(stop, F.col("word") == F.col("__stop"), "left")
-        kept = F.col("word").isNotNull() & F.col("__is_stop").isNull()
-    else:
-        kept = F.col("word").isNotNull() & ~is_stop_word("word", entries)
-    aggs = [
+    kept = F.col("word").isNotNull() & ~F.col("is_stop")
+    summary = marked.groupBy(*by).agg(
         F.count_if(first_of_line).alias("lines"),
         F.count_if(first_of_line & F.col("__null")).alias("null_lines"),
         F.count("word").alias("tokens"),
         F.count_if(kept).alias("kept_tokens"),
         F.count_distinct(F.when(kept, F.col("word"))).alias("distinct_words"),
-    ]
-    if file_col:
-        aggs.append(F.count_distinct(file_col).alias("files"))
-    grouped = exploded.groupBy(*by) if by else exploded
-    summary = grouped.agg(*aggs)
-    names = ["lines", "null_lines", "tokens", "kept_tokens", "distinct_words"] + (["files"] if file_col else [])
-    return summary.select(*by, *[F.coalesce(F.col(n), F.lit(0)).cast("long").alias(n) for n in names])
+    )
+    if not file_col:
+        return summary
+    files = df.groupBy(*by).agg(F.count_distinct(file_col).alias("files"))
+    if not by:
+        return summary.withColumn("files", files.scalar())
+    named = files.select(*[F.col(b).alias(f"__{b}") for b in by], "files")
+    same = [F.col(b).eqNullSafe(F.col(f"__{b}")) for b in by]
+    return summary.join(named, same).select(*summary.columns, "files")

@@ -45,8 +45,8 @@ def split_words(df: DataFrame, col: str = "text") -> DataFrame:
 
 
 def tokenize(df: DataFrame, col: str = "text") -> DataFrame:
-    """One row per token of ``col`` (fused normalize and split), as ``word``."""
-    return _replace(df, col, F.explode(T.tokens(col)), "word")
+    """One row per token of ``col``, lower-cased, as ``word``."""
+    return _replace(_replace(df, col, F.explode(T.tokens(col)), "word"), "word", F.lower("word"))
 
 
 def word_occurrences(df: DataFrame, col: str = "text", stopwords: StopWords = None) -> DataFrame:

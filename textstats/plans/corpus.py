@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from textstats.functions.stopwords import DEFAULT_STOP_WORDS
 from textstats.operators import aggregate as agg
 from textstats.operators import approximate, ranking, stoplists, summary
-from textstats.operators.stopwords import stop_word_list
 from textstats.operators.text import normalize_text, word_features, word_occurrences
 from textstats.plans import jobs
 from textstats.sources.tables import read_table, stop_list_table
@@ -39,11 +38,6 @@ def core_stop_list(spark: SparkSession, folder: str, list_name: str = CORE_LIST)
         F.col("entry").alias("word"))
 
 
-def core_stop_words(spark: SparkSession, folder: str, list_name: str = CORE_LIST) -> list[str]:
-    """The distinct entries of one list, as a Python list (size-checked)."""
-    return stop_word_list(core_stop_list(spark, folder, list_name))
-
-
 def utc_day(ts: str) -> F.Column:
     """The UTC calendar date of a timestamp, whatever the session time zone."""
     micros_per_day = 86_400_000_000
@@ -128,6 +122,18 @@ def top_words_by_day(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.top_words(lines, "line", core_stop_list(spark, folder), by=["day"])
 
 
+def top_words_by_file(spark: SparkSession, folder: str) -> DataFrame:
+    """The 200 most frequent kept words of each source file."""
+    lines = corpus_lines(spark, folder, "file_path", "line")
+    return jobs.top_words(lines, "line", core_stop_list(spark, folder), by=["file_path"])
+
+
+def length_by_initial_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean kept-word length per first character for each UTC day of ``written_at`` (null day for no stamp)."""
+    lines = corpus_lines(spark, folder, "written_at", "line").select(utc_day("written_at").alias("day"), "line")
+    return jobs.length_by_initial(lines, "line", core_stop_list(spark, folder), by=["day"])
+
+
 def length_by_initial_by_file(spark: SparkSession, folder: str) -> DataFrame:
     """Mean kept-word length per first character within each source file."""
     lines = corpus_lines(spark, folder, "file_path", "line")
@@ -314,6 +320,17 @@ SELECT day, CAST(position AS INTEGER) AS position, word, freq FROM (
   FROM (SELECT CAST(timezone('UTC', written_at) AS DATE) AS day, word, count(*) AS freq FROM kept GROUP BY 1, 2))
 WHERE position <= 200"""
 
+TOP_WORDS_BY_FILE_SQL = _TOKENS_OF_LINES + """
+SELECT file_path, CAST(position AS INTEGER) AS position, word, freq FROM (
+  SELECT file_path, word, freq, row_number() OVER (PARTITION BY file_path ORDER BY freq DESC, word) AS position
+  FROM (SELECT file_path, word, count(*) AS freq FROM kept GROUP BY 1, 2))
+WHERE position <= 200"""
+
+LENGTH_BY_INITIAL_BY_DAY_SQL = _TOKENS_OF_LINES + """
+SELECT CAST(timezone('UTC', written_at) AS DATE) AS day, substr(word, 1, 1) AS first_char,
+       CAST(printf('%.2f', avg(length(word))) AS DOUBLE) AS avg_len
+FROM kept GROUP BY 1, 2"""
+
 LENGTH_BY_INITIAL_BY_FILE_SQL = _TOKENS_OF_LINES + """
 SELECT file_path, substr(word, 1, 1) AS first_char,
        CAST(printf('%.2f', avg(length(word))) AS DOUBLE) AS avg_len

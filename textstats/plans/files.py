@@ -19,20 +19,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from textstats.operators.ranking import TOP_K
-from textstats.operators.stopwords import StopWords, inline_stop_words
+from textstats.operators.stopwords import StopWords
 from textstats.plans import jobs
 from textstats.sources.sinks import read_pairs, write_pairs
 from textstats.sources.text_files import read_lines, read_stopwords
 
 
 def _stop_words(spark: SparkSession, stop_list_path: str | None) -> StopWords:
-    """The stop-list file as an inline list, or as a frame to join when it is
-    too long to inline. Reading it first makes a missing file fail early."""
-    if stop_list_path is None:
-        return None
-    frame = read_stopwords(spark, stop_list_path)
-    entries = inline_stop_words(frame)
-    return frame if entries is None else entries
+    """The stop-list file as a frame; a missing file fails here, before any output."""
+    return None if stop_list_path is None else read_stopwords(spark, stop_list_path)
 
 
 def run_word_frequencies(spark: SparkSession, input_path: str, output_path: str,

@@ -19,15 +19,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from textstats.operators.aggregate import count_words, mean_length
+from textstats.operators.aggregate import count_words, mean_from_sums
 from textstats.operators.ranking import TOP_K, sort_by_frequency, sort_by_key, top_k, top_k_per_group
-from textstats.operators.stopwords import StopWords
-from textstats.operators.text import word_features, word_occurrences
-from textstats.session import materialize
-
-# Keys held by more than one row, up to this many, are broadcast to the scan
-# of the lines; past it the lines are de-duplicated with a shuffle instead.
-MAX_BROADCAST_REPEATED_KEYS = 200_000
+from textstats.operators.stopwords import StopWords, remove_stopwords
+from textstats.operators.text import tokenize, word_features, word_occurrences
 
 
 def _occurrences(df: DataFrame, col: str, stopwords: StopWords, by: Sequence[str]) -> DataFrame:
@@ -36,42 +31,21 @@ def _occurrences(df: DataFrame, col: str, stopwords: StopWords, by: Sequence[str
 
 def word_frequencies(df: DataFrame, col: str = "text", stopwords: StopWords = None,
                      by: Sequence[str] = ()) -> DataFrame:
-    """Occurrences of every kept word: (``by``..., ``word``, ``freq``)."""
+    """Occurrences of every kept word: (``by``..., ``word``, ``freq``).
+
+    A stop list given as a DataFrame is removed from the counts, so a very common
+    word is one row by then. In a stream it is removed from the tokens, before the state.
+    """
+    if isinstance(stopwords, DataFrame) and not df.isStreaming:
+        return remove_stopwords(count_words(tokenize(df.select(*by, col), col), by), stopwords)
     return count_words(_occurrences(df, col, stopwords, by), by)
 
 
 def word_frequencies_once_per_key(df: DataFrame, keys: Sequence[str], col: str = "text",
-                                  stopwords: StopWords = None,
-                                  max_broadcast: int = MAX_BROADCAST_REPEATED_KEYS) -> DataFrame:
+                                  stopwords: StopWords = None) -> DataFrame:
     """:func:`word_frequencies` where rows with equal ``keys`` (nulls equal)
-    are copies of one line and count once.
-
-    Only the key columns are shuffled, to find the keys held by several rows
-    and their number of copies. While those are at most ``max_broadcast``,
-    they are broadcast and joined to the lines in the scan stage; the tokens
-    of a repeated key are counted per key and divided by its number of
-    copies, which is exact because the copies are identical. So the line
-    text is never shuffled, and a key repeated many times costs one partial
-    aggregate row per word and task. Past ``max_broadcast`` repeated keys,
-    the lines are de-duplicated with ``dropDuplicates`` (a shuffle of the
-    lines) and counted as usual.
-    """
-    keys = list(keys)
-    copies = materialize(df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__copies"))
-                         .where(F.col("__copies") > 1))
-    if copies.limit(max_broadcast + 1).count() > max_broadcast:
-        return word_frequencies(df.dropDuplicates(keys), col, stopwords)
-    tags = [f"__key{i}" for i in range(len(keys))]
-    repeated_keys = copies.select(*[F.col(k).alias(t) for k, t in zip(keys, tags)], "__copies")
-    matches = [F.col(k).eqNullSafe(F.col(t)) for k, t in zip(keys, tags)]
-    tagged = df.select(*keys, col).join(F.broadcast(repeated_keys), matches, "left").select(*keys, col, "__copies")
-    repeated = F.col("__copies").isNotNull()
-    per_key = (word_occurrences(tagged, col, stopwords)
-               .groupBy("word", repeated.alias("__repeated"), *[F.when(repeated, F.col(k)).alias(t)
-                                                                for k, t in zip(keys, tags)])
-               .agg(F.count(F.lit(1)).alias("__n"), F.max("__copies").alias("__m")))
-    once = F.expr("__n div coalesce(__m, 1)")
-    return per_key.groupBy("word").agg(F.sum(once).cast("long").alias("freq"))
+    are copies of one line and count once."""
+    return word_frequencies(df.select(*keys, col).dropDuplicates(list(keys)), col, stopwords)
 
 
 def sorted_word_frequencies(df: DataFrame, col: str = "text", stopwords: StopWords = None) -> DataFrame:
@@ -96,8 +70,10 @@ def length_by_initial(df: DataFrame, col: str = "text", stopwords: StopWords = N
                       by: Sequence[str] = ()) -> DataFrame:
     """Mean length of kept word occurrences per first character, rounded to
     two decimals: (``by``..., ``first_char``, ``avg_len``)."""
-    features = word_features(_occurrences(df, col, stopwords, by))
-    return mean_length(features, by)
+    counts = word_features(word_frequencies(df, col, stopwords, by))
+    sums = counts.groupBy(*by, "first_char").agg(F.sum("freq").alias("occurrences"),
+                                                 F.sum(F.col("freq") * F.col("word_len")).alias("total_len"))
+    return mean_from_sums(sums, by)
 
 
 def sorted_length_by_initial(df: DataFrame, col: str = "text", stopwords: StopWords = None) -> DataFrame:

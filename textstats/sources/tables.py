@@ -10,49 +10,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-# A table under this size is small enough that spreading its rows over all
-# cores costs less than tokenizing it in the few tasks its row groups allow.
-# Larger tables already have a split per row group for the cores to share,
-# and a shuffle of their raw text would cost more than it saves.
-SPREAD_MAX_BYTES = 1024 * 1024 * 1024
-# Spread rows get one partition per this many bytes of table, at most one per core.
-SPREAD_CHUNK_BYTES = 1024 * 1024
-
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def _total_bytes(spark: SparkSession, path: str) -> int:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return int(fs.getContentSummary(hadoop_path).getLength())
-
-
 def read_table(spark: SparkSession, folder: str, name: str, columns: list[str] | None = None,
-               spread: bool = True) -> DataFrame:
-    """Read one table of a corpus folder, keeping only ``columns``.
-
-    A Parquet file is split by row groups, so a small table written as one
-    row group is scanned by a single task. When ``spread`` is set and the
-    table is under 1 GiB, its selected columns are spread round-robin over
-    up to all cores (one partition per MiB of table) before the CPU-heavy
-    tokenizing. Larger tables are read as they
-    are: their row groups give the cores work, and a shuffle of raw text
-    would cost more than it saves.
+               partitions: int | None = None) -> DataFrame:
+    """One table of a corpus folder, reduced to ``columns``.
+
+    A file is read by as many tasks as it has row groups. ``partitions`` deals the rows
+    out to that many instead, for a small table that has too few.
     """
-    path = table_path(folder, name)
-    df = spark.read.parquet(path)
+    df = spark.read.parquet(table_path(folder, name))
     if columns is not None:
         df = df.select(*columns)
-    if spread:
-        cores = spark.sparkContext.defaultParallelism
-        size = _total_bytes(spark, path)
-        parts = min(cores, -(-size // SPREAD_CHUNK_BYTES))
-        if parts > 1 and size < SPREAD_MAX_BYTES:
-            df = df.repartition(parts)
-    return df
+    return df.repartition(partitions) if partitions else df
 
 
 def stop_list_table(spark: SparkSession, folder: str) -> DataFrame:

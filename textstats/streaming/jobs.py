@@ -29,7 +29,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 
 from textstats.operators.aggregate import length_sums, mean_from_sums
 from textstats.operators.ranking import TOP_K, top_k
-from textstats.operators.stopwords import StopWords, inline_stop_words, stop_word_frame
+from textstats.operators.stopwords import StopWords
 from textstats.operators.text import word_features, word_occurrences
 from textstats.plans import jobs
 from textstats.streaming.results import ResultsTable
@@ -42,15 +42,6 @@ HOURLY_SCHEMA = StructType([StructField("window_start", TimestampType()), Struct
                             StructField("freq", LongType())])
 
 
-def _stop_list(lines: DataFrame, stopwords: StopWords):
-    """The stop list as an inline hash set, or, when too long for that, as a
-    static frame that each micro-batch anti-joins with its tokens."""
-    entries = inline_stop_words(stopwords)
-    if entries is not None:
-        return entries
-    return stop_word_frame(lines.sparkSession, stopwords)
-
-
 def _start(result: DataFrame, mode: str, sink, checkpoint: str, trigger: dict | None, name: str | None) -> StreamingQuery:
     writer = result.writeStream.outputMode(mode).foreachBatch(sink).option("checkpointLocation", checkpoint)
     if trigger:
@@ -80,7 +71,7 @@ def start_word_frequencies(lines: DataFrame, results: ResultsTable, checkpoint:
                            stopwords: StopWords = None, trigger: dict | None = None,
                            name: str | None = None) -> StreamingQuery:
     """Running kept-word counts; read them with ``results.latest_per_key(["word"])``."""
-    counts = jobs.word_frequencies(lines, col, _stop_list(lines, stopwords))
+    counts = jobs.word_frequencies(lines, col, stopwords)
     return _start(counts, "update", results.write, checkpoint, trigger, name)
 
 
@@ -92,7 +83,7 @@ class _TopWordsSink:
         self.k = k
 
     def __call__(self, changed: DataFrame, batch_id: int) -> None:
-        if self.results.is_committed(batch_id):
+        if self.results.skips(changed, batch_id):
             return
         previous = self.results.last_committed(before=batch_id)
         candidates = changed.select("word", "freq")
@@ -108,7 +99,7 @@ def start_top_words(lines: DataFrame, results: ResultsTable, checkpoint: str, co
                     stopwords: StopWords = None, k: int = TOP_K, trigger: dict | None = None,
                     name: str | None = None) -> StreamingQuery:
     """The current ``k`` most frequent kept words; read ``results.latest_snapshot()``."""
-    counts = jobs.word_frequencies(lines, col, _stop_list(lines, stopwords))
+    counts = jobs.word_frequencies(lines, col, stopwords)
     return _start(counts, "update", _TopWordsSink(results, k), checkpoint, trigger, name)
 
 
@@ -128,7 +119,7 @@ def start_length_by_initial(lines: DataFrame, results: ResultsTable, checkpoint:
     The state holds at most one row per character (36), so each batch writes
     the whole table (complete mode); read ``results.latest_snapshot()``.
     """
-    features = word_features(word_occurrences(lines.select(col), col, _stop_list(lines, stopwords)))
+    features = word_features(word_occurrences(lines.select(col), col, stopwords))
     return _start(length_sums(features), "complete", _MeansSink(results), checkpoint, trigger, name)
 
 
@@ -141,7 +132,7 @@ def start_hourly_word_frequencies(lines: DataFrame, results: ResultsTable, check
     rows = lines.where(F.col(event_time).isNotNull()).select(event_time, col)
     if allowed_lateness:
         rows = rows.withWatermark(event_time, allowed_lateness)
-    occurrences = word_occurrences(rows, col, _stop_list(lines, stopwords))
+    occurrences = word_occurrences(rows, col, stopwords)
     counts = (occurrences.groupBy(F.window(event_time, "1 hour").alias("w"), "word")
               .agg(F.count(F.lit(1)).alias("freq"))
               .select(F.col("w.start").alias("window_start"), "word", "freq"))

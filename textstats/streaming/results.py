@@ -122,9 +122,24 @@ class ResultsTable:
                 return int(row.b)
         return None
 
+    def skips(self, batch: DataFrame, batch_id: int) -> bool:
+        """Whether the batch is in the table already.
+
+        Spark replays a batch whose own commit was cut off. Its rows are then computed
+        once more and thrown away, since Spark saves the batch's state as they are.
+        Only the last batch can come again: an earlier one is from another query.
+        """
+        if not self.is_committed(batch_id):
+            return False
+        if self.last_committed() > batch_id:
+            raise ValueError(f"{self.path} holds later batches than {batch_id}: "
+                             "a query with a new checkpoint needs a new results path")
+        batch.write.format("noop").mode("overwrite").save()
+        return True
+
     def write(self, batch: DataFrame, batch_id: int) -> None:
         """Apply one micro-batch's rows; use as ``foreachBatch(table.write)``."""
-        if self.is_committed(batch_id):
+        if self.skips(batch, batch_id):
             return
         batch.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(
             f"{self.data_path}/batch_id={batch_id}")
@@ -145,7 +160,8 @@ class ResultsTable:
         return data.join(F.broadcast(self._commits(after)), "batch_id", "left_semi")
 
     def batch(self, batch_id: int) -> DataFrame:
-        return self.batches().where(F.col("batch_id") == batch_id).select(*self.schema.fieldNames())
+        """The rows of one committed batch, read from its own folder."""
+        return self.spark.read.schema(self.schema).parquet(f"{self.data_path}/batch_id={batch_id}")
 
     def latest_snapshot(self) -> DataFrame:
         """The rows written by the last committed batch."""

@@ -11,9 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from textstats.sources.text_files import lines_directly_in
+
 
 def _reader(spark: SparkSession, max_files_per_trigger: int | None):
-    reader = spark.readStream
+    # By default a file much older than the newest one seen is never read.
+    reader = spark.readStream.option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader
@@ -32,4 +35,4 @@ def text_stream(spark: SparkSession, path: str, max_files_per_trigger: int | Non
     starting with ``_`` or ``.`` are skipped and compressed files are opened
     by extension.
     """
-    return _reader(spark, max_files_per_trigger).text(path).withColumnRenamed("value", "text")
+    return lines_directly_in(spark, _reader(spark, max_files_per_trigger), path)
