@@ -77,6 +77,9 @@ def test_merge_rounds_equal_the_tokenizers_library(docs):
         ids = tokenizer.encode(row.text or "", add_special_tokens=False).ids
         assert row.token_ids == ids and row.decoded == tokenizer.decode(ids, skip_special_tokens=False)
         assert row.size == (None if row.doc_id is None else f"s{row.doc_id}")
+    both = bpe.encode_and_decode(docs, WORD_LEVEL).select("doc_id", "token_ids", "decoded").collect()
+    assert sorted(map(repr, both)) == sorted(repr(r) for r in bpe.decode(
+        bpe.encode(docs, WORD_LEVEL), WORD_LEVEL).select("doc_id", "token_ids", "decoded").collect())
 
 
 def test_language_of_held_out_texts(spark):

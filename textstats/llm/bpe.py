@@ -152,6 +152,32 @@ def load_tokenizer(path: str) -> dict:
         return json.load(file)
 
 
+def _encoder(tokenizer_path: str):
+    """A function from an array of texts to an array of their ids."""
+    encoder = WordEncoder(load_tokenizer(tokenizer_path))
+
+    def ids(texts: pa.Array) -> pa.Array:
+        found = encoder.encode_batch([t or "" for t in texts.to_pylist()])
+        bounds = np.cumsum([0, *(len(b) // 4 for b in found)]).astype(np.int32)
+        return pa.ListArray.from_arrays(bounds, np.frombuffer(b"".join(found), np.int32))
+
+    return ids
+
+
+def _decoder(tokenizer_path: str):
+    """A function from an array of ids to an array of their tokens, joined by spaces."""
+    tokenizer = load_tokenizer(tokenizer_path)
+    tokens = {i: t for t, i in tokenizer["model"]["vocab"].items()}
+    tokens |= {t["id"]: t["content"] for t in tokenizer["added_tokens"]}
+
+    def texts(arrays: pa.Array) -> pa.Array:
+        found = map(tokens.get, arrays.flatten().to_pylist())
+        lengths = [n or 0 for n in pc.list_value_length(arrays).to_pylist()]
+        return pa.array([" ".join(filter(None, islice(found, n))) for n in lengths], pa.string())
+
+    return texts
+
+
 def encode(docs: DataFrame, tokenizer_path: str, text_col: str = "text", ids_col: str = "token_ids") -> DataFrame:
     """Add ``ids_col`` (array of int): the ids of ``text_col``, without special tokens around it.
 
@@ -160,14 +186,8 @@ def encode(docs: DataFrame, tokenizer_path: str, text_col: str = "text", ids_col
     other columns are kept; an existing ``ids_col`` is replaced.
     """
     def maker():
-        encoder = WordEncoder(load_tokenizer(tokenizer_path))
-
-        def make(texts: pa.Array) -> list[pa.Array]:
-            found = encoder.encode_batch([t or "" for t in texts.to_pylist()])
-            bounds = np.cumsum([0, *(len(b) // 4 for b in found)]).astype(np.int32)
-            return [pa.ListArray.from_arrays(bounds, np.frombuffer(b"".join(found), np.int32))]
-
-        return make
+        ids = _encoder(tokenizer_path)
+        return lambda texts: [ids(texts)]
 
     return add_columns(docs, [F.col(text_col).cast("string")], f"`{ids_col}` array<int>", maker)
 
@@ -180,15 +200,22 @@ def decode(docs: DataFrame, tokenizer_path: str, ids_col: str = "token_ids", tex
     array gives an empty text. All other columns are kept.
     """
     def maker():
-        tokenizer = load_tokenizer(tokenizer_path)
-        tokens = {i: t for t, i in tokenizer["model"]["vocab"].items()}
-        tokens |= {t["id"]: t["content"] for t in tokenizer["added_tokens"]}
+        texts = _decoder(tokenizer_path)
+        return lambda ids: [texts(ids)]
+
+    return add_columns(docs, [F.col(ids_col).cast("array<int>")], f"`{text_col}` string", maker)
+
+
+def encode_and_decode(docs: DataFrame, tokenizer_path: str, text_col: str = "text", ids_col: str = "token_ids",
+                      decoded_col: str = "decoded") -> DataFrame:
+    """``encode`` and ``decode`` in one pass, so that a task needs only one Python worker."""
+    def maker():
+        ids, texts = _encoder(tokenizer_path), _decoder(tokenizer_path)
 
-        def make(arrays: pa.Array) -> list[pa.Array]:
-            found = map(tokens.get, arrays.flatten().to_pylist())
-            lengths = [n or 0 for n in pc.list_value_length(arrays).to_pylist()]
-            return [pa.array([" ".join(filter(None, islice(found, n))) for n in lengths], pa.string())]
+        def make(given: pa.Array) -> list[pa.Array]:
+            found = ids(given)
+            return [found, texts(found)]
 
         return make
 
-    return add_columns(docs, [F.col(ids_col).cast("array<int>")], f"`{text_col}` string", maker)
+    return add_columns(docs, [F.col(text_col).cast("string")], f"`{ids_col}` array<int>, `{decoded_col}` string", maker)

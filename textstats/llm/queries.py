@@ -33,9 +33,8 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document and decode it again; one row each, with digests of the ids and the decoded text."""
-    path = tokenizer_file("word_bpe_49k.json")
-    ids = bpe.encode(_table(spark, folder, "documents").select("doc_id", "text"), path).drop("text")
-    return bpe.decode(ids, path).select(
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return bpe.encode_and_decode(docs, tokenizer_file("word_bpe_49k.json")).select(
         "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
