@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textstats.llm.columns import add_columns
+from textstats.session import work_path
 
 # A path is judged if this many different pages of the host have it.
 LEAST_PAGES = 10
@@ -184,6 +185,11 @@ def main_text(pages: DataFrame, url_col: str = "url", html_col: str = "html") ->
     repeated = style_tree(pages, url_col, html_col).where(
         (F.col("pages") >= LEAST_PAGES) & (F.col("importance") < LEAST_IMPORTANCE))
     removed = repeated.groupBy(F.col("host").alias("_host")).agg(F.sort_array(F.collect_set("path")).alias("_removed"))
+    # Saved, so that Spark knows its size before the join. While it is small enough to broadcast, the pages stay
+    # where they are; beyond that, adaptive execution splits a host with very many pages.
+    path = work_path(pages.sparkSession, "templates")
+    removed.write.parquet(path)
+    removed = pages.sparkSession.read.schema(removed.schema).parquet(path)
     known = pages.withColumn("_of", _host(url_col)).join(removed, F.col("_of") == F.col("_host"), "left")
 
     def maker():
