@@ -241,6 +241,22 @@ def test_main_text_leaves_templates_out(spark):
     assert got[20] == "Only\nthis" and got[21] == got[22] == ""
 
 
+def test_names_never_remove_the_article(spark):
+    # Made-up pages: layout names around the article, a form around the page, and a promo with a neutral name.
+    rows = [(0, None, "<div class='content with-sidebar'><article><p>Long story</article><div class=sidebar>side</div></div>"),
+            (1, None, "<form id=form><nav>menu</nav><div><h1>Title</h1><p>Story told in a form</div></form>"),
+            (2, None, "<div class=post><p>Short post here</div><div class=comments><article class=comment>Nice</article></div>"),
+            (3, None, "<article><section id=related-work><p>Others</section><p>A <b class=notice>big</b> word</article>"),
+            (4, None, "<head><title>t</title><body><div class=sidebar><article>Tale</article></div><div class=ad>Buy now!</div>")]
+    rows += [(i, "http://few.example/", f"<body><div class=x1>Join 500 readers</div><div class=x2><p>Story {i}</div>")
+             for i in range(10, 14)]
+    got = {r.page_id: r.main_text for r in site_style.main_text(
+        frame(spark, rows, "page_id long, url string, html string")).collect()}
+    assert [got[i] for i in range(5)] == ["Long story", "Title\nStory told in a form", "Short post here",
+                                          "Others\nA big word", "Tale"]
+    assert got[12] == "Story 12"
+
+
 def test_digests_are_of_the_real_output(docs):
     row = packing.pack(docs.where("doc_id = 12"), BYTE_LEVEL).withColumn("crc", F.crc32("token_ids")).first()
     assert row.crc == zlib.crc32(row.token_ids) and hashlib.sha256(row.token_ids).hexdigest()

@@ -6,15 +6,18 @@ entropy of what stands there over the host's pages tells how much it matters: ho
 children are arranged (presentation) and what it says (content). A branch that is much
 the same on every page has low entropy and is removed from each page.
 
-Elements whose tag, role or class says that they aren't article text are left out
-first; this also serves hosts with too few pages to compare.
+Tags and names that speak of menus, adverts and the like count against a branch too,
+which also serves hosts with too few pages to compare. They never remove a branch that
+holds the page's article or most of its text.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import pyarrow as pa
 import xxhash
@@ -25,19 +28,20 @@ from textstats.llm.columns import add_columns
 from textstats.session import work_path
 
 # A path is judged if this many different pages of the host have it.
-LEAST_PAGES = 10
+LEAST_PAGES = 3
 LEAST_IMPORTANCE = 0.2
 PRESENTATION_WEIGHT = 0.1
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr q rp rt ruby s samp "
                    "small span strike strong sub sup time tt u var".split())
-# Elements that never hold article text.
-LEFT_OUT = frozenset("aside button canvas datalist dialog footer form head iframe menu nav noscript object "
-                     "script select style svg template textarea title".split())
+# Elements whose text a reader doesn't see as text of the page.
+UNSEEN = frozenset("button canvas datalist iframe noscript object script select style svg template textarea title".split())
+# Elements that seldom hold article text.
+BESIDE = frozenset("aside dialog footer form menu nav".split())
 WHOLE_PAGE = frozenset("html body main article".split())
 # What a class, id or role of such an element is made of.
-LEFT_OUT_WORDS = frozenset(
+BESIDE_WORDS = frozenset(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent "
     "contentinfo cookie cookies dialog disqus footer form login masthead menu modal nav navbar navigation newsletter "
     "notice notices pager pagination popup promo promoted related replies search share sharing sidebar signup social "
@@ -48,15 +52,44 @@ ENDS_ITSELF = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"
                "th": {"td", "th"}, "option": {"option"}}
 
 
+def doubt(names: str) -> float:
+    """How much a class or id speaks against article text: 1 for ``ad``, a half for ``related-work``, 0 for ``text``."""
+    parts = [NAME.findall(name) for name in names.lower().split()]
+    return max((sum(word in BESIDE_WORDS for word in words) / len(words) for words in parts if words), default=0.0)
+
+
+class Element(NamedTuple):
+    tag: str
+    path: str
+    unseen: bool
+    part: int
+    branch: int
+
+
+class Block(NamedTuple):
+    part: int
+    branch: int
+    path: str
+    text: str
+
+
 class Page(HTMLParser):
-    """The blocks of a page with the path of their element, and the children of each path."""
+    """The blocks of a page with the path of their element, and the children of each path.
+
+    A part is an article, a main part or the rest of the page (number 0). A branch is an
+    element whose tag or name alone says that it isn't article text; 0 is the whole page.
+    """
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[str, str, str]] = []  # region, path, text
+        self.blocks: list[Block] = []
         self.children: dict[str, list[str]] = {}
-        self.open: list[tuple[str, str, bool, str]] = [("", "", False, "body")]  # tag, path, left out, region
+        self.doubts: dict[str, float] = {}  # of the paths whose names are partly telling
+        self.parts: list[tuple[str, int, bool]] = [("body", 0, False)]  # kind, branch around it, telling name
+        self.around: list[int] = [0]  # the branch around each branch
+        self.open = [Element("", "", False, 0, 0)]
         self.words: list[str] = []
+        self.branch: int | None = None
         self.feed(html)
         self.close()
         self.end_block()
@@ -64,23 +97,15 @@ class Page(HTMLParser):
     def end_block(self) -> None:
         if self.words:
             text = " ".join("".join(self.words).split())
-            self.words = []
             if text:
-                self.blocks.append((self.open[-1][3], self.open[-1][1], text))
+                self.blocks.append(Block(self.open[-1].part, self.branch or 0, self.open[-1].path, text))
+            self.words, self.branch = [], None
 
     def pop(self, depth: int) -> None:
-        if any(tag not in INLINE for tag, *_ in self.open[depth:]):
+        if any(element.tag not in INLINE for element in self.open[depth:]):
             self.end_block()
         del self.open[depth:]
 
-    def _left_out(self, tag: str, attrs: list[tuple[str, str | None]], region: str) -> bool:
-        if tag in LEFT_OUT or tag == "header" and region == "body":
-            return True
-        if tag in WHOLE_PAGE:
-            return False
-        named = " ".join(v for k, v in attrs if v and k in ("class", "id", "role")).lower()
-        return any(k == "hidden" for k, _ in attrs) or not LEFT_OUT_WORDS.isdisjoint(NAME.findall(named))
-
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in VOID:
             if tag == "hr":
@@ -92,40 +117,92 @@ class Page(HTMLParser):
             self.end_block()
             ends = ENDS_ITSELF.get(tag, ()) if tag in ENDS_ITSELF else {"p"}
             for depth in range(len(self.open) - 1, 0, -1):
-                if self.open[depth][0] in ends:
+                if self.open[depth].tag in ends:
                     self.pop(depth)
                     break
-                if self.open[depth][0] not in INLINE:
+                if self.open[depth].tag not in INLINE:
                     break
-        _, path, left_out, region = self.open[-1]
-        if not left_out:
-            if tag in ("article", "main") and region != "article":
-                region = tag
-            left_out = self._left_out(tag, attrs, region)
+        _, path, unseen, part, branch = self.open[-1]
+        if not unseen:
+            unseen = tag in UNSEEN
+            against = doubt(" ".join(v for k, v in attrs if v and k in ("class", "id", "role")))
+            if tag in ("article", "main") and self.parts[part][0] != "article":
+                self.parts.append((tag, branch, against > 0))
+                part = len(self.parts) - 1
             if tag not in INLINE:
                 name = ".".join([tag, *(v for k, v in attrs if v and k in ("class", "id"))])
                 self.children.setdefault(path, []).append(name)
                 path = f"{path}/{name}"
-        self.open.append((tag, path, left_out, region))
+            if tag not in WHOLE_PAGE:
+                if (against == 1 or tag in BESIDE or tag == "header" and self.parts[part][0] == "body"
+                        or any(k == "hidden" for k, _ in attrs)):
+                    self.around.append(branch)
+                    branch = len(self.around) - 1
+                elif against and tag not in INLINE:
+                    self.doubts[path] = against
+        self.open.append(Element(tag, path, unseen, part, branch))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag: str) -> None:
         for depth in range(len(self.open) - 1, 0, -1):
-            if self.open[depth][0] == tag:
+            if self.open[depth].tag == tag:
                 self.pop(depth)
                 return
 
     def handle_data(self, data: str) -> None:
-        if not self.open[-1][2]:
+        if not self.open[-1].unseen:
             self.words.append(data)
-
-    def main_blocks(self) -> list[tuple[str, str]]:
-        """Path and text of the blocks in articles; without an article those in the main part; else all."""
-        regions = {region for region, _, _ in self.blocks}
-        best = next((r for r in ("article", "main", "body") if r in regions), "")
-        return [(path, text) for region, path, text in self.blocks if region == best]
+            if data.strip():  # a sentence with a telling name on some of its words stays whole
+                branch = self.open[-1].branch
+                self.branch = branch if self.branch is None else min(self.branch, branch)
+
+    def main_blocks(self) -> list[Block]:
+        """The blocks in articles; without an article those in the main part; else all.
+
+        Branches are left out, but for those around the page's article or most of its text.
+        """
+        sizes, held = [0] * len(self.parts), [0] * len(self.around)
+        for part, branch, _, text in self.blocks:
+            sizes[part] += len(text)
+            held[branch] += len(text)
+        plain = held[0]
+        for branch in range(len(held) - 1, 0, -1):
+            held[self.around[branch]] += held[branch]
+        stays = [2 * size > held[0] for size in held]
+        stays[0] = True
+
+        # The page's article: rather one outside all branches, and rather one that isn't named like a comment.
+        articles = [(not branch, not named, kind == "article", size, branch)
+                    for (kind, branch, named), size in zip(self.parts[1:], sizes[1:]) if size]
+        outside, unnamed, _, size, branch = max(articles, default=(False, False, False, 0, 0))
+        if unnamed or size > plain:
+            while branch:
+                stays[branch] = True
+                branch = self.around[branch]
+        for branch in range(1, len(stays)):
+            stays[branch] = stays[branch] and stays[self.around[branch]]
+
+        blocks = [block for block in self.blocks if stays[block.branch]]
+        if not outside and size <= plain:
+            return blocks
+        kinds = {self.parts[block.part][0] for block in blocks}
+        best = next((kind for kind in ("article", "main") if kind in kinds), "body")
+        return [block for block in blocks if self.parts[block.part][0] == best]
+
+    def main_text(self, low: set[str]) -> str:
+        """The main blocks, one per line, without those under the paths ``low``."""
+        blocks = self.main_blocks()
+        if low and blocks:
+            held = Counter()
+            for block in blocks:
+                for path in _ancestors(block.path):
+                    held[path] += len(block.text)
+            whole = sum(len(block.text) for block in blocks)
+            low = {path for path in low & held.keys() if 2 * held[path] <= whole or path not in self.doubts}
+            blocks = [block for block in blocks if low.isdisjoint(_ancestors(block.path))]
+        return "\n".join(block.text for block in blocks)
 
 
 def _host(url_col: str):
@@ -140,8 +217,9 @@ def _ancestors(path: str) -> Iterator[str]:
 
 
 def style_tree(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """``host``, ``path``, ``pages`` and ``importance`` (0 to 1) of every element path with text.
+    """``host``, ``path``, ``pages`` and ``importance`` of every element path with text.
 
+    Importance is an entropy from 0 to 1, less the doubt that a partly telling name casts on the path.
     Copies of a whole page count once, so a much copied page doesn't look like a template.
     """
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -152,27 +230,32 @@ def style_tree(pages: DataFrame, url_col: str = "url", html_col: str = "html") -
                 html = html.as_py() or ""
                 page, number = Page(html), digest(html.encode("utf-8", "replace")) >> 1
                 said: dict[str, list[str]] = {}
-                for path, text in page.main_blocks():
-                    for above in _ancestors(path):
-                        said.setdefault(above, []).append(text)
+                for block in page.blocks:
+                    for above in _ancestors(block.path):
+                        said.setdefault(above, []).append(block.text)
                 for path, texts in said.items():
-                    rows.append((host, path, True, digest("\n".join(texts).encode("utf-8", "replace")) >> 1, number))
-                    rows.append((host, path, False, digest(" ".join(page.children.get(path, [])).encode()) >> 1, number))
-            kinds = [pa.string(), pa.string(), pa.bool_(), pa.int64(), pa.int64()]
-            columns = list(zip(*rows)) or [[]] * 5
+                    rows.append((host, path, page.doubts.get(path, 0.0), number,
+                                 digest("\n".join(texts).encode("utf-8", "replace")) >> 1,
+                                 digest(" ".join(page.children.get(path, [])).encode("utf-8", "replace")) >> 1))
+            kinds = [pa.string(), pa.string(), pa.float64(), pa.int64(), pa.int64(), pa.int64()]
+            columns = list(zip(*rows)) or [[]] * 6
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
-                                             ["host", "path", "content", "value", "page"])
+                                             ["host", "path", "doubt", "page", "said", "arranged"])
 
     source = pages.select(_host(url_col).alias("host"), F.col(html_col).cast("string").alias("html"))
     found = source.where("host != ''").mapInArrow(
-        features, "host string, path string, content boolean, value long, page long").distinct()
+        features, "host string, path string, doubt double, page long, said long, arranged long").distinct()
     n = F.col("n")
-    values = found.groupBy("host", "path", "content", "value").agg(F.count("*").alias("n"))
-    total = values.groupBy("host", "path", "content").agg(F.sum("n").alias("pages"), F.sum(n * F.log(n)).alias("same"))
+    both = F.explode(F.create_map(F.lit(True), "said", F.lit(False), "arranged")).alias("content", "value")
+    values = found.select("host", "path", "doubt", both).groupBy("host", "path", "content", "value").agg(
+        F.count("*").alias("n"), F.max("doubt").alias("doubt"))
+    total = values.groupBy("host", "path", "content").agg(
+        F.sum("n").alias("pages"), F.sum(n * F.log(n)).alias("same"), F.max("doubt").alias("doubt"))
     # Entropy with the number of pages as its base: 0 if all pages are alike, 1 if all differ.
     entropy = F.when(F.col("pages") > 1, 1 - F.col("same") / (F.col("pages") * F.log("pages"))).otherwise(1.0)
     weight = F.when(F.col("content"), 1 - PRESENTATION_WEIGHT).otherwise(PRESENTATION_WEIGHT)
-    return total.groupBy("host", "path").agg(F.max("pages").alias("pages"), F.sum(weight * entropy).alias("importance"))
+    return total.groupBy("host", "path").agg(
+        F.max("pages").alias("pages"), (F.sum(weight * entropy) - F.max("doubt")).alias("importance"))
 
 
 def main_text(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
@@ -193,13 +276,9 @@ def main_text(pages: DataFrame, url_col: str = "url", html_col: str = "html") ->
     known = pages.withColumn("_of", _host(url_col)).join(removed, F.col("_of") == F.col("_host"), "left")
 
     def maker():
-        def one(html: str, low: set[str]) -> str:
-            blocks = Page(html).main_blocks()
-            return "\n".join(text for path, text in blocks if not low or low.isdisjoint(_ancestors(path)))
-
         def make(html: pa.Array, low: pa.Array) -> list[pa.Array]:
             rows = zip(html.to_pylist(), low.to_pylist())
-            return [pa.array([one(h or "", set(r or ())) for h, r in rows], pa.string())]
+            return [pa.array([Page(h or "").main_text(set(r or ())) for h, r in rows], pa.string())]
 
         return make
 
