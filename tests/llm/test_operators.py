@@ -257,6 +257,18 @@ def test_names_never_remove_the_article(spark):
     assert got[12] == "Story 12"
 
 
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_a_much_copied_article_is_no_template(spark, tag):
+    # Made-up pages of one site: 180 copies of a story that differ in an advert and a counter, and 20 other stories.
+    page = "<body><div class=ad>Buy {0}</div><{1}><h1>{2}</h1><p>{2} is told here at some length</{1}><div class=x>{0}</div>"
+    rows = [(i, "http://a.example/", page.format(i, tag, "The same story" if i < 180 else f"Story {i}")) for i in range(200)]
+    got = {r.page_id: r.main_text for r in site_style.main_text(
+        frame(spark, rows, "page_id long, url string, html string")).collect()}
+    for i in (3, 190):
+        title = "The same story" if i < 180 else f"Story {i}"
+        assert got[i].startswith(f"{title}\n{title} is told here at some length")
+
+
 def test_digests_are_of_the_real_output(docs):
     row = packing.pack(docs.where("doc_id = 12"), BYTE_LEVEL).withColumn("crc", F.crc32("token_ids")).first()
     assert row.crc == zlib.crc32(row.token_ids) and hashlib.sha256(row.token_ids).hexdigest()

@@ -30,6 +30,8 @@ from textstats.session import work_path
 # A path is judged if this many different pages of the host have it.
 LEAST_PAGES = 3
 LEAST_IMPORTANCE = 0.2
+# A page that would keep less than this share of its main text is a copy of others, not a template: it stays whole.
+LEAST_LEFT = 0.2
 PRESENTATION_WEIGHT = 0.1
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -200,8 +202,11 @@ class Page(HTMLParser):
                 for path in _ancestors(block.path):
                     held[path] += len(block.text)
             whole = sum(len(block.text) for block in blocks)
-            low = {path for path in low & held.keys() if 2 * held[path] <= whole or path not in self.doubts}
-            blocks = [block for block in blocks if low.isdisjoint(_ancestors(block.path))]
+            low = {path for path in low & held.keys()
+                   if held[path] < whole and (2 * held[path] <= whole or path not in self.doubts)}
+            left = [block for block in blocks if low.isdisjoint(_ancestors(block.path))]
+            if sum(len(block.text) for block in left) >= LEAST_LEFT * whole:
+                blocks = left
         return "\n".join(block.text for block in blocks)
 
 
@@ -220,7 +225,8 @@ def style_tree(pages: DataFrame, url_col: str = "url", html_col: str = "html") -
     """``host``, ``path``, ``pages`` and ``importance`` of every element path with text.
 
     Importance is an entropy from 0 to 1, less the doubt that a partly telling name casts on the path.
-    Copies of a whole page count once, so a much copied page doesn't look like a template.
+    Pages of a host with the same main text count once, whatever stands around it, so a much copied article
+    doesn't look like a template.
     """
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         digest = xxhash.xxh3_64_intdigest
@@ -228,23 +234,26 @@ def style_tree(pages: DataFrame, url_col: str = "url", html_col: str = "html") -
             rows = []
             for host, html in zip(batch.column(0).to_pylist(), batch.column(1)):
                 html = html.as_py() or ""
-                page, number = Page(html), digest(html.encode("utf-8", "replace")) >> 1
+                page, copy = Page(html), digest(html.encode("utf-8", "replace")) >> 1
+                number = digest(page.main_text(set()).encode("utf-8", "replace")) >> 1
                 said: dict[str, list[str]] = {}
                 for block in page.blocks:
                     for above in _ancestors(block.path):
                         said.setdefault(above, []).append(block.text)
                 for path, texts in said.items():
-                    rows.append((host, path, page.doubts.get(path, 0.0), number,
+                    rows.append((host, path, page.doubts.get(path, 0.0), number, copy,
                                  digest("\n".join(texts).encode("utf-8", "replace")) >> 1,
                                  digest(" ".join(page.children.get(path, [])).encode("utf-8", "replace")) >> 1))
-            kinds = [pa.string(), pa.string(), pa.float64(), pa.int64(), pa.int64(), pa.int64()]
-            columns = list(zip(*rows)) or [[]] * 6
+            kinds = [pa.string(), pa.string(), pa.float64(), *[pa.int64()] * 4]
+            columns = list(zip(*rows)) or [[]] * 7
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
-                                             ["host", "path", "doubt", "page", "said", "arranged"])
+                                             ["host", "path", "doubt", "page", "copy", "said", "arranged"])
 
     source = pages.select(_host(url_col).alias("host"), F.col(html_col).cast("string").alias("html"))
     found = source.where("host != ''").mapInArrow(
-        features, "host string, path string, doubt double, page long, said long, arranged long").distinct()
+        features, "host string, path string, doubt double, page long, copy long, said long, arranged long")
+    found = found.groupBy("host", "path", "page").agg(
+        F.max("doubt").alias("doubt"), *[F.min_by(c, "copy").alias(c) for c in ("said", "arranged")])
     n = F.col("n")
     both = F.explode(F.create_map(F.lit(True), "said", F.lit(False), "arranged")).alias("content", "value")
     values = found.select("host", "path", "doubt", both).groupBy("host", "path", "content", "value").agg(
