@@ -227,6 +227,15 @@ def test_toxic_sentences_are_found_from_document_labels(spark):
     assert toxicity.fit([]).weights == {}
 
 
+def test_a_bounded_sample_keeps_the_share_of_each_class(spark):
+    # Made-up texts: "GRR" is in 30 of 40 toxic ones and in 60 of 400 others, so two in three with it are fine.
+    rows = [(i, "GRR" if i < 30 or 40 <= i < 100 else "calm words") for i in range(440)]
+    docs = frame(spark, [*rows, (440, None)])
+    labels = frame(spark, [(i, int(i < 40)) for i in range(450)], "doc_id long, toxic int")
+    found = toxicity.score(docs.limit(1), toxicity.learn(docs, labels, per_class=40)).first()
+    assert found.doc_id == 0 and 0.2 < found.toxicity < 0.5
+
+
 def test_main_text_leaves_templates_out(spark):
     # Made-up pages of one site; the promo has no telling name and is the same everywhere.
     page = ("<html><head><title>t</title></head><body class='has-sidebar'><nav>menu</nav><header>site</header>"

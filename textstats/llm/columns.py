@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -44,11 +45,28 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label_col: str, per_clas
 
     They are chosen by a hash of their id. Other labels, null ids and null texts are ignored.
     """
-    known = labels.where(F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull()).select(
-        F.col(id_col).alias("_id"), F.col(label_col).cast("int").alias("_label")).distinct()
+    known = _known(labels, label_col, id_col)
     zeros, ones = (known.where(F.col("_label") == label).orderBy(F.xxhash64("_id"), "_id").limit(per_class)
                    for label in (0, 1))
     # At most twice ``per_class`` short rows, so the documents need no shuffle.
     texts = docs.where(F.col(text_col).isNotNull()).join(F.broadcast(zeros.union(ones)), F.col(id_col) == F.col("_id"))
     rows = texts.select("_id", F.col(text_col).alias("_text"), "_label").collect()
     return [(text, label) for _, text, label in sorted(rows)]
+
+
+def class_weights(sample: list[tuple[str, int]], docs: DataFrame, labels: DataFrame, label_col: str,
+                  id_col: str = "doc_id", text_col: str = "text") -> tuple[float, float]:
+    """How many labelled documents one of a ``labelled_sample`` stands for, if labelled 0 and if labelled 1.
+
+    With these weights both classes keep their true shares, however many documents there are.
+    """
+    usable = docs.where(F.col(text_col).isNotNull()).select(F.col(id_col).alias("_doc"))
+    found = usable.join(_known(labels, label_col, id_col), F.col("_doc") == F.col("_id"))
+    counts, taken = dict(found.groupBy("_label").count().collect()), Counter(label for _, label in sample)
+    zero, one = (counts[label] / taken[label] if taken[label] else 1.0 for label in (0, 1))
+    return zero, one
+
+
+def _known(labels: DataFrame, label_col: str, id_col: str) -> DataFrame:
+    return labels.where(F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull()).select(
+        F.col(id_col).alias("_id"), F.col(label_col).cast("int").alias("_label")).distinct()

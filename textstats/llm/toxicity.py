@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from textstats.llm.columns import add_columns, labelled_sample
+from textstats.llm.columns import add_columns, class_weights, labelled_sample
 
 SENTENCE_END = re.compile(r"[.!?\n]+")
 NOT_IN_WORDS = re.compile(r"[\W\d_]+")
@@ -53,7 +53,8 @@ def telling_words(sample: list[tuple[str, int]], least_docs: int = LEAST_DOCS) -
 
     A word's documents are compared with the overall share of toxic ones. The
     likelihood ratio must exceed the number of words looked at, so that about
-    one word at most gets in by luck.
+    one word at most gets in by luck. This holds for any mix of the two classes,
+    so the documents count without weights.
     """
     seen, bad = Counter(), Counter()
     for text, label in sample:
@@ -71,14 +72,16 @@ def telling_words(sample: list[tuple[str, int]], least_docs: int = LEAST_DOCS) -
     return sorted(w for w in looked_at if evidence(seen[w], bad[w]) > log(len(looked_at)))
 
 
-def fit(sample: list[tuple[str, int]]) -> Model:
+def fit(sample: list[tuple[str, int]], weights: tuple[float, float] = (1.0, 1.0)) -> Model:
     """Fit sentence weights to document labels by gradient steps on the noisy-or likelihood.
 
+    A clean and a toxic document count as many times as ``weights`` says.
     Without documents of both classes the model knows no words and gives the
     share of toxic documents.
     """
     toxic = np.array([label for _, label in sample], float)
-    share = (toxic.sum() + 0.5) / (len(sample) + 1)
+    counts = np.where(toxic == 1, weights[1], weights[0])
+    share = (counts @ toxic + 0.5) / (counts.sum() + 1)
     if not 0 < toxic.sum() < len(sample):
         return Model(float(np.log(share / (1 - share))) if len(sample) else -10.0, 0.0, {})
     vocabulary = {w: i for i, w in enumerate(telling_words(sample))}
@@ -95,7 +98,7 @@ def fit(sample: list[tuple[str, int]]) -> Model:
     for step in range(1, STEPS + 1):
         odds = np.bincount(sentence, theta[word], len(doc)) + theta[-2]
         clean = np.exp(-np.bincount(doc, np.logaddexp(0, odds), len(toxic)) - np.logaddexp(0, theta[-1]))
-        pull = np.where(toxic == 1, clean / np.maximum(1 - clean, 1e-9), -1.0) / len(toxic)
+        pull = np.where(toxic == 1, clean / np.maximum(1 - clean, 1e-9), -1.0) * counts / counts.sum()
         slope = pull[doc] / (1 + np.exp(-odds))
         gradient = np.r_[np.bincount(word, slope[sentence], len(vocabulary)), slope.sum(),
                          pull.sum() / (1 + np.exp(-theta[-1]))]
@@ -112,7 +115,8 @@ def learn(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     Rows of ``labels`` with a null id or another label than 0 or 1 are ignored, as
     are labelled documents without a text.
     """
-    return fit(labelled_sample(docs, labels, label_col, per_class, id_col, text_col))
+    sample = labelled_sample(docs, labels, label_col, per_class, id_col, text_col)
+    return fit(sample, class_weights(sample, docs, labels, label_col, id_col, text_col))
 
 
 def score_text(text: str, model: Model) -> tuple[float, list[tuple[int, int, float]]]:
