@@ -14,7 +14,8 @@ from pyspark.sql.types import StructType
 ROWS_AT_ONCE = 256
 
 
-def add_columns(docs: DataFrame, given: list[Column], made: str, maker: Callable) -> DataFrame:
+def add_columns(docs: DataFrame, given: list[Column], made: str, maker: Callable,
+                rows_at_once: int = ROWS_AT_ONCE) -> DataFrame:
     """``docs`` with the columns ``made`` (as in a schema), computed from the expressions ``given``.
 
     ``maker()`` is called once per task and returns a function from the given
@@ -31,8 +32,8 @@ def add_columns(docs: DataFrame, given: list[Column], made: str, maker: Callable
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         make = maker()
         for batch in batches:
-            for start in range(0, batch.num_rows, ROWS_AT_ONCE):
-                part = batch.slice(start, ROWS_AT_ONCE)
+            for start in range(0, batch.num_rows, rows_at_once):
+                part = batch.slice(start, rows_at_once)
                 arrays = [*part.columns[inputs:], *make(*part.columns[:inputs])]
                 yield pa.RecordBatch.from_arrays(arrays, names=out.names)
 

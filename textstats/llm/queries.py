@@ -12,7 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textstats.llm import bpe, language, line_quality, packing, shards, simhash, site_style, toxicity
+from textstats.llm import (bit_mixing, bpe, language, line_quality, packing, shards, simhash, site_style, term_audit,
+                           toxicity)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -93,3 +94,17 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     return shards.assign(rows, ["text_crc32", "size"], 40).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def document_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probability of every document, learned from six sevenths of them; fold 2 is held out."""
+    docs, held_out = _table(spark, folder, "documents").select("doc_id", "text"), _fold("doc_id", 7) == 2
+    model = bit_mixing.learn(docs.where(~held_out))
+    return bit_mixing.score(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score", "score", "bits_per_byte")
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ, and the terms that each source overuses."""
+    return term_audit.divergence(_table(spark, folder, "documents"))
