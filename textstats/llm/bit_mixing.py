@@ -16,6 +16,7 @@ bytes and topic in a slice of texts, however often the window occurs.
 
 from __future__ import annotations
 
+from array import array
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -37,7 +38,9 @@ PREDICTORS = ((1, False), (2, False), (3, False), (5, False), (1, True), (3, Tru
 # A gate for each place in a word, up to CONTEXT, and each number of known contexts.
 GATES = (CONTEXT + 1) * (len(PREDICTORS) + 1)
 # Hashed nodes of all contexts. Their counts are broadcast: 4 bytes a node, whatever the corpus's size.
-SLOT_BITS = 23
+SLOT_BITS = 22
+# Tasks that add up the nodes; each may hand on a row a node.
+ADDERS = 3
 # A context counts as known from this many earlier bits on.
 KNOWN = 4
 RATE = 0.1
@@ -47,7 +50,7 @@ MEMORY = 0.99
 STEPS = 33
 # Bytes whose windows are looked at together, and entries that a task gathers before it hands them on.
 SLICE_BYTES = 8 << 20
-ENTRIES = 1 << 20
+ENTRIES = 1 << 22
 WINDOWS_AT_ONCE = 1 << 15
 # Tasks that learn weights, which are then averaged. Each learns from STEP_WINDOWS windows at a time, and goes over
 # them again if there are too few for LEAST_STEPS.
@@ -68,10 +71,10 @@ class Reading:
     def __init__(self, frequent: dict[bytes, int] | None = None):
         self.frequent = frequent or {}
         self.spelled: list[bytes] = []
-        self.lengths: list[int] = []
-        self.topics: list[int] = []
-        self.used: list[float] = []  # the share of the token among the document's earlier ones
-        self.common: list[int] = []  # how often the corpus has the token, if it is a frequent one
+        self.lengths = array("q")
+        self.topics = array("B")
+        self.used = array("d")  # the share of the token among the document's earlier ones
+        self.common = array("q")  # how often the corpus has the token, if it is a frequent one
         self.bytes = 0
 
     def add(self, text: str | None) -> dict[bytes, int]:
@@ -85,11 +88,11 @@ class Reading:
             seen[word] = times + 1
             if times >= most:
                 topic, most = crc32(word) % 255 + 1, times + 1
-        self.lengths += [len(word) + 1 for word in words]
+        self.lengths.extend([len(word) + 1 for word in words])
         self.lengths.append(1)
         self.topics.append(topic)
         self.used.append(0.0)
-        self.common += [self.frequent.get(word, 0) for word in words]
+        self.common.extend([self.frequent.get(word, 0) for word in words])
         self.common.append(self.frequent.get(b"", 0))
         self.spelled.append(b" ".join([*words, b"\n"]))
         self.bytes += len(self.spelled[-1])
@@ -202,9 +205,16 @@ def _gather(docs: DataFrame, text_col: str) -> DataFrame:
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, seen, times, reading = Counter(), np.zeros(0, np.uint64), np.zeros(0, np.int64), Reading()
 
-        def batch(column: int, keys: pa.Array, n: pa.Array) -> pa.RecordBatch:
-            empty = pa.nulls(len(keys), (pa.int64(), pa.binary())[column])
-            return pa.RecordBatch.from_arrays([*((keys, empty), (empty, keys))[column], n], names=["word", "found", "n"])
+        def handed_on(least: int) -> Iterator[pa.RecordBatch]:
+            nonlocal seen, times
+            if len(seen) >= least:
+                yield pa.RecordBatch.from_arrays([pa.nulls(len(seen), pa.binary()), pa.array(seen.astype(np.int64)),
+                                                  pa.array(times)], names=["word", "found", "n"])
+                seen, times = seen[:0], times[:0]
+            if len(words) >= least:
+                yield pa.RecordBatch.from_arrays([pa.array(list(words), pa.binary()), pa.nulls(len(words), pa.int64()),
+                                                  pa.array(list(words.values()), pa.int64())], names=["word", "found", "n"])
+                words.clear()
 
         def merge() -> None:
             nonlocal seen, times, reading
@@ -215,19 +225,14 @@ def _gather(docs: DataFrame, text_col: str) -> DataFrame:
 
         for given in batches:
             for text in given.column(0):
-                words.update(reading.add(text.as_py()))
+                for word, n in reading.add(text.as_py()).items():
+                    words[word] += n
                 if reading.bytes >= SLICE_BYTES:
                     merge()
-                if len(seen) >= ENTRIES:
-                    yield batch(1, pa.array(seen.astype(np.int64)), pa.array(times))
-                    seen, times = seen[:0], times[:0]
-                if len(words) >= ENTRIES:
-                    yield batch(0, pa.array(list(words), pa.binary()), pa.array(list(words.values()), pa.int64()))
-                    words.clear()
+                    yield from handed_on(ENTRIES)
         if reading.spelled:
             merge()
-        yield batch(1, pa.array(seen.astype(np.int64)), pa.array(times))
-        yield batch(0, pa.array(list(words), pa.binary()), pa.array(list(words.values()), pa.int64()))
+        yield from handed_on(1)
 
     found = docs.select(F.col(f"`{text_col}`").cast("string")).mapInArrow(rows, "word binary, found long, n long")
     return found.groupBy("word", "found").agg(F.sum("n").alias("n"))
@@ -235,29 +240,28 @@ def _gather(docs: DataFrame, text_col: str) -> DataFrame:
 
 def _tables(found: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Counts of 0 and 1 for every slot. At most one row a slot comes to the driver."""
-    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(2 << SLOT_BITS)
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((2, 1 << SLOT_BITS), np.float32)
         for batch in batches:
-            times = np.asarray(batch.column(1))
+            times = np.asarray(batch.column(1)).astype(np.float32)
             for start in range(0, batch.num_rows, WINDOWS_AT_ONCE):
                 slots, bits = nodes(np.asarray(batch.column(0))[start:start + WINDOWS_AT_ONCE].astype(np.uint64))
                 n = np.broadcast_to(times[start:start + len(bits), None], bits.shape).ravel()
                 for slot in slots:
-                    np.add.at(sums, (2 * slot.astype(np.int64) + bits).ravel(), n)
-        used = np.flatnonzero(sums)
-        for start in range(0, len(used), ENTRIES):
-            part = used[start:start + ENTRIES]
-            yield pa.RecordBatch.from_arrays([pa.array(part.astype(np.int32)), pa.array(sums[part])], names=["slot", "n"])
-
-    sums = found.mapInArrow(spread, "slot int, n double").groupBy("slot").agg(F.sum("n").alias("n"))
+                    np.add.at(sums, (bits.ravel(), slot.ravel()), n)
+        used = np.flatnonzero(sums.any(axis=0))
+        for start in range(0, len(used), 1 << 18):
+            part = used[start:start + (1 << 18)]
+            yield pa.RecordBatch.from_arrays([pa.array(part.astype(np.int32)), pa.array(sums[0, part]),
+                                              pa.array(sums[1, part])], names=["slot", "zeros", "ones"])
+
+    sums = found.coalesce(ADDERS).mapInArrow(add_up, "slot int, zeros float, ones float").groupBy("slot").agg(
+        F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"))
     # Counts too large for a half-precision number are scaled down together, which keeps their odds.
-    slot, bit = F.shiftright("slot", 1), F.col("slot") % 2
-    pair = sums.groupBy(slot.alias("slot")).agg(*[F.sum(F.when(bit == b, F.col("n")).otherwise(0.0)).alias(f"n{b}")
-                                                  for b in (0, 1)])
-    scale = F.least(F.lit(1.0), 60000 / (F.col("n0") + F.col("n1")))
-    rows = pair.select("slot", *[(F.col(c) * scale).cast("float").alias(c) for c in ("n0", "n1")]).toArrow()
+    scale = F.least(F.lit(1.0), 60000 / (F.col("zeros") + F.col("ones")))
+    rows = sums.select("slot", *[(F.col(c) * scale).cast("float").alias(c) for c in ("zeros", "ones")]).toArrow()
     tables = np.zeros((2, 1 << SLOT_BITS), np.float16)
-    tables[:, np.asarray(rows["slot"])] = [np.asarray(rows["n0"]), np.asarray(rows["n1"])]
+    tables[:, np.asarray(rows["slot"])] = [np.asarray(rows["zeros"]), np.asarray(rows["ones"])]
     return tables[0], tables[1]
 
 
