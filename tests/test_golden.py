@@ -7,11 +7,13 @@ import sys
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from textstats import read_lines, read_stopwords, write_pairs
 from textstats.functions.stopwords import DEFAULT_STOP_WORDS, SMALL_STOP_LIST
 from textstats.operators.text import tokenize
 from textstats.plans import files, jobs
+from textstats.sources.text_files import directly_in
 
 STOP = list(SMALL_STOP_LIST)
 
@@ -141,7 +143,7 @@ def test_missing_input_path_fails(spark, scratch):
 def test_output_folder_format_and_refusal(spark, scratch):
     out = os.path.join(scratch, "out")
     rows = spark.createDataFrame([("a", 5.0), ("b", 4.5), ("7", 4.33)], "first_char string, avg_len double")
-    write_pairs(rows.orderBy("first_char"), out, single_file=True)
+    write_pairs(rows.repartition(5), out, ["first_char"], single_file=True)
     parts = sorted(f for f in os.listdir(out) if f.startswith("part-"))
     assert len(parts) == 1
     with open(os.path.join(out, parts[0])) as f:
@@ -275,3 +277,14 @@ def test_words_do_not_depend_on_the_locale():
     env = {**os.environ, "PYTHONPATH": os.pathsep.join([root, os.environ.get("PYTHONPATH", "")])}
     done = subprocess.run([sys.executable, "-c", TURKISH], env=env, capture_output=True, text=True, timeout=300)
     assert "GOT ['i', 'kelvin', 'title', 'x'] title kelvin i x  " in done.stdout, done.stderr[-2000:]
+
+
+@pytest.mark.parametrize("folder, inside, deeper", [
+    ("s3a://bucket/", "s3a://bucket/a.txt", "s3a://bucket/x/a.txt"),
+    ("s3a://bucket", "s3a://bucket/a.txt", "s3a://bucket/x/a.txt"),
+    ("file:/", "file:///a.txt", "file:///x/a.txt"),
+    ("hdfs://host:8020/in/put", "hdfs://host:8020/in/put/a%20b.txt", "hdfs://host:8020/in/put/k=v/a.txt"),
+])
+def test_only_files_directly_in_a_folder_are_read(spark, folder, inside, deeper):
+    paths = spark.createDataFrame([(inside,), (deeper,)], "path string")
+    assert [r.path for r in paths.where(directly_in(F.col("path"), folder)).collect()] == [inside]

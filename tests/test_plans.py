@@ -54,9 +54,12 @@ def test_counts_aggregate_before_the_shuffle(spark, folder):
     assert plan.index("partial_count") > plan.index("Exchange hashpartitioning(word")
 
 
-def test_means_aggregate_before_the_shuffle(spark, folder):
-    plan = plan_of(corpus.length_by_initial(spark, folder))
-    assert "partial_sum" in plan
+def test_means_shuffle_only_sums_per_first_character(spark, folder):
+    for query, keys in ((corpus.length_by_initial, 1), (corpus.length_by_initial_by_collection, 2)):
+        plan = plan_of(query(spark, folder))
+        exchanges = [line for line in plan.splitlines() if "hashpartitioning" in line]
+        assert exchanges and all("word" not in line and "first_char" in line for line in exchanges)
+        assert "partial_sum" in plan
 
 
 def test_top_words_take_ordered_rows_per_partition(spark, folder):

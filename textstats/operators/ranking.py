@@ -86,3 +86,18 @@ def rank_vocabulary(counts: DataFrame) -> DataFrame:
     ranked = tagged.join(F.broadcast(offsets), "part")
     position = F.col("before") + F.col("row_id") - F.col("first_id") + 1
     return ranked.select(position.cast("long").alias("position"), "word", "freq")
+
+
+def running_totals(df: DataFrame, by: str, sums: dict[str, str]) -> DataFrame:
+    """Add the totals so far of columns, in ascending order of ``by``: ``sums`` maps each column to its total's name.
+
+    Rows are spread by ranges of ``by`` and saved with their partition. Each partition adds up its
+    own rows and starts from the totals of those before it, one row per partition.
+    """
+    tagged = materialize(df.repartitionByRange(by).withColumn("part", F.spark_partition_id()))
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = tagged.groupBy("part").agg(*[F.sum(c).alias(c) for c in sums]).select(
+        "part", *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"{c}_before") for c in sums])
+    within = Window.partitionBy("part").orderBy(by)
+    totals = {name: F.sum(c).over(within) + F.col(f"{c}_before") for c, name in sums.items()}
+    return tagged.join(F.broadcast(starts), "part").withColumns(totals).select(*df.columns, *sums.values())

@@ -34,8 +34,8 @@ def run_word_frequencies(spark: SparkSession, input_path: str, output_path: str,
                          stop_list_path: str | None = None, single_file: bool = False) -> DataFrame:
     """Count every kept word of the input; returns the written rows."""
     stop = _stop_words(spark, stop_list_path)
-    result = jobs.sorted_word_frequencies(read_lines(spark, input_path), "text", stop)
-    write_pairs(result, output_path, single_file=single_file)
+    result = jobs.word_frequencies(read_lines(spark, input_path), "text", stop)
+    write_pairs(result, output_path, ["word"], single_file)
     return read_pairs(spark, output_path, "word", "freq", "bigint")
 
 
@@ -45,7 +45,7 @@ def run_top_words(spark: SparkSession, input_path: str, output_path: str,
     file; returns the written rows with their line numbers as ``position``."""
     stop = _stop_words(spark, stop_list_path)
     best = jobs.top_words(read_lines(spark, input_path), "text", stop, k=k)
-    write_pairs(best.orderBy("position").select("word", "freq"), output_path, single_file=True)
+    write_pairs(best.select("word", "freq", "position"), output_path, ["position"], single_file=True)
     return read_ranked_pairs(spark, output_path)
 
 
@@ -53,8 +53,8 @@ def run_length_by_initial(spark: SparkSession, input_path: str, output_path: str
                           stop_list_path: str | None = None, single_file: bool = False) -> DataFrame:
     """Mean kept-word length per first character; returns the written rows."""
     stop = _stop_words(spark, stop_list_path)
-    result = jobs.sorted_length_by_initial(read_lines(spark, input_path), "text", stop)
-    write_pairs(result, output_path, single_file=single_file)
+    result = jobs.length_by_initial(read_lines(spark, input_path), "text", stop)
+    write_pairs(result, output_path, ["first_char"], single_file)
     return read_pairs(spark, output_path, "first_char", "avg_len", "double")
 
 

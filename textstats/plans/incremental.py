@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from textstats.operators.aggregate import merge_counts
-from textstats.operators.ranking import sort_by_key
 from textstats.operators.stopwords import StopWords
 from textstats.plans import jobs
 from textstats.sources.sinks import read_pairs, write_pairs
@@ -24,5 +23,5 @@ def update_word_frequencies(spark: SparkSession, previous_path: str, new_lines:
     (ascending by word) and return the written rows."""
     previous = read_pairs(spark, previous_path, "word", "freq", "bigint")
     fresh = jobs.word_frequencies(new_lines, col, stopwords)
-    write_pairs(sort_by_key(merge_counts(previous, fresh)), output_path)
+    write_pairs(merge_counts(previous, fresh), output_path, ["word"])
     return read_pairs(spark, output_path, "word", "freq", "bigint")

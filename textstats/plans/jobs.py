@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from textstats.operators.aggregate import count_words, mean_from_sums
+from textstats.operators.aggregate import count_words, length_sums, mean_from_sums
 from textstats.operators.ranking import TOP_K, sort_by_frequency, sort_by_key, top_k, top_k_per_group
 from textstats.operators.stopwords import StopWords, remove_stopwords
 from textstats.operators.text import tokenize, word_features, word_occurrences
@@ -69,11 +69,10 @@ def ranked_word_frequencies(df: DataFrame, col: str = "text", stopwords: StopWor
 def length_by_initial(df: DataFrame, col: str = "text", stopwords: StopWords = None,
                       by: Sequence[str] = ()) -> DataFrame:
     """Mean length of kept word occurrences per first character, rounded to
-    two decimals: (``by``..., ``first_char``, ``avg_len``)."""
-    counts = word_features(word_frequencies(df, col, stopwords, by))
-    sums = counts.groupBy(*by, "first_char").agg(F.sum("freq").alias("occurrences"),
-                                                 F.sum(F.col("freq") * F.col("word_len")).alias("total_len"))
-    return mean_from_sums(sums, by)
+    two decimals: (``by``..., ``first_char``, ``avg_len``).
+
+    Stop words are removed from the tokens, so only sums per first character are shuffled."""
+    return mean_from_sums(length_sums(word_features(_occurrences(df, col, stopwords, by)), by), by)
 
 
 def sorted_length_by_initial(df: DataFrame, col: str = "text", stopwords: StopWords = None) -> DataFrame:

@@ -9,22 +9,25 @@ writes a ``_SUCCESS`` marker only once every part file is in place.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def write_pairs(df: DataFrame, path: str, single_file: bool = False) -> None:
-    """Write the first two columns of ``df`` as ``key<TAB>value`` lines.
+def write_pairs(df: DataFrame, path: str, order: Sequence[str | Column] = (), single_file: bool = False) -> None:
+    """Write the first two columns of ``df`` as ``key<TAB>value`` lines, sorted by ``order``.
 
-    The rows keep the order of ``df``: a frame sorted with ``orderBy`` is
-    written as ordered part files, each sorted, in file-name order. With
-    ``single_file`` the already sorted rows are merged into one file by
-    ``coalesce(1)``, which keeps their order (a ``repartition`` would not).
+    The part files are sorted in file-name order, each within itself. With ``single_file``
+    one task merges all rows and only then sorts them, so the order doesn't depend on where
+    rows came from. That is meant for results of modest size.
     """
     key, value = df.columns[:2]
-    lines = df.select(F.concat_ws("\t", F.col(key).cast("string"), F.col(value).cast("string")).alias("value"))
     if single_file:
-        lines = lines.coalesce(1)
+        df = df.repartition(1)
+    if order:
+        df = df.sortWithinPartitions(*order) if single_file else df.orderBy(*order)
+    lines = df.select(F.concat_ws("\t", F.col(key).cast("string"), F.col(value).cast("string")).alias("value"))
     lines.write.mode("errorifexists").text(path)
 
 

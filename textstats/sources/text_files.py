@@ -26,8 +26,13 @@ def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
 
 
 def _depth(path: Column) -> Column:
-    """How many folders a file or folder lies under, without its scheme."""
-    return F.length(F.regexp_replace(F.regexp_replace(path, r"^[\w+.-]+:/+", ""), "[^/]+", ""))
+    """How many names a path has after its scheme and host; 0 for the root of a bucket or file system."""
+    return F.regexp_count(F.regexp_replace(path, r"^[\w+.-]+:(//[^/]*)?", ""), F.lit("[^/]+"))
+
+
+def directly_in(path: Column, folder: str) -> Column:
+    """Whether a file below ``folder`` lies directly in it."""
+    return _depth(path) == _depth(F.lit(folder)) + 1
 
 
 def lines_directly_in(spark: SparkSession, reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
@@ -41,9 +46,9 @@ def lines_directly_in(spark: SparkSession, reader: DataFrameReader | DataStreamR
     files = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not files.exists(place) or not files.getFileStatus(place).isDirectory():
         return reader.text(path).select(F.col("value").alias("text"))
-    folder = F.lit(files.makeQualified(place).toString())
+    folder = files.makeQualified(place).toString()
     lines = reader.option("recursiveFileLookup", "true").text(path)
-    return lines.where(_depth(F.col("_metadata.file_path")) == _depth(folder) + 1).select(F.col("value").alias("text"))
+    return lines.where(directly_in(F.col("_metadata.file_path"), folder)).select(F.col("value").alias("text"))
 
 
 def read_stopwords(spark: SparkSession, path: str | list[str]) -> DataFrame:
