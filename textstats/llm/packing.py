@@ -49,7 +49,7 @@ class StretchEncoder:
     """
 
     WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-    UNSAFE = re.compile(r"\s\s|\s\Z|\0")
+    UNSAFE = re.compile(r"\s\s|\s\Z")
 
     def __init__(self, tokenizer_path: str):
         tokenizer = load_tokenizer(tokenizer_path)
@@ -75,6 +75,8 @@ class StretchEncoder:
 
     def encode(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit integers."""
+        if "\0" in text:  # it marks the stretches below
+            return self.ids_of(text).tobytes()
         known = self.known
         stretches = text.replace(" ", "\0 ").split("\0")
         missing = list(dict.fromkeys([s for s in stretches if s not in known]))
@@ -82,7 +84,7 @@ class StretchEncoder:
             return b"".join(map(known.__getitem__, stretches))
         joined = "".join(missing)
         # Stretches with white space at an end are never remembered, so they always come by here.
-        if self.UNSAFE.search(joined) or "\0" in text:
+        if self.UNSAFE.search(joined):
             return self.ids_of(text).tobytes()
         known.update(self._learn(missing, joined))
         ids = b"".join(map(known.__getitem__, stretches))

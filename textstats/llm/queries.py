@@ -90,8 +90,9 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """All documents in 40 shards of near-equal bytes; equal texts lie together unless they are too many for one."""
     docs, text = _table(spark, folder, "documents"), F.coalesce("text", F.lit(""))
-    rows = docs.select("doc_id", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
-    return shards.assign(rows, ["text_crc32", "size"], 40).select(
+    rows = docs.select("doc_id", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
+                       F.xxhash64(text).alias("text_hash"))
+    return shards.assign(rows, ["size", "text_crc32"], 40, group_col="text_hash").select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))
 

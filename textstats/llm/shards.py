@@ -7,130 +7,120 @@ shard of the target size. Rows alike in their metadata so end up in the same sha
 
 The weighted medians are distributed: bytes are summed in a histogram per part, and the
 bin that holds the cut is looked at again in finer bins until the cut is near enough. Only
-these histograms, at most BINS sums for each part, come to the driver. Rows with equal values
-are divided, by a hash of their id, only where they are too heavy for a balanced cut.
+these histograms, at most BINS sums for each part, come to the driver. The cuts of a level
+are a small table that the points are joined with.
+
+Rows of one group, such as equal texts, are one point that no cut can divide. Only a
+group too heavy for balanced shards is spread over several, by a hash of its rows' ids.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from textstats.session import materialize
 
 BINS_LOG2 = 10
-BINS = 1 << BINS_LOG2
-# A key holds the scaled value in its upper bits and a hash of the row's id in the lower ones.
+# A key holds the scaled value in its upper bits and a hash of the row's group in the lower ones.
 VALUE_BITS, TIE_BITS = 30, 30
 # How far a cut may be off, as a share of one shard's bytes.
 TOLERANCE = 0.002
+# A group is spread over shards if it is heavier than this share of one shard.
+HEAVY = 0.25
 
 
-@dataclass
-class Part:
-    """A box of the space that holds ``shards`` shards, numbered from ``first``; cut into two once it has children."""
-
-    first: int
-    shards: int
-    dimension: int = 0
-    cut: int = 0
-    below: Part | None = None
-    above: Part | None = None
-
-    def where(self, keys: list[Column]) -> Column:
-        """The first shard of the uncut part in which a row lies."""
-        if self.below is None:
-            return F.lit(self.first)
-        return F.when(keys[self.dimension] < self.cut, self.below.where(keys)).otherwise(self.above.where(keys))
+def _points(rows: DataFrame, id_col: str, group_col: str, dimensions: list[str], size_col: str, shards: int) -> DataFrame:
+    """The rows as ``row``, with ``size`` and a key for each dimension: its scaled value, then a hash. Nulls come first."""
+    known = rows.select(F.struct(*[F.col(f"`{c}`") for c in rows.columns]).alias("row"))
 
+    def of(name: str) -> Column:
+        return F.col("row").getField(name)
 
-def _keys(dimensions: list[str]) -> list[Column]:
-    return [F.col(f"key_{i}") for i in range(len(dimensions))]
-
-
-def _points(rows: DataFrame, id_col: str, dimensions: list[str]) -> DataFrame:
-    """Add a key for each dimension: its value, scaled to whole numbers, then a hash of the id. Nulls come first."""
-    ends = rows.agg(*[f(F.col(d).cast("double")) for d in dimensions for f in (F.min, F.max)]).first()
-    tie = F.xxhash64(id_col).bitwiseAND((1 << TIE_BITS) - 1)
+    ends = known.agg(F.sum(of(size_col)), *[f(of(d).cast("double")) for d in dimensions for f in (F.min, F.max)]).first()
+    group = F.xxhash64(of(group_col))
+    heavy = known.groupBy(group.alias("group")).agg(F.sum(of(size_col)).alias("group_size")).where(
+        F.col("group_size") > HEAVY * (ends[0] or 0) / shards).select("group", F.lit(True).alias("heavy"))
+    # There are at most shards / HEAVY heavy groups.
+    known = known.withColumn("group", group).join(F.broadcast(heavy), "group", "left")
+    tie = F.when(F.col("heavy"), F.xxhash64(of(id_col))).otherwise(F.col("group")).bitwiseAND((1 << TIE_BITS) - 1)
+    keys = []
     for i, dimension in enumerate(dimensions):
-        low, high = ends[2 * i] or 0.0, ends[2 * i + 1] or 0.0
-        scaled = (F.col(dimension).cast("double") - low) / ((high - low) or 1.0) * ((1 << VALUE_BITS) - 2) + 1
-        value = F.coalesce(scaled.cast("long"), F.lit(0))
-        rows = rows.withColumn(f"key_{i}", F.shiftleft(value, TIE_BITS) + tie)
-    return rows
-
-
-def _cut(points: DataFrame, parts: list[Part], root: Part, keys: list[Column], size_col: str, target: float) -> None:
-    """Set the cut of each part."""
-    place = root.where(keys)
-    spans = points.groupBy(place.alias("part")).agg(
-        F.sum(size_col).alias("bytes"), *[(F.max(k) - F.min(k)).alias(f"span_{i}") for i, k in enumerate(keys)])
-    found = {r["part"]: r for r in spans.collect()}
-    open_parts = {}  # by first shard: the key's leading bits, bytes before them, bytes wanted below the cut
-    for part in parts:
-        if part.first in found:
-            row = found[part.first]
-            part.dimension = max(range(len(keys)), key=lambda i: (row[f"span_{i}"], -i))
-            open_parts[part.first] = (0, 0, row["bytes"] * (part.shards // 2) / part.shards)
-    by_first, shift = {p.first: p for p in parts}, VALUE_BITS + TIE_BITS
-    while open_parts and shift:
+        low, high = ends[2 * i + 1] or 0.0, ends[2 * i + 2] or 0.0
+        scaled = (of(dimension).cast("double") - low) / ((high - low) or 1.0) * ((1 << VALUE_BITS) - 2) + 1
+        keys.append(F.shiftleft(F.coalesce(scaled.cast("long"), F.lit(0)), TIE_BITS) + tie)
+    return known.select("row", of(size_col).alias("size"), F.array(*keys).alias("keys"))
+
+
+def _cuts(points: DataFrame, parts: dict[int, int], dimensions: int, target: float) -> dict[int, tuple[int, int]]:
+    """Dimension and cut of each part. ``parts`` maps the first shard of a part to its number of shards."""
+    spark = points.sparkSession
+    spans = [(F.max(F.get("keys", F.lit(i))) - F.min(F.get("keys", F.lit(i)))).alias(f"span_{i}") for i in range(dimensions)]
+    found = points.groupBy("part").agg(F.sum("size").alias("bytes"), *spans).where(F.col("part").isin(list(parts)))
+    cuts, still = {}, {}  # still: by part, the key's leading bits, the bytes before them and those wanted below the cut
+    for row in found.collect():
+        dimension = max(range(dimensions), key=lambda i: (row[f"span_{i}"], -i))
+        cuts[row.part] = dimension, 0
+        still[row.part] = 0, 0, row.bytes * (parts[row.part] // 2) / parts[row.part]
+    shift = VALUE_BITS + TIE_BITS
+    while still and shift:
         shift -= BINS_LOG2
-        key, within = F.lit(None).cast("long"), F.lit(False)
-        for first, (lead, _, _) in open_parts.items():
-            own = keys[by_first[first].dimension]
-            key = F.when(F.col("part") == first, own).otherwise(key)
-            within = F.when(F.col("part") == first, F.shiftright(own, shift + BINS_LOG2) == lead).otherwise(within)
-        bins = points.withColumn("part", place).where(within).groupBy("part", F.shiftright(key, shift).alias("bin"))
+        wanted = spark.createDataFrame([(part, cuts[part][0], lead) for part, (lead, _, _) in still.items()],
+                                       "part int, dimension int, lead long")
+        key = F.get("keys", F.col("dimension"))
+        bins = points.join(F.broadcast(wanted), "part").where(F.shiftright(key, shift + BINS_LOG2) == F.col("lead"))
         sums: dict[int, list[tuple[int, int]]] = {}
-        for part, at, size in bins.agg(F.sum(size_col)).collect():
+        for part, at, size in bins.groupBy("part", F.shiftright(key, shift).alias("bin")).agg(F.sum("size")).collect():
             sums.setdefault(part, []).append((at, size))
-        still = {}
-        for first, (_, before, wanted) in open_parts.items():
-            for at, size in sorted(sums[first]):
-                if before + size >= wanted:
+        finer = {}
+        for part, (_, before, goal) in still.items():
+            for at, size in sorted(sums[part]):
+                if before + size >= goal:
                     break
                 before += size
             # The cut comes before or after this bin, or else inside it.
             after = before + size
-            by_first[first].cut = (at if wanted - before <= after - wanted else at + 1) << shift
-            if min(wanted - before, after - wanted) > TOLERANCE * target:
-                still[first] = (at, before, wanted)
-        open_parts = still
-
-
-def plan(points: DataFrame, keys: list[Column], shards: int, size_col: str) -> Part:
-    """The tree for keyed rows; every leaf is one shard."""
-    root, target = Part(0, shards), (points.agg(F.sum(size_col)).first()[0] or 0) / shards
-    level = [root] if shards > 1 else []
-    while level:
-        _cut(points, level, root, keys, size_col, target)
-        for part in level:
-            half = part.shards // 2
-            part.below, part.above = Part(part.first, half), Part(part.first + half, part.shards - half)
-        level = [p for part in level for p in (part.below, part.above) if p.shards > 1]
-    return root
-
-
-def assign(rows: DataFrame, dimensions: list[str], shards: int, size_col: str = "size",
-           id_col: str = "doc_id") -> DataFrame:
+            cuts[part] = cuts[part][0], (at if goal - before <= after - goal else at + 1) << shift
+            if min(goal - before, after - goal) > TOLERANCE * target:
+                finer[part] = at, before, goal
+        still = finer
+    return cuts
+
+
+def assign(rows: DataFrame, dimensions: list[str], shards: int, size_col: str = "size", id_col: str = "doc_id",
+           group_col: str | None = None) -> DataFrame:
     """``rows`` with ``shard`` (from 0) and ``slot``, which numbers a shard's rows from 0 without gaps.
 
-    ``size_col`` gives each row's bytes and ``dimensions`` numeric columns to cut along. Keep
-    texts out of ``rows``: they are saved once and read for every level of the tree. Null values
-    lie below all others. Repeated rows stay; with one row or none, some shards stay empty.
+    ``size_col`` gives each row's bytes and ``dimensions`` numeric columns to cut along. Rows
+    with equal ``group_col`` (by default the id) stay together unless they weigh more than HEAVY
+    shards; their dimensions should be equal too. Keep texts out of ``rows``: they are saved and
+    read for every level of the tree. Null values lie below all others. All other columns are
+    kept; columns named ``shard`` and ``slot`` are replaced. Repeated rows stay; with few rows,
+    some shards stay empty.
     """
-    points = materialize(_points(rows, id_col, dimensions))
-    keys = _keys(dimensions)
-    placed = points.withColumn("shard", plan(points, keys, shards, size_col).where(keys).cast("int"))
+    points = materialize(_points(rows, id_col, group_col or id_col, dimensions, size_col, shards).withColumn(
+        "part", F.lit(0)))
+    target = (points.agg(F.sum("size")).first()[0] or 0) / shards
+    parts = {0: shards}
+    while max(parts.values()) > 1:
+        whole = {first: n for first, n in parts.items() if n > 1}
+        cuts = _cuts(points, whole, len(dimensions), target)
+        table = rows.sparkSession.createDataFrame(
+            [(first, *cuts.get(first, (0, 0)), n // 2) for first, n in whole.items()],
+            "part int, dimension int, cut long, below int")
+        above = F.when(F.get("keys", F.col("dimension")) >= F.col("cut"), F.col("below")).otherwise(0)
+        points = materialize(points.join(F.broadcast(table), "part", "left").select(
+            "row", "size", "keys", (F.col("part") + above).alias("part")))
+        parts = {k: v for first, n in parts.items() for k, v in
+                 ([(first, n // 2), (first + n // 2, n - n // 2)] if n > 1 else [(first, n)])}
     # A shard's rows are numbered in several groups, each after the rows of the groups before it.
     groups = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    placed = placed.withColumn("_group", F.pmod(F.xxhash64(id_col, *keys), F.lit(groups)))
-    counts = placed.groupBy("shard", "_group").agg(F.count("*").alias("_rows"))
-    earlier = Window.partitionBy("shard").orderBy("_group").rowsBetween(Window.unboundedPreceding, -1)
-    starts = counts.select("shard", "_group", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_start"))
-    order = F.row_number().over(Window.partitionBy("shard", "_group").orderBy(id_col))
-    numbered = placed.withColumn("_order", order).join(starts, ["shard", "_group"])
-    return numbered.select(*[F.col(f"`{c}`") for c in rows.columns], "shard",
-                           (F.col("_start") + F.col("_order") - 1).alias("slot"))
+    own_id = F.col("row").getField(id_col)
+    placed = points.withColumn("batch", F.pmod(F.xxhash64(own_id, "keys"), F.lit(groups)))
+    counts = placed.groupBy("part", "batch").agg(F.count("*").alias("n"))
+    earlier = Window.partitionBy("part").orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.select("part", "batch", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("start"))
+    order = F.row_number().over(Window.partitionBy("part", "batch").orderBy(own_id))
+    numbered = placed.withColumn("order", order).join(starts, ["part", "batch"])
+    kept = [F.col("row").getField(c).alias(c) for c in rows.columns if c not in ("shard", "slot")]
+    return numbered.select(*kept, F.col("part").alias("shard"), (F.col("start") + F.col("order") - 1).alias("slot"))
