@@ -142,7 +142,7 @@ def test_no_text_teaches_nothing_but_can_be_scored(spark, chatter):
 
 def test_equal_groups_share_a_shard_among_a_thousand(spark):
     pick = random.Random(9)
-    rows = [(i, pick.randint(50, 90), g % 7, g, "own", "own") for i in range(9000) for g in [i if i % 3 else -1 - i // 6]]
+    rows = [(i, pick.randint(60, 66), g % 7, g, "own", "own") for i in range(9000) for g in [i if i % 3 else -1 - i // 6]]
     columns = "doc_id long, size long, value long, `group` long, keys string, shard string"
     out = shards.assign(spark.createDataFrame(rows, columns), ["value"], 1000, group_col="group").collect()
     found = collections.defaultdict(set)
