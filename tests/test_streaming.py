@@ -117,7 +117,16 @@ def test_a_replayed_batch_is_applied_once(spark, folders):
     table = ResultsTable(spark, folders["results"], sj.COUNTS_SCHEMA)
     rows = spark.createDataFrame([("dog", 2)], "word string, freq long")
     table.write(rows, 0)
-    table.write(spark.createDataFrame([("dog", 99)], "word string, freq long"), 0)
+    table.write(rows, 0)
+    assert [tuple(r) for r in table.latest_per_key(["word"]).collect()] == [("dog", 2)]
+
+
+def test_a_batch_without_its_marker_is_not_read(spark, folders):
+    table = ResultsTable(spark, folders["results"], sj.COUNTS_SCHEMA)
+    for batch_id, freq in enumerate((2, 5)):
+        table.write(spark.createDataFrame([("dog", freq)], "word string, freq long"), batch_id)
+    os.remove(os.path.join(folders["results"], "batch_id=1", "_SUCCESS"))
+    assert table.last_committed() == 0
     assert [tuple(r) for r in table.latest_per_key(["word"]).collect()] == [("dog", 2)]
 
 
@@ -141,33 +150,6 @@ def test_results_table_is_empty_before_any_batch(spark, folders):
     assert table.latest_snapshot().where(F.col("word").isNotNull()).count() == 0
 
 
-def test_compaction_keeps_the_latest_rows(spark, folders):
-    results = sj.word_counts_table(spark, folders["results"])
-    seen = []
-    for i, batch in enumerate(BATCHES):
-        land(spark, folders["landing"], batch)
-        seen.extend(line for line, _ in batch)
-        stream = table_stream(spark, folders["landing"], SCHEMA)
-        run(sj.start_word_frequencies(stream, results, folders["ckpt"], "line", [], ONCE))
-        if i == 1:
-            assert results.compact(["word"]) == results.last_committed()
-        got = {r.word: r.freq for r in results.latest_per_key(["word"]).collect()}
-        assert got == dict(counts_of(seen))
-
-
-def test_compacting_every_two_batches_keeps_the_latest_rows(spark, folders):
-    results = sj.word_counts_table(spark, folders["results"], compact_every=2)
-    seen = []
-    for batch in BATCHES:
-        land(spark, folders["landing"], batch)
-        seen.extend(line for line, _ in batch)
-        stream = table_stream(spark, folders["landing"], SCHEMA)
-        run(sj.start_word_frequencies(stream, results, folders["ckpt"], "line", [], ONCE))
-        got = {r.word: r.freq for r in results.latest_per_key(["word"]).collect()}
-        assert got == dict(counts_of(seen))
-    assert os.path.isdir(os.path.join(folders["results"], "base"))
-
-
 def test_a_long_stop_list_is_joined_with_each_batch(spark, folders):
     long_list = (spark.range(100_001).select(F.concat(F.lit("zz"), F.col("id").cast("string")))
                  .union(spark.createDataFrame([("the",), ("a",)], "w string")))
@@ -182,23 +164,6 @@ def test_a_long_stop_list_is_joined_with_each_batch(spark, folders):
         assert got == dict(counts_of(seen, {"the", "a"}))
 
 
-def test_commit_log_segments_keep_every_commit_visible(spark, folders):
-    # Two batch ids per segment, so the batches below span several segments.
-    results = ResultsTable(spark, folders["results"], sj.COUNTS_SCHEMA, ["word"], commit_segment=2)
-    seen = []
-    for i, batch in enumerate(BATCHES):
-        land(spark, folders["landing"], batch)
-        seen.extend(line for line, _ in batch)
-        stream = table_stream(spark, folders["landing"], SCHEMA)
-        run(sj.start_word_frequencies(stream, results, folders["ckpt"], "line", [], ONCE))
-        assert results.last_committed() == i
-        assert results.is_committed(i) and not results.is_committed(i + 1)
-        got = {r.word: r.freq for r in results.latest_per_key(["word"]).collect()}
-        assert got == dict(counts_of(seen))
-    assert results.last_committed(before=2) == 1 and results.last_committed(before=0) is None
-    assert sorted(os.listdir(os.path.join(folders["results"], "commits"))) == ["segment=0", "segment=1"]
-
-
 @pytest.mark.parametrize("start, table", [(sj.start_word_frequencies, sj.word_counts_table),
                                           (sj.start_top_words, sj.top_words_table)])
 def test_a_stop_between_the_two_commits_is_made_good(spark, folders, start, table):

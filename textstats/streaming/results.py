@@ -1,29 +1,16 @@
 """Results tables that streaming jobs keep current, batch by batch, exactly once.
 
-A :class:`ResultsTable` is written from ``foreachBatch``. Each micro-batch's
-output goes to its own folder, ``<path>/data/batch_id=<n>``; only after that
-write has committed is ``n`` appended to the commit log, ``<path>/commits``,
-in the segment folder ``segment=<n // commit_segment>``. Readers see only
-committed batches, so a batch that was interrupted half-way is never visible.
-A commit check reads one segment, and the last commit is found in the newest
-segment, so neither grows with the number of batches.
-A batch that Spark replays after a restart carries the same id: if it was
-committed before the stop it is skipped, otherwise its folder is rewritten
-whole. Together with the query's checkpoint this applies every batch to the
-table exactly once.
+A :class:`ResultsTable` is written from ``foreachBatch``. Each micro-batch has a Parquet folder
+of its own, ``<path>/batch_id=<n>``, which holds all its rows once its ``_SUCCESS`` marker is
+there. A batch that Spark replays after a stop carries the same id and the same rows, and
+overwrites its folder. Together with the query's checkpoint this applies every batch once.
 
 Two read forms cover the jobs here:
 
-* :meth:`ResultsTable.latest_per_key` for changelogs, where each batch holds
-  the new values of the keys it changed (update output mode);
-* :meth:`ResultsTable.latest_snapshot` for tables rewritten whole by each
-  batch (small results such as a top list or per-character means).
-
-A changelog grows by one folder per batch. :meth:`ResultsTable.compact` writes
-the latest row of every key up to the last committed batch as a base, under
-``<path>/base/upto=<n>``, and records ``n`` in ``<path>/bases``; readers then
-start from the newest base and read only the batch folders after it, which
-partition pruning skips without opening them.
+* :meth:`ResultsTable.latest_per_key` for batches that hold the new values of the keys they
+  changed (update output mode);
+* :meth:`ResultsTable.latest_snapshot` for tables rewritten whole by each batch (small results
+  such as a top list or per-character means).
 """
 
 from __future__ import annotations
@@ -35,168 +22,56 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 
-# Batch ids per segment folder of the commit log.
-COMMIT_SEGMENT = 1000
-
-COMMIT_SCHEMA = StructType([StructField("batch_id", LongType(), False), StructField("segment", LongType(), False)])
-
-
 class ResultsTable:
-    """A results table at ``path`` with rows of ``schema``.
-
-    For a changelog keyed by ``keys``, ``compact_every`` makes :meth:`write`
-    compact the table after every that many batches, so reads stay bounded
-    in a long-running stream without a separate job.
-    """
+    """A results table at ``path`` with rows of ``schema``."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str] = (),
-                 compact_every: int | None = None, commit_segment: int = COMMIT_SEGMENT):
-        if compact_every and not keys:
-            raise ValueError("compacting a results table needs its key columns")
+    def __init__(self, spark: SparkSession, path: str, schema: StructType):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
-        self.keys = list(keys)
-        self.compact_every = compact_every
-        self.commit_segment = commit_segment
-        self.data_path = f"{self.path}/data"
-        self.commits_path = f"{self.path}/commits"
-        self.base_path = f"{self.path}/base"
-        self.bases_path = f"{self.path}/bases"
-
-    def _ids(self, path: str, column: str = "batch_id") -> DataFrame:
-        schema = StructType([StructField(column, LongType(), False)])
-        try:
-            return self.spark.read.schema(schema).parquet(path)
-        except Exception as exc:
-            if "PATH_NOT_FOUND" not in str(exc):
-                raise
-            return self.spark.createDataFrame([], schema)
-
-    def _commits(self, after: int | None = None) -> DataFrame:
-        """Committed batch ids, only those after ``after`` when given; older
-        segments are pruned from the folder listing without being opened."""
-        try:
-            commits = self.spark.read.schema(COMMIT_SCHEMA).option("basePath", self.commits_path).parquet(
-                self.commits_path)
-        except Exception as exc:
-            if "PATH_NOT_FOUND" not in str(exc):
-                raise
-            return self.spark.createDataFrame([], COMMIT_SCHEMA).select("batch_id")
-        if after is not None:
-            commits = commits.where((F.col("segment") >= after // self.commit_segment) & (F.col("batch_id") > after))
-        return commits.select("batch_id")
-
-    def _segment(self, segment: int) -> DataFrame:
-        return self._ids(f"{self.commits_path}/segment={segment}")
-
-    def _segments(self) -> list[int]:
-        """The segment numbers of the commit log, from one folder listing."""
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.commits_path)
-        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(path):
-            return []
-        names = [status.getPath().getName() for status in fs.listStatus(path) if status.isDirectory()]
-        return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("segment="))
-
-    def _last_base(self) -> int | None:
-        row = self._ids(self.bases_path, "upto").agg(F.max("upto").alias("b")).first()
-        return None if row is None or row.b is None else int(row.b)
-
-    def is_committed(self, batch_id: int) -> bool:
-        segment = self._segment(batch_id // self.commit_segment)
-        return not segment.where(F.col("batch_id") == batch_id).isEmpty()
+
+    def _folder(self, batch_id: int) -> str:
+        return f"{self.path}/batch_id={batch_id}"
 
     def last_committed(self, before: int | None = None) -> int | None:
-        """The highest committed batch id (below ``before`` when given),
-        searched from the newest segment down."""
-        for segment in reversed(self._segments()):
-            if before is not None and segment * self.commit_segment >= before:
-                continue
-            commits = self._segment(segment)
-            if before is not None:
-                commits = commits.where(F.col("batch_id") < before)
-            row = commits.agg(F.max("batch_id").alias("b")).first()
-            if row is not None and row.b is not None:
-                return int(row.b)
-        return None
-
-    def skips(self, batch: DataFrame, batch_id: int) -> bool:
-        """Whether the batch is in the table already.
-
-        Spark replays a batch whose own commit was cut off. Its rows are then computed
-        once more and thrown away, since Spark saves the batch's state as they are.
-        Only the last batch can come again: an earlier one is from another query.
+        """The highest id of a complete batch (below ``before`` when given)."""
+        new_path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        place = new_path(self.path)
+        files = place.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not files.exists(place):
+            return None
+        names = [status.getPath().getName() for status in files.listStatus(place)]
+        ids = sorted((int(n.split("=")[1]) for n in names if n.startswith("batch_id=")), reverse=True)
+        return next((i for i in ids if (before is None or i < before)
+                     and files.exists(new_path(f"{self._folder(i)}/_SUCCESS"))), None)
+
+    def write(self, batch: DataFrame, batch_id: int) -> None:
+        """Apply one micro-batch's rows; use as ``foreachBatch(table.write)``.
+
+        Spark only replays its last batch. Later ones in the table are from another query.
         """
-        if not self.is_committed(batch_id):
-            return False
-        if self.last_committed() > batch_id:
+        last = self.last_committed()
+        if last is not None and last > batch_id:
             raise ValueError(f"{self.path} holds later batches than {batch_id}: "
                              "a query with a new checkpoint needs a new results path")
-        batch.write.format("noop").mode("overwrite").save()
-        return True
-
-    def write(self, batch: DataFrame, batch_id: int) -> None:
-        """Apply one micro-batch's rows; use as ``foreachBatch(table.write)``."""
-        if self.skips(batch, batch_id):
-            return
-        batch.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(
-            f"{self.data_path}/batch_id={batch_id}")
-        self.spark.createDataFrame([(batch_id,)], "batch_id long").coalesce(1).write.mode("append").parquet(
-            f"{self.commits_path}/segment={batch_id // self.commit_segment}")
-        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
-            self.compact(self.keys)
-
-    def batches(self, after: int | None = None) -> DataFrame:
-        """Committed rows with their ``batch_id``, only those of batches after
-        ``after`` when it is given."""
-        schema = StructType([*self.schema.fields, StructField("batch_id", LongType(), False)])
-        if self.last_committed() is None:
-            return self.spark.createDataFrame([], schema)
-        data = self.spark.read.schema(schema).option("basePath", self.data_path).parquet(self.data_path)
-        if after is not None:
-            data = data.where(F.col("batch_id") > after)
-        return data.join(F.broadcast(self._commits(after)), "batch_id", "left_semi")
+        batch.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(self._folder(batch_id))
 
     def batch(self, batch_id: int) -> DataFrame:
-        """The rows of one committed batch, read from its own folder."""
-        return self.spark.read.schema(self.schema).parquet(f"{self.data_path}/batch_id={batch_id}")
+        """The rows of one batch."""
+        return self.spark.read.schema(self.schema).parquet(self._folder(batch_id))
 
     def latest_snapshot(self) -> DataFrame:
-        """The rows written by the last committed batch."""
+        """The rows written by the last complete batch."""
+        last = self.last_committed()
+        return self.spark.createDataFrame([], self.schema) if last is None else self.batch(last)
+
+    def latest_per_key(self, keys: Sequence[str]) -> DataFrame:
+        """For each key, the row written by the last complete batch that held it."""
         last = self.last_committed()
         if last is None:
             return self.spark.createDataFrame([], self.schema)
-        return self.batch(last)
-
-    def _latest_rows(self, keys: Sequence[str], upto: int | None = None) -> DataFrame:
-        """The newest base plus the committed batches after it (up to ``upto``
-        when given), reduced to the row of the highest batch per key."""
-        base = self._last_base()
-        rows = self.batches(after=base)
-        if upto is not None:
-            rows = rows.where(F.col("batch_id") <= upto)
-        if base is not None:
-            saved = self.spark.read.schema(self.schema).parquet(f"{self.base_path}/upto={base}")
-            rows = rows.unionByName(saved.withColumn("batch_id", F.lit(base).cast("long")))
+        schema = StructType([*self.schema.fields, StructField("batch_id", LongType(), False)])
+        rows = self.spark.read.schema(schema).parquet(self.path).where(F.col("batch_id") <= last)
         values = [c for c in self.schema.fieldNames() if c not in keys]
-        latest = F.max_by(F.struct(*values), F.col("batch_id")).alias("v")
-        return rows.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
-
-    def latest_per_key(self, keys: Sequence[str]) -> DataFrame:
-        """For each key, the row written by the last committed batch that held it."""
-        return self._latest_rows(keys)
-
-    def compact(self, keys: Sequence[str]) -> int | None:
-        """Save the latest row of every key as a base; returns its batch id.
-
-        Safe to run while the stream writes: the base covers only batches
-        committed when it starts, and it becomes visible only once written.
-        """
-        last, base = self.last_committed(), self._last_base()
-        if last is None or last == base:
-            return base
-        self._latest_rows(keys, upto=last).write.mode("overwrite").parquet(f"{self.base_path}/upto={last}")
-        self.spark.createDataFrame([(last,)], "upto long").coalesce(1).write.mode("append").parquet(self.bases_path)
-        return last
+        latest = F.max_by(F.struct(*values), F.col("batch_id")).alias("latest")
+        return rows.groupBy(*keys).agg(latest).select(*keys, "latest.*")
