@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from textstats.llm import bit_mixing, packing, shards, spelling, term_audit
+from textstats.llm import bit_mixing, packing, shards, site_style, spelling, term_audit
 
 BYTE_LEVEL = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
@@ -160,3 +160,21 @@ def test_nul_characters_are_encoded_with_an_empty_and_a_filled_cache():
     texts = ["\0", "\0 a", "a\0", " \0", *["".join(pick.choices("ab \0", k=6)) for _ in range(200)]]
     for text in itertools.chain(texts, texts):
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def test_templates_with_neutral_names_go_by_their_importance(spark):
+    pick = random.Random(4)
+    words = "river stone quick brown fox garden window paper".split()
+    said = [" ".join(pick.choices(words, k=30)) for _ in range(12)]
+    # Made up: no tag or name tells what is the menu, the text or the small print. The advert is one of three.
+    html = [f"<body><div class=a>Home About Contact</div><div class=b>{text}</div><div class=c>Buy {i % 3}</div>"
+            f"<div class=d>All rights reserved</div></body>" for i, text in enumerate(said)]
+    pages = spark.createDataFrame([(i, f"https://one.invalid/{i}", h) for i, h in enumerate(html)],
+                                  "page_id long, url string, html string")
+    assert {r.page_id: r.main_text for r in site_style.main_text(pages).collect()} == dict(enumerate(said))
+
+
+def test_endless_comments_are_hidden_and_deep_pages_stay_small():
+    assert site_style.Page("<p>said</p><!-- never <p>ends</p>").main_text(set()) == "said"
+    page = site_style.Page("<div>" * 5000 + "deep")
+    assert page.main_text(set()) == "deep" and sum(map(len, page.parents)) < 100_000

@@ -21,7 +21,7 @@ from typing import NamedTuple
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from textstats.llm.columns import add_columns
@@ -29,7 +29,8 @@ from textstats.session import work_path
 
 # A path is judged if this many different pages of the host have it.
 LEAST_PAGES = 3
-LEAST_IMPORTANCE = 0.2
+# A branch is removed if its importance is below this share of the greatest one of its host.
+LEAST_IMPORTANCE = 0.8
 # A page that would keep less than this share of its main text is a copy of others, not a template: it stays whole.
 LEAST_LEFT = 0.2
 PRESENTATION_WEIGHT = 0.1
@@ -86,12 +87,16 @@ class Page(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
         self.children: dict[str, list[str]] = {}
+        self.parents: dict[str, str] = {}  # the path around each path
         self.doubts: dict[str, float] = {}  # of the paths whose names are partly telling
         self.parts: list[tuple[str, int, bool]] = [("body", 0, False)]  # kind, branch around it, telling name
         self.around: list[int] = [0]  # the branch around each branch
         self.open = [Element("", "", False, 0, 0)]
         self.words: list[str] = []
         self.branch: int | None = None
+        comment = html.rfind("<!--")
+        if comment > max(html.rfind("-->"), html.lower().rfind("</script")):
+            html = html[:comment]  # a comment that never ends hides the rest of the page
         self.feed(html)
         self.close()
         self.end_block()
@@ -134,7 +139,9 @@ class Page(HTMLParser):
             if tag not in INLINE:
                 name = ".".join([tag, *(v for k, v in attrs if v and k in ("class", "id"))])
                 self.children.setdefault(path, []).append(name)
-                path = f"{path}/{name}"
+                # A hash, since the names of deeply nested elements would add up.
+                around, path = path, xxhash.xxh3_64_hexdigest(f"{path}/{name}".encode("utf-8", "replace"))
+                self.parents[path] = around
             if tag not in WHOLE_PAGE:
                 if (against == 1 or tag in BESIDE or tag == "header" and self.parts[part][0] == "body"
                         or any(k == "hidden" for k, _ in attrs)):
@@ -160,6 +167,12 @@ class Page(HTMLParser):
                 branch = self.open[-1].branch
                 self.branch = branch if self.branch is None else min(self.branch, branch)
 
+    def ancestors(self, path: str) -> Iterator[str]:
+        """The path itself and all paths above it."""
+        while path:
+            yield path
+            path = self.parents[path]
+
     def main_blocks(self) -> list[Block]:
         """The blocks in articles; without an article those in the main part; else all.
 
@@ -199,12 +212,12 @@ class Page(HTMLParser):
         if low and blocks:
             held = Counter()
             for block in blocks:
-                for path in _ancestors(block.path):
+                for path in self.ancestors(block.path):
                     held[path] += len(block.text)
             whole = sum(len(block.text) for block in blocks)
             low = {path for path in low & held.keys()
                    if held[path] < whole and (2 * held[path] <= whole or path not in self.doubts)}
-            left = [block for block in blocks if low.isdisjoint(_ancestors(block.path))]
+            left = [block for block in blocks if low.isdisjoint(self.ancestors(block.path))]
             if sum(len(block.text) for block in left) >= LEAST_LEFT * whole:
                 blocks = left
         return "\n".join(block.text for block in blocks)
@@ -214,13 +227,6 @@ def _host(url_col: str):
     return F.lower(F.regexp_extract(F.coalesce(F.col(url_col).cast("string"), F.lit("")), r"^(?:\w+:)?//([^/?#]*)", 1))
 
 
-def _ancestors(path: str) -> Iterator[str]:
-    """The path itself and all paths above it."""
-    while path:
-        yield path
-        path = path.rpartition("/")[0]
-
-
 def style_tree(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
     """``host``, ``path``, ``pages`` and ``importance`` of every element path with text.
 
@@ -238,7 +244,7 @@ def style_tree(pages: DataFrame, url_col: str = "url", html_col: str = "html") -
                 number = digest(page.main_text(set()).encode("utf-8", "replace")) >> 1
                 said: dict[str, list[str]] = {}
                 for block in page.blocks:
-                    for above in _ancestors(block.path):
+                    for above in page.ancestors(block.path):
                         said.setdefault(above, []).append(block.text)
                 for path, texts in said.items():
                     rows.append((host, path, page.doubts.get(path, 0.0), number, copy,
@@ -274,8 +280,10 @@ def main_text(pages: DataFrame, url_col: str = "url", html_col: str = "html") ->
     decoded. A null or empty page, or one without article text, gives an empty text.
     Pages without a host aren't compared with others. All other columns are kept.
     """
-    repeated = style_tree(pages, url_col, html_col).where(
-        (F.col("pages") >= LEAST_PAGES) & (F.col("importance") < LEAST_IMPORTANCE))
+    # Each host is its own measure: what its articles reach, its templates don't.
+    judged = style_tree(pages, url_col, html_col).where(F.col("pages") >= LEAST_PAGES).withColumn(
+        "most", F.max("importance").over(Window.partitionBy("host")))
+    repeated = judged.where(F.col("importance") < LEAST_IMPORTANCE * F.col("most"))
     removed = repeated.groupBy(F.col("host").alias("_host")).agg(F.sort_array(F.collect_set("path")).alias("_removed"))
     # Saved, so that Spark knows its size before the join. While it is small enough to broadcast, the pages stay
     # where they are; beyond that, adaptive execution splits a host with very many pages.
