@@ -20,23 +20,23 @@ def _labels(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that are likelier clean than toxic."""
+    """Documents that are likelier clean than toxic. Null and empty texts hold nothing toxic and stay."""
     model = toxicity.learn(docs, _labels(spark, folder))
     return toxicity.score(docs, model).where(F.col("toxicity") < 0.5).select(*docs.columns)
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that pass the quality rules."""
+    """Documents that pass the quality rules. Null and empty texts have too few words and go."""
     return line_quality.keep_good(docs, line_quality.learn(docs, _labels(spark, folder)))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near-duplicates."""
+    """One document of each group of near-duplicates. Null and empty texts count as equal."""
     return simhash.keep_one_each(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids of all documents in sequences of 1024; one row per piece."""
+    """Token ids of all documents in sequences of 1024; one row per piece. A null text is its end id alone."""
     return packing.pack(docs, tokenizer_file("byte_bpe_50k.json"))
 
 
