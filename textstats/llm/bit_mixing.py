@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textstats.llm.columns import add_columns
-from textstats.session import materialize
+from textstats.session import materialize, work_path
 
 CONTEXT = 5
 # How many bytes each predictor looks at, and whether at the topic.
@@ -39,8 +39,9 @@ PREDICTORS = ((1, False), (2, False), (3, False), (5, False), (1, True), (3, Tru
 GATES = (CONTEXT + 1) * (len(PREDICTORS) + 1)
 # Hashed nodes of all contexts. Their counts are broadcast: 4 bytes a node, whatever the corpus's size.
 SLOT_BITS = 22
-# Tasks that add up the nodes; each may hand on a row a node.
-ADDERS = 3
+# Distinct windows for each task that adds up the nodes, as each may hand on a row a node; so many tasks at least.
+WINDOWS_AN_ADDER = 1 << 23
+LEAST_ADDERS = 3
 # A context counts as known from this many earlier bits on.
 KNOWN = 4
 RATE = 0.1
@@ -52,9 +53,8 @@ STEPS = 33
 SLICE_BYTES = 8 << 20
 ENTRIES = 1 << 22
 WINDOWS_AT_ONCE = 1 << 15
-# Tasks that learn weights, which are then averaged. Each learns from STEP_WINDOWS windows at a time, and goes over
-# them again if there are too few for LEAST_STEPS.
-LEARNERS = 8
+# Each task that learns weights looks at STEP_WINDOWS windows at a time, and goes over them again if there are too few
+# for LEAST_STEPS. There are as many tasks as have enough windows; their weights are averaged.
 STEP_WINDOWS = 4096
 LEAST_STEPS = 300
 # The most frequent words, whose counts are broadcast. Other words are looked up by a join.
@@ -117,7 +117,7 @@ def nodes(found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     byte, bit = (found & np.uint64(255)).astype(np.int64)[:, None], np.arange(8)
     earlier = ((1 << bit) | (byte >> (8 - bit))).astype(np.uint64)
     before, topic = found >> np.uint64(8), found >> np.uint64(8 * CONTEXT + 8)
-    slots = np.empty((len(PREDICTORS), len(found), 8), np.int32)
+    slots = np.empty((len(PREDICTORS), len(found), 8), np.int64)
     for i, (length, with_topic) in enumerate(PREDICTORS):
         context = before & np.uint64((1 << 8 * length) - 1)
         if with_topic:
@@ -147,7 +147,7 @@ class Mixer:
     refined: np.ndarray
 
     def __post_init__(self):
-        self.odds = self.known = None
+        self.odds = self.known = self.both = None
 
     def inputs(self, found: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Log-odds of each predictor, gates and bits."""
@@ -155,17 +155,20 @@ class Mixer:
             zeros, ones = self.zeros.astype(np.float32), self.ones.astype(np.float32)
             self.odds, self.known = np.log((ones + 0.4) / (zeros + 0.4)), zeros + ones >= KNOWN
         slots, bits = nodes(found)
-        return self.odds[slots], self.gate(found, self.known[slots]), bits
+        return self.odds.take(slots), self.gate(found, self.known.take(slots)), bits
 
     def inputs_without(self, found: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The same, from the counts without one occurrence of the window itself."""
+        if self.both is None:
+            self.both = self.zeros.astype(np.float32), self.ones.astype(np.float32)
         slots, bits = nodes(found)
-        zeros = np.maximum(self.zeros[slots].astype(np.float32) - (1 - bits), 0)
-        ones = np.maximum(self.ones[slots].astype(np.float32) - bits, 0)
+        came = bits.astype(np.float32)
+        zeros = np.maximum(self.both[0].take(slots) - (1 - came), 0)
+        ones = np.maximum(self.both[1].take(slots) - came, 0)
         return np.log((ones + 0.4) / (zeros + 0.4)), self.gate(found, zeros + ones >= KNOWN), bits
 
     def gate(self, found: np.ndarray, known: np.ndarray) -> np.ndarray:
-        return known.sum(axis=0) + (len(PREDICTORS) + 1) * places(found)[:, None]
+        return known.sum(axis=0, dtype=np.int8) + (len(PREDICTORS) + 1) * places(found)[:, None]
 
     def mix(self, odds: np.ndarray, gate: np.ndarray) -> np.ndarray:
         return np.einsum("kij,ijk->ij", odds, self.weights[gate, np.arange(8)])
@@ -218,10 +221,11 @@ def _gather(docs: DataFrame, text_col: str) -> DataFrame:
 
         def merge() -> None:
             nonlocal seen, times, reading
-            code, kinds = pd.factorize(reading.windows())
-            both, kinds = pd.factorize(np.concatenate([seen, kinds]))
-            times = np.bincount(both, np.concatenate([times, np.bincount(code)])).astype(np.int64)
-            seen, reading = kinds, Reading()
+            found = np.sort(reading.windows())
+            first = np.flatnonzero(np.r_[True, found[1:] != found[:-1]])
+            both, seen = pd.factorize(np.concatenate([seen, found[first]]))
+            times = np.bincount(both, np.concatenate([times, np.diff(first, append=len(found))])).astype(np.int64)
+            reading = Reading()
 
         for given in batches:
             for text in given.column(0):
@@ -238,24 +242,26 @@ def _gather(docs: DataFrame, text_col: str) -> DataFrame:
     return found.groupBy("word", "found").agg(F.sum("n").alias("n"))
 
 
-def _tables(found: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+def _tables(found: DataFrame, windows: int) -> tuple[np.ndarray, np.ndarray]:
     """Counts of 0 and 1 for every slot. At most one row a slot comes to the driver."""
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((2, 1 << SLOT_BITS), np.float32)
+        sums = np.zeros(2 << SLOT_BITS, np.float32)  # first those of 0, then those of 1
         for batch in batches:
             times = np.asarray(batch.column(1)).astype(np.float32)
             for start in range(0, batch.num_rows, WINDOWS_AT_ONCE):
                 slots, bits = nodes(np.asarray(batch.column(0))[start:start + WINDOWS_AT_ONCE].astype(np.uint64))
                 n = np.broadcast_to(times[start:start + len(bits), None], bits.shape).ravel()
+                ones = bits.ravel() << SLOT_BITS
                 for slot in slots:
-                    np.add.at(sums, (bits.ravel(), slot.ravel()), n)
+                    np.add.at(sums, slot.ravel() + ones, n)
+        sums = sums.reshape(2, -1)
         used = np.flatnonzero(sums.any(axis=0))
         for start in range(0, len(used), 1 << 18):
             part = used[start:start + (1 << 18)]
             yield pa.RecordBatch.from_arrays([pa.array(part.astype(np.int32)), pa.array(sums[0, part]),
                                               pa.array(sums[1, part])], names=["slot", "zeros", "ones"])
 
-    sums = found.coalesce(ADDERS).mapInArrow(add_up, "slot int, zeros float, ones float").groupBy("slot").agg(
+    sums = found.coalesce(LEAST_ADDERS + windows // WINDOWS_AN_ADDER).mapInArrow(add_up, "slot int, zeros float, ones float").groupBy("slot").agg(
         F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"))
     # Counts too large for a half-precision number are scaled down together, which keeps their odds.
     scale = F.least(F.lit(1.0), 60000 / (F.col("zeros") + F.col("ones")))
@@ -265,8 +271,8 @@ def _tables(found: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return tables[0], tables[1]
 
 
-def _learn_mixing(found: DataFrame, zeros: np.ndarray, ones: np.ndarray) -> Mixer:
-    """Learn weights and the adaptive map online, in LEARNERS tasks over disjoint windows; then average them.
+def _learn_mixing(found: DataFrame, windows: int, zeros: np.ndarray, ones: np.ndarray) -> Mixer:
+    """Learn weights and the adaptive map online, in tasks over disjoint windows; then average them.
 
     A window is predicted from the counts without one occurrence of itself.
     """
@@ -302,7 +308,8 @@ def _learn_mixing(found: DataFrame, zeros: np.ndarray, ones: np.ndarray) -> Mixe
             learned = np.concatenate([mixer.weights.ravel() * seen, came.ravel()])
             yield pa.RecordBatch.from_arrays([pa.array([seen]), pa.array([learned.tolist()])], names=["seen", "learned"])
 
-    dealt = found.repartition(LEARNERS, "found").sortWithinPartitions(F.xxhash64("found"))
+    # The windows were dealt out by a hash when they were counted, so each task has a fair share of all kinds.
+    dealt = found.coalesce(1 + windows // (LEAST_STEPS * STEP_WINDOWS)).sortWithinPartitions(F.xxhash64("found"))
     rows = dealt.mapInArrow(learn, "seen double, learned array<double>").collect()
     tables.unpersist()
     total = np.sum([r.learned for r in rows], axis=0) if rows else np.r_[untaught.ravel(), np.zeros(2 * GATES * STEPS)]
@@ -314,12 +321,15 @@ def _learn_mixing(found: DataFrame, zeros: np.ndarray, ones: np.ndarray) -> Mixe
 
 def learn(docs: DataFrame, text_col: str = "text") -> Model:
     """Learn from all texts; a null text counts as an empty one, of which only the end mark is learned."""
-    counts = materialize(_gather(docs, text_col))
+    path = work_path(docs.sparkSession, "context-counts")
+    _gather(docs, text_col).write.parquet(path)
+    counts = docs.sparkSession.read.parquet(path)
     words = counts.where(F.col("word").isNotNull()).select("word", "n")
     found = counts.where(F.col("found").isNotNull()).select("found", "n")
     tokens, kinds = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    windows = found.count()
     frequent = words.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toArrow()
-    return Model(_learn_mixing(found, *_tables(found)), words,
+    return Model(_learn_mixing(found, windows, *_tables(found, windows)), words,
                  dict(zip(frequent["word"].to_pylist(), frequent["n"].to_pylist())), tokens, kinds)
 
 
