@@ -20,7 +20,7 @@ from array import array
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from math import log10
+from itertools import repeat
 from zlib import crc32
 
 import numpy as np
@@ -50,9 +50,9 @@ MEMORY = 0.99
 # The adaptive map has this many steps a gate, each half a unit of log-odds wide.
 STEPS = 33
 # Bytes whose windows are looked at together, and entries that a task gathers before it hands them on.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 6 << 20
 ENTRIES = 1 << 22
-WINDOWS_AT_ONCE = 1 << 15
+WINDOWS_AT_ONCE = 1 << 13
 # Each task that learns weights looks at STEP_WINDOWS windows at a time, and goes over them again if there are too few
 # for LEAST_STEPS. There are as many tasks as have enough windows; their weights are averaged.
 STEP_WINDOWS = 4096
@@ -66,50 +66,69 @@ MADE = ("n_tokens", "n_known", "base_score", "score", "bits_per_byte")
 
 
 class Reading:
-    """Texts taken apart for learning or scoring: one entry a token in ``lengths``, ``topics``, ``used`` and ``common``."""
+    """Texts taken apart for learning or scoring: one entry a token in ``lengths``, ``earlier`` and ``common``."""
 
     def __init__(self, frequent: dict[bytes, int] | None = None):
-        self.frequent = frequent or {}
+        self.frequent = frequent
         self.spelled: list[bytes] = []
+        self.marks: list[int] = []  # tokens of each text
         self.lengths = array("q")
-        self.topics = array("B")
-        self.used = array("d")  # the share of the token among the document's earlier ones
+        self.earlier = array("q")  # how often the document had the token before
         self.common = array("q")  # how often the corpus has the token, if it is a frequent one
-        self.bytes = 0
+        self.switches: list[tuple[int, int]] = []  # where the topic changes, by token, and to what
+        self.bytes = self.tokens = 0
 
     def add(self, text: str | None) -> dict[bytes, int]:
         """The text's tokens with their occurrences; the end mark is an empty one. Only A to Z are lower-cased."""
-        words, seen = (text or "").encode("utf-8", "replace").lower().split(), {}
-        topic, most = 0, 2
-        for place, word in enumerate(words):
+        tokens, seen, most, earlier = (text or "").encode("utf-8", "replace").lower().split(), {}, 2, []
+        tokens.append(b"")
+        self.switches.append((self.tokens, 0))
+        for word in tokens:
             times = seen.get(word, 0)
-            self.topics.append(topic)
-            self.used.append(times / place if times else 0.0)
+            earlier.append(times)
             seen[word] = times + 1
             if times >= most:
-                topic, most = crc32(word) % 255 + 1, times + 1
-        self.lengths.extend([len(word) + 1 for word in words])
-        self.lengths.append(1)
-        self.topics.append(topic)
-        self.used.append(0.0)
-        self.common.extend([self.frequent.get(word, 0) for word in words])
-        self.common.append(self.frequent.get(b"", 0))
-        self.spelled.append(b" ".join([*words, b"\n"]))
+                most = times + 1
+                self.switches.append((self.tokens + len(earlier), crc32(word) % 255 + 1))
+        self.earlier.extend(earlier)
+        self.lengths.extend(map(len, tokens))
+        if self.frequent is not None:
+            self.common.extend(map(self.frequent.get, tokens, repeat(0)))
+        tokens[-1] = b"\n"
+        self.spelled.append(b" ".join(tokens))
+        self.marks.append(len(tokens))
         self.bytes += len(self.spelled[-1])
-        seen[b""] = 1
+        self.tokens += len(tokens)
         return seen
 
+    def sizes(self) -> np.ndarray:
+        """Bytes of each token with the space or the end mark after it."""
+        return np.array(self.lengths) + 1
+
+    def starts(self) -> np.ndarray:
+        """The first token of each text."""
+        return np.cumsum([0, *self.marks[:-1]])
+
+    def used(self) -> np.ndarray:
+        """Each token's share among the document's earlier ones."""
+        place = np.arange(self.tokens) - np.repeat(self.starts(), self.marks)
+        return np.array(self.earlier) / np.maximum(place, 1)
+
     def windows(self) -> np.ndarray:
         """For each byte, the byte, the CONTEXT bytes before it (zeros before a text) and the topic as one number."""
         data = np.frombuffer(b"".join([bytes(CONTEXT) + s for s in self.spelled]), np.uint8)
         found = np.zeros(len(data) - CONTEXT, np.uint64)
-        for i in range(CONTEXT + 1):
-            found |= data[i:i + len(found)].astype(np.uint64) << np.uint64(8 * (CONTEXT - i))
+        for byte in range(CONTEXT + 1):
+            found <<= np.uint64(8)
+            found |= data[byte:byte + len(found)]
         inside = np.ones(len(found), bool)
         ends = np.cumsum([CONTEXT + len(s) for s in self.spelled])[:-1]
         inside[(ends[:, None] - CONTEXT + np.arange(CONTEXT)).ravel()] = False
-        topic = np.repeat(np.array(self.topics, np.uint64) << np.uint64(8 * CONTEXT + 8), self.lengths)
-        return found[inside] | topic
+        found = found[inside]
+        at, topics = np.array(self.switches, np.int64).T
+        first = np.r_[0, np.cumsum(self.sizes())][at]
+        found |= np.repeat(topics.astype(np.uint64) << np.uint64(8 * CONTEXT + 8), np.diff(first, append=len(found)))
+        return found
 
 
 def nodes(found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -171,7 +190,8 @@ class Mixer:
         return known.sum(axis=0, dtype=np.int8) + (len(PREDICTORS) + 1) * places(found)[:, None]
 
     def mix(self, odds: np.ndarray, gate: np.ndarray) -> np.ndarray:
-        return np.einsum("kij,ijk->ij", odds, self.weights[gate, np.arange(8)])
+        key, weights = gate * 8 + np.arange(8), np.ascontiguousarray(self.weights.reshape(-1, len(PREDICTORS)).T)
+        return sum(o * w.take(key) for o, w in zip(odds, weights))
 
     def log_probability(self, found: np.ndarray) -> np.ndarray:
         """Natural logarithm of the probability of each window's last byte."""
@@ -346,8 +366,9 @@ def blended(tokens: np.ndarray, used: np.ndarray, common: np.ndarray, starts: np
 
 
 def score_texts(texts: list[str | None], mixer: Mixer, frequent: dict[bytes, int],
-                corpus_tokens: int) -> tuple[list[dict[bytes, int]], np.ndarray, np.ndarray]:
-    """For each text: its tokens with their occurrences, the natural log-probability and the bytes it is spelled in.
+                corpus_tokens: int) -> tuple[list[dict[bytes, int]], np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """For each text: its tokens with their occurrences, how many are frequent ones, the sum of log10 of one more than
+    their counts, the natural log-probability and the bytes the text is spelled in.
 
     Words outside ``frequent`` have no share in the corpus, so the probabilities of all texts add up to one at most.
     """
@@ -355,10 +376,11 @@ def score_texts(texts: list[str | None], mixer: Mixer, frequent: dict[bytes, int
     counts = [reading.add(text) for text in texts]
     code, kinds = pd.factorize(reading.windows())
     by_byte = mixer.log_probability(kinds)[code]
-    tokens = np.add.reduceat(by_byte, np.cumsum([0, *reading.lengths[:-1]]))
-    starts = np.cumsum([0, *[sum(seen.values()) for seen in counts][:-1]])
-    common = np.array(reading.common) / corpus_tokens
-    return counts, blended(tokens, np.array(reading.used), common, starts), np.array([len(s) for s in reading.spelled])
+    tokens, starts = np.add.reduceat(by_byte, np.cumsum(np.r_[0, reading.sizes()[:-1]])), reading.starts()
+    common = np.array(reading.common)
+    known, base = np.add.reduceat(common > 0, starts, dtype=int), np.add.reduceat(np.log10(common + 1), starts)
+    natural = blended(tokens, reading.used(), common / corpus_tokens, starts)
+    return counts, known, base, natural, np.array([len(s) for s in reading.spelled])
 
 
 def score(docs: DataFrame, model: Model, text_col: str = "text") -> DataFrame:
@@ -377,19 +399,11 @@ def score(docs: DataFrame, model: Model, text_col: str = "text") -> DataFrame:
         mixer, frequent = shared.value
 
         def some(texts: list[str | None]) -> list[tuple]:
-            counts, natural, size = score_texts(texts, mixer, frequent, tokens)
-            rows = []
-            for seen, log, n_bytes in zip(counts, natural.tolist(), size.tolist()):
-                known, base, rest = 0, 0.0, []
-                for word, times in seen.items():
-                    n = frequent.get(word, 0)
-                    if n or all_frequent:
-                        known += times if n else 0
-                        base += times * log10(n + 1)
-                    else:
-                        rest.append({"word": word, "times": times})
-                rows.append((sum(seen.values()), known, base, rest, log / np.log(10), -log / np.log(2) / n_bytes))
-            return rows
+            counts, known, base, natural, size = score_texts(texts, mixer, frequent, tokens)
+            rest = [[] if all_frequent else [{"word": word, "times": times} for word, times in seen.items()
+                                             if word not in frequent] for seen in counts]
+            return list(zip([sum(seen.values()) for seen in counts], known.tolist(), base.tolist(), rest,
+                            (natural / np.log(10)).tolist(), (-natural / np.log(2) / size).tolist()))
 
         def make(texts: pa.Array) -> list[pa.Array]:
             rows, part, size = [], [], 0
