@@ -11,7 +11,8 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from textstats.llm import bit_mixing, packing, shards, site_style, spelling, term_audit
+from textstats.llm import (bit_mixing, line_quality, packing, shards, site_style, spelling, term_audit,
+                           toxicity)
 
 BYTE_LEVEL = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
@@ -178,3 +179,20 @@ def test_endless_comments_are_hidden_and_deep_pages_stay_small():
     assert site_style.Page("<p>said</p><!-- never <p>ends</p>").main_text(set()) == "said"
     page = site_style.Page("<div>" * 5000 + "deep")
     assert page.main_text(set()) == "deep" and sum(map(len, page.parents)) < 100_000
+
+
+def test_models_learned_from_tables_equal_those_from_texts(spark):
+    pick = random.Random(12)
+    words, junk = "river stone quick brown fox garden".split(), ["$$ BUY !!!", "* * *", "click | here"]
+    # Made up: "gronk" stands for an insult. Every tenth document is long enough for several runs of lines.
+    texts = [" ".join(pick.choices(words + ["gronk"] * (i % 2), k=30)) + ".\n" +
+             "\n".join(pick.choices(junk if i % 2 else words, k=80 if i % 10 < 2 else 3)) for i in range(80)]
+    docs = spark.createDataFrame([*enumerate(texts), (90, None), (91, "")], "doc_id long, text string").repartition(3)
+    labels = spark.createDataFrame([*((i, i % 2) for i in range(92)), (3, 1), (None, 1), (5, None), (200, 0)],
+                                   "doc_id long, label int")
+    sample = [*((text, i % 2) for i, text in enumerate(texts)), ("", 1)]
+    assert line_quality.learn(docs, labels, label_col="label") == line_quality.fit(sample)
+    learned, fitted = toxicity.learn(docs, labels, label_col="label"), toxicity.fit(sample)
+    assert learned == fitted and learned.weights["gronk"] > 0
+    assert toxicity.learn(docs.limit(0), labels, label_col="label") == toxicity.fit([])
+    assert line_quality.learn(docs.limit(0), labels, label_col="label") == line_quality.fit([])

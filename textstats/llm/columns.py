@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from textstats.session import materialize
+
 # Rows that a maker of columns gets at once.
 ROWS_AT_ONCE = 256
 
@@ -41,29 +43,31 @@ def add_columns(docs: DataFrame, given: list[Column], made: str, maker: Callable
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label_col: str, per_class: int, id_col: str = "doc_id",
-                    text_col: str = "text") -> list[tuple[str, int]]:
-    """Texts and labels of at most ``per_class`` documents labelled 0 and as many labelled 1.
+                    text_col: str = "text") -> DataFrame:
+    """``id``, ``text`` and ``label`` of at most ``per_class`` documents labelled 0 and as many labelled 1.
 
     They are chosen by a hash of their id. Other labels, null ids and null texts are ignored.
+    The sample is saved once, in the shared checkpoint folder; its texts stay in Spark.
     """
     known = _known(labels, label_col, id_col)
     zeros, ones = (known.where(F.col("_label") == label).orderBy(F.xxhash64("_id"), "_id").limit(per_class)
                    for label in (0, 1))
     # At most twice ``per_class`` short rows, so the documents need no shuffle.
     texts = docs.where(F.col(text_col).isNotNull()).join(F.broadcast(zeros.union(ones)), F.col(id_col) == F.col("_id"))
-    rows = texts.select("_id", F.col(text_col).alias("_text"), "_label").collect()
-    return [(text, label) for _, text, label in sorted(rows)]
+    return materialize(texts.select(F.col("_id").alias("id"), F.col(text_col).cast("string").alias("text"),
+                                    F.col("_label").alias("label")))
 
 
-def class_weights(sample: list[tuple[str, int]], docs: DataFrame, labels: DataFrame, label_col: str,
+def class_weights(taken: list[int], docs: DataFrame, labels: DataFrame, label_col: str,
                   id_col: str = "doc_id", text_col: str = "text") -> tuple[float, float]:
     """How many labelled documents one of a ``labelled_sample`` stands for, if labelled 0 and if labelled 1.
 
+    ``taken`` lists the labels of the sample.
     With these weights both classes keep their true shares, however many documents there are.
     """
     usable = docs.where(F.col(text_col).isNotNull()).select(F.col(id_col).alias("_doc"))
     found = usable.join(_known(labels, label_col, id_col), F.col("_doc") == F.col("_id"))
-    counts, taken = dict(found.groupBy("_label").count().collect()), Counter(label for _, label in sample)
+    counts, taken = dict(found.groupBy("_label").count().collect()), Counter(taken)
     zero, one = (counts[label] / taken[label] if taken[label] else 1.0 for label in (0, 1))
     return zero, one
 

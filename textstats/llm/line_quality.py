@@ -29,6 +29,8 @@ WINDOW_WORDS = 8
 # Training reads at most this many labelled documents of each class, in runs of this many lines.
 SAMPLE_PER_CLASS = 1500
 RUN_LINES = 32
+# Of the runs of all those documents, at most this many of each class, chosen by a hash: 2.3 KB a run.
+RUNS_PER_CLASS = 20_000
 STEPS = 150
 RATE = 0.1
 DECAY = 1e-3
@@ -146,10 +148,19 @@ def _climb(x: np.ndarray, y: np.ndarray, there: np.ndarray, chained: bool) -> Mo
     return Model(theta[:FEATURES].tolist(), theta[FEATURES:].reshape(2, 2).tolist())
 
 
+def runs_of(text: str) -> list[np.ndarray]:
+    """The features of a text's lines in runs of RUN_LINES."""
+    lines = line_features(text)[0]
+    return [part for part in np.split(lines, range(RUN_LINES, len(lines), RUN_LINES)) if len(part)]
+
+
 def fit(sample: list[tuple[str, int]]) -> Model:
-    """Fit to texts labelled good (1) or bad (0). Without both kinds, every line counts as content."""
-    runs = [(part, label) for text, label in sample for lines in [line_features(text)[0]]
-            for part in np.split(lines, range(RUN_LINES, len(lines), RUN_LINES)) if len(part)]
+    """Fit to a small list of texts labelled good (1) or bad (0); ``learn`` does the same for tables."""
+    return fit_runs([(part, label) for text, label in sample for part in runs_of(text)])
+
+
+def fit_runs(runs: list[tuple[np.ndarray, int]]) -> Model:
+    """Fit to runs of line features with their documents' labels. Without both labels, every line counts as content."""
     if len({label for _, label in runs}) < 2:
         return Model([1.0] + [0.0] * (FEATURES - 1), [[0.0, 0.0], [0.0, 0.0]])
     x = np.zeros((len(runs), RUN_LINES, FEATURES))
@@ -163,8 +174,20 @@ def fit(sample: list[tuple[str, int]]) -> Model:
 
 def learn(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
           label_col: str = "quality", per_class: int = SAMPLE_PER_CLASS) -> Model:
-    """Fit a model to labelled documents, at most ``per_class`` of each class."""
-    return fit(labelled_sample(docs, labels, label_col, per_class, id_col, text_col))
+    """Fit a model to labelled documents, at most ``per_class`` of each class.
+
+    Spark tasks turn the texts into line features, and only those come to the driver.
+    """
+    def make(texts: pa.Array) -> list[pa.Array]:
+        return [pa.array([[part.tobytes() for part in runs_of(t)] for t in texts.to_pylist()], pa.list_(pa.binary()))]
+
+    sample = labelled_sample(docs, labels, label_col, per_class, id_col, text_col)
+    runs = add_columns(sample, [F.col("text")], "runs array<binary>", lambda: make).select(
+        "id", "label", F.posexplode("runs").alias("run", "features"))
+    rows = [row for label in (0, 1) for row in runs.where(F.col("label") == label).orderBy(
+        F.xxhash64("id", "run"), "id", "run").limit(RUNS_PER_CLASS).collect()]
+    return fit_runs([(np.frombuffer(r.features).reshape(-1, FEATURES), r.label)
+                     for r in sorted(rows, key=lambda r: (r.id, r.run, r.label))])
 
 
 def assess(docs: DataFrame, model: Model, text_col: str = "text", least_words: int = 20,

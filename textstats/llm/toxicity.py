@@ -48,51 +48,63 @@ class Model:
         return self.bias + sum(self.weights[w] for w in sorted(words)) if words else None
 
 
-def telling_words(sample: list[tuple[str, int]], least_docs: int = LEAST_DOCS) -> list[str]:
-    """Words that occur in more toxic documents than chance explains.
+def words_of(text: str) -> list[str]:
+    """The distinct lower-cased words of a text."""
+    return sorted(set(NOT_IN_WORDS.split(text.lower())) - {""})
+
+
+def telling_words(counts: list[tuple[str, int, int]], share: float) -> list[str]:
+    """Words that occur in more toxic documents than chance explains, given each word's documents and toxic documents.
 
     A word's documents are compared with the overall share of toxic ones. The
     likelihood ratio must exceed the number of words looked at, so that about
     one word at most gets in by luck. This holds for any mix of the two classes,
     so the documents count without weights.
     """
-    seen, bad = Counter(), Counter()
-    for text, label in sample:
-        words = set(NOT_IN_WORDS.split(text.lower())) - {""}
-        seen.update(words)
-        if label:
-            bad.update(words)
-    share, looked_at = sum(label for _, label in sample) / len(sample), [w for w, n in seen.items() if n >= least_docs]
-
     def evidence(n: int, k: int) -> float:
         if k <= n * share:
             return 0.0
         return k * log(k / (n * share)) + ((n - k) * log((n - k) / (n * (1 - share))) if k < n else 0.0)
 
-    return sorted(w for w in looked_at if evidence(seen[w], bad[w]) > log(len(looked_at)))
+    return sorted(w for w, n, k in counts if evidence(n, k) > log(len(counts)))
+
+
+def telling_sentences(text: str, vocabulary: dict[str, int]) -> list[list[int]]:
+    """The numbers of the known words in each sentence that has any."""
+    found = (sorted(vocabulary.keys() & NOT_IN_WORDS.split(s)) for s in SENTENCE_END.split(text.lower()))
+    return [[vocabulary[w] for w in known] for known in found if known]
 
 
 def fit(sample: list[tuple[str, int]], weights: tuple[float, float] = (1.0, 1.0)) -> Model:
-    """Fit sentence weights to document labels by gradient steps on the noisy-or likelihood.
+    """Fit to a small list of texts and labels; ``learn`` does the same for tables."""
+    seen, bad = Counter(), Counter()
+    for text, label in sample:
+        seen.update(words_of(text))
+        if label:
+            bad.update(words_of(text))
+    share = sum(label for _, label in sample) / max(len(sample), 1)
+    words = telling_words([(w, n, bad[w]) for w, n in seen.items() if n >= LEAST_DOCS], share) if 0 < share < 1 else []
+    vocabulary = {w: i for i, w in enumerate(words)}
+    return fit_sentences(vocabulary, [(telling_sentences(text, vocabulary), label) for text, label in sample], weights)
+
 
-    A clean and a toxic document count as many times as ``weights`` says.
-    Without documents of both classes the model knows no words and gives the
-    share of toxic documents.
+def fit_sentences(vocabulary: dict[str, int], sample: list[tuple[list[list[int]], int]],
+                  weights: tuple[float, float] = (1.0, 1.0)) -> Model:
+    """Fit word weights to document labels by gradient steps on the noisy-or likelihood.
+
+    Each document is given by its ``telling_sentences`` and its label. A clean and a toxic
+    document count as many times as ``weights`` says. Without documents of both classes the
+    model knows no words and gives the share of toxic documents.
     """
     toxic = np.array([label for _, label in sample], float)
     counts = np.where(toxic == 1, weights[1], weights[0])
     share = (counts @ toxic + 0.5) / (counts.sum() + 1)
     if not 0 < toxic.sum() < len(sample):
         return Model(float(np.log(share / (1 - share))) if len(sample) else -10.0, 0.0, {})
-    vocabulary = {w: i for i, w in enumerate(telling_words(sample))}
-    doc, sentence, word = [], [], []
-    for d, (text, _) in enumerate(sample):
-        found = (sorted(vocabulary.keys() & NOT_IN_WORDS.split(s)) for s in SENTENCE_END.split(text.lower()))
-        for known in filter(None, found):
-            word += [vocabulary[w] for w in known]
-            sentence += [len(doc)] * len(known)
-            doc.append(d)
-    doc, sentence, word = np.array(doc, int), np.array(sentence, int), np.array(word, int)
+    sentences = [(d, known) for d, (found, _) in enumerate(sample) for known in found]
+    doc = np.array([d for d, _ in sentences], int)
+    sentence = np.repeat(np.arange(len(sentences)), [len(known) for _, known in sentences])
+    word = np.array([w for _, known in sentences for w in known], int)
 
     theta, mean, square = np.r_[np.ones(len(vocabulary)), 0.0, -3.0], 0.0, 0.0
     for step in range(1, STEPS + 1):
@@ -112,11 +124,29 @@ def learn(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
           label_col: str = "toxic", per_class: int = SAMPLE_PER_CLASS) -> Model:
     """Fit a model to labelled documents, at most ``per_class`` of each class.
 
-    Rows of ``labels`` with a null id or another label than 0 or 1 are ignored, as
+    Words are counted and sentences searched in Spark tasks. Only the counts and the numbers of telling words
+    come to the driver, never a text. Rows of ``labels`` with a null id or another label than 0 or 1 are ignored, as
     are labelled documents without a text.
     """
     sample = labelled_sample(docs, labels, label_col, per_class, id_col, text_col)
-    return fit(sample, class_weights(sample, docs, labels, label_col, id_col, text_col))
+    sizes = dict(sample.groupBy("label").count().collect())
+    share, words = sizes.get(1, 0) / max(sum(sizes.values()), 1), []
+    if 0 < share < 1:
+        found = add_columns(sample.select("text", "label"), [F.col("text")], "words array<string>",
+                            lambda: lambda texts: [pa.array([words_of(t) for t in texts.to_pylist()], pa.list_(pa.string()))])
+        counts = found.select("label", F.explode("words").alias("word")).groupBy("word").agg(
+            F.count("*").alias("n"), F.sum("label").alias("bad")).where(F.col("n") >= LEAST_DOCS)
+        words = telling_words([tuple(row) for row in counts.collect()], share)
+    vocabulary = {w: i for i, w in enumerate(words)}
+
+    def make(texts: pa.Array) -> list[pa.Array]:
+        return [pa.array([telling_sentences(t, vocabulary) for t in texts.to_pylist()], pa.list_(pa.list_(pa.int32())))]
+
+    rows = add_columns(sample, [F.col("text")], "sentences array<array<int>>", lambda: make).select(
+        "id", "label", "sentences").collect()
+    taken = [(sentences, label) for _, label, sentences in sorted(rows)]
+    return fit_sentences(vocabulary, taken, class_weights([label for _, label in taken], docs, labels, label_col, id_col,
+                                                          text_col))
 
 
 def score_text(text: str, model: Model) -> tuple[float, list[tuple[int, int, float]]]:
