@@ -51,6 +51,8 @@ MEMORY = 0.99
 STEPS = 33
 # Bytes whose windows are looked at together, and entries that a task gathers before it hands them on.
 SLICE_BYTES = 6 << 20
+# The same for scoring, where each text's tokens are kept until its slice is done.
+SCORED_BYTES = 3 << 20
 ENTRIES = 1 << 22
 WINDOWS_AT_ONCE = 1 << 13
 # Each task that learns weights looks at STEP_WINDOWS windows at a time, and goes over them again if there are too few
@@ -410,7 +412,7 @@ def score(docs: DataFrame, model: Model, text_col: str = "text") -> DataFrame:
             for text in texts.to_pylist():
                 part.append(text)
                 size += len(text or "")
-                if size >= SLICE_BYTES:
+                if size >= SCORED_BYTES:
                     rows += some(part)
                     part, size = [], 0
             if part:
