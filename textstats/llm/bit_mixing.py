@@ -17,10 +17,10 @@ bytes and topic in a slice of texts, however often the window occurs.
 from __future__ import annotations
 
 from array import array
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import repeat
+from itertools import count, repeat
 from zlib import crc32
 
 import numpy as np
@@ -55,6 +55,8 @@ SLICE_BYTES = 6 << 20
 SCORED_BYTES = 3 << 20
 ENTRIES = 1 << 22
 WINDOWS_AT_ONCE = 1 << 13
+# Predicted windows that a process remembers for later texts, at 16 bytes each.
+REMEMBERED = 1 << 22
 # Each task that learns weights looks at STEP_WINDOWS windows at a time, and goes over them again if there are too few
 # for LEAST_STEPS. There are as many tasks as have enough windows; their weights are averaged.
 STEP_WINDOWS = 4096
@@ -68,53 +70,57 @@ MADE = ("n_tokens", "n_known", "base_score", "score", "bits_per_byte")
 
 
 class Reading:
-    """Texts taken apart for learning or scoring: one entry a token in ``lengths``, ``earlier`` and ``common``."""
+    """Texts taken apart for learning or scoring. Each distinct token has a number, which stands for it in ``numbers``."""
 
-    def __init__(self, frequent: dict[bytes, int] | None = None):
-        self.frequent = frequent
+    def __init__(self):
+        self.vocabulary: defaultdict[bytes, int] = defaultdict(count().__next__)
+        self.clear()
+
+    def clear(self) -> None:
+        """Forget the texts, but not the numbers of their tokens."""
         self.spelled: list[bytes] = []
         self.marks: list[int] = []  # tokens of each text
-        self.lengths = array("q")
-        self.earlier = array("q")  # how often the document had the token before
-        self.common = array("q")  # how often the corpus has the token, if it is a frequent one
-        self.switches: list[tuple[int, int]] = []  # where the topic changes, by token, and to what
-        self.bytes = self.tokens = 0
-
-    def add(self, text: str | None) -> dict[bytes, int]:
-        """The text's tokens with their occurrences; the end mark is an empty one. Only A to Z are lower-cased."""
-        tokens, seen, most, earlier = (text or "").encode("utf-8", "replace").lower().split(), {}, 2, []
+        self.numbers = array("q")
+        self.bytes = 0
+
+    def add(self, text: str | None) -> None:
+        """Take in a text's tokens. The end mark is an empty one. Only A to Z are lower-cased."""
+        tokens = (text or "").encode("utf-8", "replace").lower().split()
         tokens.append(b"")
-        self.switches.append((self.tokens, 0))
-        for word in tokens:
-            times = seen.get(word, 0)
-            earlier.append(times)
-            seen[word] = times + 1
-            if times >= most:
-                most = times + 1
-                self.switches.append((self.tokens + len(earlier), crc32(word) % 255 + 1))
-        self.earlier.extend(earlier)
-        self.lengths.extend(map(len, tokens))
-        if self.frequent is not None:
-            self.common.extend(map(self.frequent.get, tokens, repeat(0)))
+        self.numbers.extend(map(self.vocabulary.__getitem__, tokens))
+        self.marks.append(len(tokens))
         tokens[-1] = b"\n"
         self.spelled.append(b" ".join(tokens))
-        self.marks.append(len(tokens))
         self.bytes += len(self.spelled[-1])
-        self.tokens += len(tokens)
-        return seen
-
-    def sizes(self) -> np.ndarray:
-        """Bytes of each token with the space or the end mark after it."""
-        return np.array(self.lengths) + 1
 
-    def starts(self) -> np.ndarray:
-        """The first token of each text."""
-        return np.cumsum([0, *self.marks[:-1]])
+    def finish(self) -> None:
+        """Work out for each token its ``text``, its ``sizes`` in bytes with the space or the end mark after it, and
+        how often its document had it ``earlier``."""
+        self.number = np.array(self.numbers)
+        self.starts = np.cumsum([0, *self.marks[:-1]])
+        self.text = np.repeat(np.arange(len(self.marks)), self.marks)
+        self.sizes = np.fromiter(map(len, self.vocabulary), np.int64, len(self.vocabulary))[self.number] + 1
+        key = self.text * len(self.vocabulary) + self.number
+        order = np.argsort(key, kind="stable")
+        key, place = key[order], np.arange(len(key))
+        first = np.r_[True, key[1:] != key[:-1]]
+        self.earlier = np.empty_like(place)
+        self.earlier[order] = place - np.maximum.accumulate(np.where(first, place, 0))
 
     def used(self) -> np.ndarray:
         """Each token's share among the document's earlier ones."""
-        place = np.arange(self.tokens) - np.repeat(self.starts(), self.marks)
-        return np.array(self.earlier) / np.maximum(place, 1)
+        return self.earlier / np.maximum(np.arange(len(self.number)) - self.starts[self.text], 1)
+
+    def topics(self) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens from which a new topic holds, and its number: none at first, then the word used most, if thrice."""
+        times = self.earlier + self.text * (len(self.number) + 1)
+        most = np.flatnonzero((self.earlier > 1) & (times > np.r_[-1, np.maximum.accumulate(times)[:-1]]))
+        words, kind = np.unique(self.number[most], return_inverse=True)
+        names = list(self.vocabulary) if len(words) else []
+        named = np.array([crc32(names[word]) % 255 + 1 for word in words], np.uint64)
+        at = np.concatenate([self.starts, most + 1])
+        order = np.argsort(at)
+        return at[order], np.concatenate([np.zeros(len(self.starts), np.uint64), named[kind]])[order]
 
     def windows(self) -> np.ndarray:
         """For each byte, the byte, the CONTEXT bytes before it (zeros before a text) and the topic as one number."""
@@ -127,9 +133,9 @@ class Reading:
         ends = np.cumsum([CONTEXT + len(s) for s in self.spelled])[:-1]
         inside[(ends[:, None] - CONTEXT + np.arange(CONTEXT)).ravel()] = False
         found = found[inside]
-        at, topics = np.array(self.switches, np.int64).T
-        first = np.r_[0, np.cumsum(self.sizes())][at]
-        found |= np.repeat(topics.astype(np.uint64) << np.uint64(8 * CONTEXT + 8), np.diff(first, append=len(found)))
+        at, topics = self.topics()
+        first = np.r_[0, np.cumsum(self.sizes)][at]
+        found |= np.repeat(topics << np.uint64(8 * CONTEXT + 8), np.diff(first, append=len(found)))
         return found
 
 
@@ -149,6 +155,12 @@ def nodes(found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return slots, byte >> (7 - bit) & 1
 
 
+def placed(known: np.ndarray, found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where sorted windows belong among sorted known ones, and which of them are new."""
+    at = np.searchsorted(known, found)
+    return at, known.take(at, mode="clip") != found if len(known) else np.ones(len(found), bool)
+
+
 def places(found: np.ndarray) -> np.ndarray:
     """How many bytes of its word come before each window's last byte, at most CONTEXT."""
     place = np.full(len(found), CONTEXT)
@@ -169,6 +181,7 @@ class Mixer:
 
     def __post_init__(self):
         self.odds = self.known = self.both = None
+        self.met, self.told = np.zeros(0, np.uint64), np.zeros(0)
 
     def inputs(self, found: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Log-odds of each predictor, gates and bits."""
@@ -205,6 +218,17 @@ class Mixer:
             out[start:start + len(bits)] = -np.logaddexp(0, np.where(bits == 1, -mixed, mixed)).sum(axis=1)
         return out
 
+    def remembered(self, found: np.ndarray) -> np.ndarray:
+        """The same for sorted, distinct windows, of which only new ones are computed. Too many are forgotten together."""
+        at, new = placed(self.met, found)
+        out = np.empty(len(found))
+        out[~new], out[new] = self.told[at[~new]], self.log_probability(found[new])
+        if len(self.met) + new.sum() > REMEMBERED:
+            self.met, self.told = found, out
+        else:
+            self.met, self.told = np.insert(self.met, at[new], found[new]), np.insert(self.told, at[new], out[new])
+        return out
+
 
 def _step(odds: np.ndarray) -> np.ndarray:
     return np.clip(np.rint(2 * odds) + STEPS // 2, 0, STEPS - 1).astype(int)
@@ -228,31 +252,36 @@ class Model:
 def _gather(docs: DataFrame, text_col: str) -> DataFrame:
     """``word``, ``found`` and ``n``: the occurrences of each word (the end mark is an empty one) or of each window."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, seen, times, reading = Counter(), np.zeros(0, np.uint64), np.zeros(0, np.int64), Reading()
+        reading, words, seen, times = Reading(), np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int64)
 
         def handed_on(least: int) -> Iterator[pa.RecordBatch]:
-            nonlocal seen, times
+            nonlocal reading, words, seen, times
             if len(seen) >= least:
                 yield pa.RecordBatch.from_arrays([pa.nulls(len(seen), pa.binary()), pa.array(seen.astype(np.int64)),
                                                   pa.array(times)], names=["word", "found", "n"])
                 seen, times = seen[:0], times[:0]
             if len(words) >= least:
-                yield pa.RecordBatch.from_arrays([pa.array(list(words), pa.binary()), pa.nulls(len(words), pa.int64()),
-                                                  pa.array(list(words.values()), pa.int64())], names=["word", "found", "n"])
-                words.clear()
+                yield pa.RecordBatch.from_arrays([pa.array(list(reading.vocabulary), pa.binary()), pa.nulls(len(words), pa.int64()),
+                                                  pa.array(words)], names=["word", "found", "n"])
+                reading, words = Reading(), words[:0]
 
         def merge() -> None:
-            nonlocal seen, times, reading
+            nonlocal words, seen, times
+            reading.finish()
+            more = np.bincount(reading.number, minlength=len(reading.vocabulary))
+            more[:len(words)] += words
+            words = more
             found = np.sort(reading.windows())
             first = np.flatnonzero(np.r_[True, found[1:] != found[:-1]])
-            both, seen = pd.factorize(np.concatenate([seen, found[first]]))
-            times = np.bincount(both, np.concatenate([times, np.diff(first, append=len(found))])).astype(np.int64)
-            reading = Reading()
+            found, n = found[first], np.diff(first, append=len(found))
+            at, new = placed(seen, found)
+            times[at[~new]] += n[~new]
+            seen, times = np.insert(seen, at[new], found[new]), np.insert(times, at[new], n[new])
+            reading.clear()
 
         for given in batches:
             for text in given.column(0):
-                for word, n in reading.add(text.as_py()).items():
-                    words[word] += n
+                reading.add(text.as_py())
                 if reading.bytes >= SLICE_BYTES:
                     merge()
                     yield from handed_on(ENTRIES)
@@ -367,22 +396,33 @@ def blended(tokens: np.ndarray, used: np.ndarray, common: np.ndarray, starts: np
     return best + np.log(np.exp(totals - best).mean(axis=0))
 
 
-def score_texts(texts: list[str | None], mixer: Mixer, frequent: dict[bytes, int],
-                corpus_tokens: int) -> tuple[list[dict[bytes, int]], np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """For each text: its tokens with their occurrences, how many are frequent ones, the sum of log10 of one more than
-    their counts, the natural log-probability and the bytes the text is spelled in.
+def score_texts(texts: list[str | None], mixer: Mixer, frequent: dict[bytes, int], corpus_tokens: int) -> list[pa.Array]:
+    """For each text: its tokens, how many of them are frequent ones, the sum of log10 of one more than their counts, the
+    others with their occurrences, the log10 probability and the bits per byte.
 
     Words outside ``frequent`` have no share in the corpus, so the probabilities of all texts add up to one at most.
     """
-    reading = Reading(frequent)
-    counts = [reading.add(text) for text in texts]
+    reading = Reading()
+    for text in texts:
+        reading.add(text)
+    reading.finish()
     code, kinds = pd.factorize(reading.windows())
-    by_byte = mixer.log_probability(kinds)[code]
-    tokens, starts = np.add.reduceat(by_byte, np.cumsum(np.r_[0, reading.sizes()[:-1]])), reading.starts()
-    common = np.array(reading.common)
-    known, base = np.add.reduceat(common > 0, starts, dtype=int), np.add.reduceat(np.log10(common + 1), starts)
-    natural = blended(tokens, reading.used(), common / corpus_tokens, starts)
-    return counts, known, base, natural, np.array([len(s) for s in reading.spelled])
+    order = np.argsort(kinds)
+    by_kind = np.empty(len(kinds))
+    by_kind[order] = mixer.remembered(kinds[order])
+    tokens = np.add.reduceat(by_kind[code], np.cumsum(np.r_[0, reading.sizes[:-1]]))
+    words = len(reading.vocabulary)
+    common = np.fromiter(map(frequent.get, reading.vocabulary, repeat(0)), np.int64, words)[reading.number]
+    known = np.add.reduceat(common > 0, reading.starts, dtype=np.int64)
+    base = np.add.reduceat(np.log10(common + 1), reading.starts)
+    natural = blended(tokens, reading.used(), common / corpus_tokens, reading.starts)
+    rare, times = np.unique((reading.text * words + reading.number)[common == 0], return_counts=True)
+    rest = pa.StructArray.from_arrays([pa.array(list(reading.vocabulary), pa.binary()).take(pa.array(rare % words)),
+                                       pa.array(times, pa.int64())], names=["word", "times"])
+    ends = np.searchsorted(rare // words, np.arange(len(texts) + 1)).astype(np.int32)
+    size = np.array([len(s) for s in reading.spelled])
+    return [pa.array(reading.marks, pa.int64()), pa.array(known), pa.array(base), pa.ListArray.from_arrays(pa.array(ends), rest),
+            pa.array(natural / np.log(10)), pa.array(-natural / np.log(2) / size)]
 
 
 def score(docs: DataFrame, model: Model, text_col: str = "text") -> DataFrame:
@@ -395,31 +435,22 @@ def score(docs: DataFrame, model: Model, text_col: str = "text") -> DataFrame:
     """
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast((model.mixer, model.frequent))
-    tokens, all_frequent = max(model.tokens, 1), model.kinds <= len(model.frequent)
+    tokens = max(model.tokens, 1)
 
     def maker():
         mixer, frequent = shared.value
 
-        def some(texts: list[str | None]) -> list[tuple]:
-            counts, known, base, natural, size = score_texts(texts, mixer, frequent, tokens)
-            rest = [[] if all_frequent else [{"word": word, "times": times} for word, times in seen.items()
-                                             if word not in frequent] for seen in counts]
-            return list(zip([sum(seen.values()) for seen in counts], known.tolist(), base.tolist(), rest,
-                            (natural / np.log(10)).tolist(), (-natural / np.log(2) / size).tolist()))
-
         def make(texts: pa.Array) -> list[pa.Array]:
-            rows, part, size = [], [], 0
-            for text in texts.to_pylist():
-                part.append(text)
-                size += len(text or "")
+            scored, part, size = [], [], 0
+            for text in texts:
+                part.append(text.as_py())
+                size += len(part[-1] or "")
                 if size >= SCORED_BYTES:
-                    rows += some(part)
+                    scored.append(score_texts(part, mixer, frequent, tokens))
                     part, size = [], 0
             if part:
-                rows += some(part)
-            entry = pa.struct([("word", pa.binary()), ("times", pa.int64())])
-            kinds = [pa.int64(), pa.int64(), pa.float64(), pa.list_(entry), pa.float64(), pa.float64()]
-            return [pa.array(c, k) for c, k in zip(zip(*rows), kinds)]
+                scored.append(score_texts(part, mixer, frequent, tokens))
+            return [pa.concat_arrays(arrays) for arrays in zip(*scored)]
 
         return make
 
