@@ -94,6 +94,13 @@ def test_longest_common_phrases_equal_a_count_of_all_phrases(spark, percent):
     assert len(found) == len(expected) and {tuple(r) for r in found} == expected
 
 
+def test_common_phrases_keep_lines_as_text_and_only_once(spark, monkeypatch):
+    kept = []
+    monkeypatch.setattr("textstats.operators.common_phrases.materialize", lambda df: kept.append(df.dtypes) or df.checkpoint())
+    longest_common_phrases(spark.createDataFrame(text_lines(6), COLUMNS)).collect()
+    assert [dict(types).get("text") for types in kept if "line" in dict(types)] == ["string"]
+
+
 def one_edit_apart(a, b):
     letters = "abcdefghijklmnopqrstuvwxyz"
     cuts = [(a[:i], a[i:]) for i in range(len(a) + 1)]

@@ -25,7 +25,8 @@ LEAST_PERCENT = 2
 
 def _recurring(places: DataFrame, phrase: Column, files: int, least_files: int, percent: int) -> DataFrame:
     """``phrase`` (as a hash) and ``files`` for those in enough files."""
-    found = places.select(F.xxhash64(phrase).alias("phrase"), "file_path").where(phrase.isNotNull()).distinct()
+    found = places.select(F.xxhash64(phrase).alias("phrase"), F.xxhash64("file_path").alias("file")).where(
+        phrase.isNotNull()).distinct()
     return found.groupBy("phrase").agg(F.count("*").alias("files")).where(
         (F.col("files") >= least_files) & (100 * F.col("files") >= percent * files))
 
@@ -40,25 +41,30 @@ def longest_common_phrases(lines: DataFrame, file_col: str = "file_path", text_c
     these. Repeats within a file and repeated rows add nothing.
     """
     files = lines.agg(F.count_distinct(file_col)).first()[0]
-    words = F.transform(T.tokens(text_col), F.lower)
-    split = lines.select(F.col(file_col).alias("file_path"), words.alias("words")).where(
-        F.size("words") >= least_words).distinct()
-
-    def starts(size: Column) -> Column:
-        return F.sequence(F.lit(1), size - (least_words - 1))
+    # Words joined to one string take far less room than an array when lines are moved and kept.
+    tokens = T.tokens(text_col)
+    split = lines.where(F.size(tokens) >= least_words).select(
+        F.col(file_col).alias("file_path"), F.lower(F.array_join(tokens, " ")).alias("text")).distinct()
+    placed = materialize(split.withColumn("line", F.monotonically_increasing_id()))
+    words = F.split("text", " ")
+
+    def firsts(words: Column) -> Column:
+        """The phrases of least length of a line, in order."""
+        return F.transform(F.sequence(F.lit(1), F.size(words) - (least_words - 1)),
+                           lambda i: F.slice(words, i, F.lit(least_words)))
 
     # Lines as their first phrases, marked by whether they recur; then each place with the words up to the next gap.
-    first = split.select("file_path", F.explode(F.transform(
-        starts(F.size("words")), lambda i: F.slice("words", i, F.lit(least_words)))).alias("phrase"))
+    first = placed.select("file_path", words.alias("words")).select("file_path", F.explode(firsts(F.col("words"))).alias("phrase"))
     common = materialize(_recurring(first, F.col("phrase"), files, least_files, percent).select("phrase"))
-    placed = split.select("file_path", "words", F.monotonically_increasing_id().alias("line"))
-    placed = materialize(placed)
-    alive = placed.select("line", F.explode(starts(F.size("words"))).alias("at"), "words").select(
-        "line", "at", F.xxhash64(F.slice("words", F.col("at"), F.lit(least_words))).alias("phrase")).join(
-        common, "phrase", "left_semi")
-    alive = alive.groupBy("line").agg(F.sort_array(F.collect_list("at")).alias("alive"))
+    alive = placed.select("*", words.alias("words")).select(
+        "line", "file_path", "text", F.posexplode(firsts(F.col("words"))).alias("i", "first")).select(
+        "line", "file_path", "text", (F.col("i") + 1).alias("at"), F.xxhash64("first").alias("phrase")).join(
+        F.broadcast(common), "phrase", "left_semi")
+    # Only lines with such a phrase are moved, once each.
+    alive = alive.groupBy("line").agg(F.first("file_path").alias("file_path"), F.first("text").alias("text"),
+                                      F.sort_array(F.collect_list("at")).alias("alive"))
     ends = F.filter("alive", lambda i: ~F.array_contains("alive", i + 1))
-    rest = placed.join(alive, "line").select("file_path", "words", F.explode("alive").alias("at"), ends.alias("ends"))
+    rest = alive.select("file_path", words.alias("words"), F.explode("alive").alias("at"), ends.alias("ends"))
     end = F.array_min(F.filter("ends", lambda e: e >= F.col("at")))
     places = materialize(rest.select(
         "file_path", F.slice("words", F.col("at"), end - F.col("at") + least_words).alias("rest"),
@@ -70,7 +76,8 @@ def longest_common_phrases(lines: DataFrame, file_col: str = "file_path", text_c
         step //= 2
         tried = F.when(F.col("size") + step <= F.size("rest"), F.slice("rest", F.lit(1), F.col("size") + step))
         good = materialize(_recurring(places, tried, files, least_files, percent).select("phrase", F.lit(step).alias("more")))
-        places = places.withColumn("phrase", F.when(tried.isNotNull(), F.xxhash64(tried))).join(good, "phrase", "left").select(
+        places = places.withColumn("phrase", F.when(tried.isNotNull(), F.xxhash64(tried))).join(
+            F.broadcast(good), "phrase", "left").select(
             "file_path", "rest", (F.col("size") + F.coalesce("more", F.lit(0))).alias("size"))
     found = places.select("file_path", F.slice("rest", F.lit(1), F.col("size")).alias("words")).distinct()
     found = materialize(found.groupBy("words").agg(F.count("*").alias("files")))
