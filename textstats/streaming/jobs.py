@@ -130,8 +130,9 @@ def start_hourly_word_frequencies(lines: DataFrame, results: ResultsTable, check
     rows = lines.where(F.col(event_time).isNotNull()).select(event_time, col)
     if allowed_lateness:
         rows = rows.withWatermark(event_time, allowed_lateness)
-    occurrences = word_occurrences(rows, col, stopwords)
-    counts = (occurrences.groupBy(F.window(event_time, "1 hour").alias("w"), "word")
+    # A line's hour is worked out once, not for each of its words.
+    occurrences = word_occurrences(rows.select(F.window(event_time, "1 hour").alias("w"), col), col, stopwords)
+    counts = (occurrences.groupBy("w", "word")
               .agg(F.count(F.lit(1)).alias("freq"))
               .select(F.col("w.start").alias("window_start"), "word", "freq"))
     return _start(counts, "update", results.write, checkpoint, trigger, name)

@@ -73,5 +73,5 @@ class ResultsTable:
         schema = StructType([*self.schema.fields, StructField("batch_id", LongType(), False)])
         rows = self.spark.read.schema(schema).parquet(self.path).where(F.col("batch_id") <= last)
         values = [c for c in self.schema.fieldNames() if c not in keys]
-        latest = F.max_by(F.struct(*values), F.col("batch_id")).alias("latest")
-        return rows.groupBy(*keys).agg(latest).select(*keys, "latest.*")
+        # Column by column, so that numbers are kept in a hash table; a struct of them would have to be sorted.
+        return rows.groupBy(*keys).agg(*[F.max_by(c, "batch_id").alias(c) for c in values])
