@@ -1,12 +1,13 @@
 """Physical plans: JVM-only work, pruned scans, partial aggregates and bounded top-k."""
 
+import collections
 import contextlib
 import io
 
 import pytest
 
 from conftest import data_dir
-from textstats.plans import corpus, jobs, shared
+from textstats.plans import corpus, jobs, phrases, shared
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "MapInArrow")
 
@@ -95,3 +96,21 @@ def test_a_common_word_is_counted_before_the_stop_list_is_joined(spark, folder):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", kept)
     assert plan.index("LeftAnti") < plan.index("partial_count")
+
+
+@pytest.mark.parametrize("most", [1, 3, 100])  # no word, one word or every word is common
+def test_only_rows_of_rare_words_are_moved_to_count_files(spark, most):
+    words = {"x": "abc", "y": "ab", "z": "a", None: "ad"}
+    rows = [(path, word, 2) for path in words for word in words[path]]
+    terms = spark.createDataFrame(rows, "file_path string, word string, freq long")
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")  # so that only what is always small is broadcast
+    try:
+        found = phrases._with_files(terms, most)
+        plan = plan_of(found)
+    finally:
+        spark.conf.set(threshold, before)
+    assert plan.count("BroadcastHashJoin") == 2 and plan.count("SortMergeJoin") == 1
+    assert collections.Counter((r.file_path, r.word, r.freq, r.files) for r in found.collect()) == collections.Counter(
+        (*row, sum(row[1] in other for other in words.values())) for row in rows)

keywords_by_file: join only rare words' counts by a shuffle

Symptom: Over 0.07 GB of corpus tables the query wrote 384 MB of shuffle data.
Evidence: To learn how many files have each word, every count per file was moved by word (126 MB), and then by file to be ranked. Most of these rows belong to words found in many files.
Fix: Common words get their number of files from a broadcast table of at most 200,000 words at any corpus size. Only the rows of rare words are moved to be joined. The number of files per word is computed once and saved.
Effect: at 1 GB of input CPU 1224 -> 1075 s, shuffle 5.02 -> 3.41 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.70 GB, longest task 35 -> 34 s, peak JVM execution memory of a task 872 -> 872 MB; at 6 GB of input CPU 7267 -> 5071 s, shuffle 27.58 -> 21.64 GB, spill 6.82 -> 6.82 GB, read 4.23 -> 4.23 GB, longest task 60 -> 61 s, peak JVM execution memory of a task 911 -> 911 MB; with hot keys, at 1 GB of input CPU 1274 -> 820 s, shuffle 5.02 -> 3.41 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.70 GB, longest task 35 -> 23 s, peak JVM execution memory of a task 872 -> 872 MB.

@@ -16,12 +16,29 @@ from textstats.plans.corpus import core_stop_list, corpus_lines, daily_word_freq
 from textstats.session import materialize
 
 
+# The most words whose number of files is broadcast: a table of a few MB.
+COMMON_WORDS = 200_000
+
+
+def _with_files(terms: DataFrame, most: int = COMMON_WORDS) -> DataFrame:
+    """Word counts per file with ``files``, the number of files that have the word.
+
+    Common words make up most of the rows and get it from a broadcast table, so only rows of rare
+    words are moved to be joined. A word is common if it has at least one in ``most`` of all rows.
+    However large the corpus, no more than ``most`` words can.
+    """
+    files = materialize(terms.groupBy("word").agg(F.count("*").alias("files")))
+    least = files.agg(F.sum("files") / most).scalar()
+    common = F.broadcast(files.where(F.col("files") >= least))
+    rare = terms.join(common, "word", "left_anti").join(files, "word")
+    return terms.join(common, "word").unionByName(rare)
+
+
 def keywords_by_file(spark: SparkSession, folder: str, k: int = TOP_K) -> DataFrame:
     """The ``k`` words that set each file apart: count in the file times the log of all files over those with it."""
     terms = materialize(file_term_counts(spark, folder))
-    files = terms.groupBy("word").agg(F.count("*").alias("files"))
     every = corpus_lines(spark, folder, "file_path").agg(F.count_distinct("file_path")).scalar()
-    weighed = terms.join(files, "word").withColumn("weight", F.col("freq") * F.ln(every / F.col("files")))
+    weighed = _with_files(terms).withColumn("weight", F.col("freq") * F.ln(every / F.col("files")))
     order = Window.partitionBy("file_path").orderBy(F.desc("weight"), "word")
     ranked = weighed.withColumn("position", F.row_number().over(order)).where(F.col("position") <= k)
     return ranked.select("file_path", "position", "word", "freq", "files", "weight")
