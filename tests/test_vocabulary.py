@@ -2,12 +2,16 @@
 
 import collections
 import datetime
+import functools
 import itertools
 import math
 import random
 
 import pytest
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from textstats.operators import common_phrases
 from textstats.operators.bursts import word_surges
 from textstats.operators.common_phrases import longest_common_phrases
 from textstats.operators.phrase_index import _possible, find_phrases, number_words, write_index
@@ -94,6 +98,24 @@ def test_longest_common_phrases_equal_a_count_of_all_phrases(spark, percent):
     assert len(found) == len(expected) and {tuple(r) for r in found} == expected
 
 
+def test_files_are_counted_only_for_phrases_that_may_recur(spark):
+    shared = [(F.xxhash64(F.lit("in every file")), 20), (F.xxhash64("id"), 20_000)]
+    places = functools.reduce(DataFrame.union, [
+        spark.range(n).select(phrase.alias("phrase"), (F.col("id") % 20).cast("string").alias("file_path")) for phrase, n in shared])
+    enough = common_phrases._enough(20, 2, 50)
+    kept = common_phrases._possible(places, enough)
+    assert 20 <= kept.count() < 100
+    assert [r.files for r in common_phrases._recurring(kept, F.col("phrase"), enough).collect()] == [20]
+
+
+@pytest.mark.parametrize("slots", [1, 20])  # few slots are shared by many phrases
+def test_common_phrases_in_lines_without_a_file_or_text(spark, monkeypatch, slots):
+    monkeypatch.setattr(common_phrases, "SLOTS_LOG2", slots)
+    rows = [(None, 0, "a b c"), ("x", 0, "A, b c"), ("x", 0, "A, b c"), ("x", 9, "d e f"), ("x", 9, "d e f"), ("y", 0, None), ("z", 0, "")]
+    found = longest_common_phrases(spark.createDataFrame(rows, COLUMNS), percent=50).collect()
+    assert [tuple(r) for r in found] == [("a b c", 3, 2)]
+
+
 def test_common_phrases_keep_lines_as_text_and_only_once(spark, monkeypatch):
     kept = []
     monkeypatch.setattr("textstats.operators.common_phrases.materialize", lambda df: kept.append(df.dtypes) or df.checkpoint())

@@ -8,6 +8,11 @@ longest phrase.
 
 A recurring phrase needs a fixed share of all files, so there are only so many of one length:
 the words of a mean file divided by that share. Their table is small for any corpus.
+
+Nearly all phrases of the least length are in a few files. To tell most of these apart without
+keeping each of them with its files, occurrences are first counted in a fixed number of slots, by
+hash. A phrase can't be in more files than its slot has occurrences, so the phrases of nearly
+empty slots are left out before files are counted.
 """
 
 from __future__ import annotations
@@ -21,14 +26,26 @@ from textstats.session import materialize
 LEAST_WORDS = 3
 LEAST_FILES = 2
 LEAST_PERCENT = 2
+# Slots in which phrases are counted first, as a power of two: many more than the words of a file divided by the share.
+SLOTS_LOG2 = 20
+
+
+def _enough(files: int, least_files: int, percent: int) -> Column:
+    return (F.col("files") >= least_files) & (100 * F.col("files") >= percent * files)
+
+
+def _recurring(places: DataFrame, phrase: Column, enough: Column) -> DataFrame:
+    """``phrase`` (a hash, or null for none) and ``files`` for those in enough files."""
+    found = places.select(phrase.alias("phrase"), F.xxhash64("file_path").alias("file")).where(
+        F.col("phrase").isNotNull()).distinct()
+    return found.groupBy("phrase").agg(F.count("*").alias("files")).where(enough)
 
 
-def _recurring(places: DataFrame, phrase: Column, files: int, least_files: int, percent: int) -> DataFrame:
-    """``phrase`` (as a hash) and ``files`` for those in enough files."""
-    found = places.select(F.xxhash64(phrase).alias("phrase"), F.xxhash64("file_path").alias("file")).where(
-        phrase.isNotNull()).distinct()
-    return found.groupBy("phrase").agg(F.count("*").alias("files")).where(
-        (F.col("files") >= least_files) & (100 * F.col("files") >= percent * files))
+def _possible(places: DataFrame, enough: Column) -> DataFrame:
+    """Places without nearly all whose ``phrase`` isn't in enough files."""
+    slot = F.shiftrightunsigned("phrase", 64 - SLOTS_LOG2).alias("slot")
+    full = places.groupBy(slot).agg(F.count("*").alias("files")).where(enough)
+    return places.select("*", slot).join(F.broadcast(full), "slot", "left_semi").select(*places.columns)
 
 
 def longest_common_phrases(lines: DataFrame, file_col: str = "file_path", text_col: str = "line",
@@ -40,7 +57,7 @@ def longest_common_phrases(lines: DataFrame, file_col: str = "file_path", text_c
     least ``least_files`` files and ``percent`` of all files; files without words count among
     these. Repeats within a file and repeated rows add nothing.
     """
-    files = lines.agg(F.count_distinct(file_col)).first()[0]
+    enough = _enough(lines.agg(F.count_distinct(file_col)).first()[0], least_files, percent)
     # Words joined to one string take far less room than an array when lines are moved and kept.
     tokens = T.tokens(text_col)
     split = lines.where(F.size(tokens) >= least_words).select(
@@ -49,16 +66,16 @@ def longest_common_phrases(lines: DataFrame, file_col: str = "file_path", text_c
     words = F.split("text", " ")
 
     def firsts(words: Column) -> Column:
-        """The phrases of least length of a line, in order."""
+        """Hashes of the phrases of least length of a line, in order."""
         return F.transform(F.sequence(F.lit(1), F.size(words) - (least_words - 1)),
-                           lambda i: F.slice(words, i, F.lit(least_words)))
+                           lambda i: F.xxhash64(F.slice(words, i, F.lit(least_words))))
 
     # Lines as their first phrases, marked by whether they recur; then each place with the words up to the next gap.
     first = placed.select("file_path", words.alias("words")).select("file_path", F.explode(firsts(F.col("words"))).alias("phrase"))
-    common = materialize(_recurring(first, F.col("phrase"), files, least_files, percent).select("phrase"))
+    common = materialize(_recurring(_possible(first, enough), F.col("phrase"), enough).select("phrase"))
     alive = placed.select("*", words.alias("words")).select(
-        "line", "file_path", "text", F.posexplode(firsts(F.col("words"))).alias("i", "first")).select(
-        "line", "file_path", "text", (F.col("i") + 1).alias("at"), F.xxhash64("first").alias("phrase")).join(
+        "line", "file_path", "text", F.posexplode(firsts(F.col("words"))).alias("i", "phrase")).select(
+        "line", "file_path", "text", (F.col("i") + 1).alias("at"), "phrase").join(
         F.broadcast(common), "phrase", "left_semi")
     # Only lines with such a phrase are moved, once each.
     alive = alive.groupBy("line").agg(F.first("file_path").alias("file_path"), F.first("text").alias("text"),
@@ -74,9 +91,9 @@ def longest_common_phrases(lines: DataFrame, file_col: str = "file_path", text_c
     step = 1 << max(longest - least_words, 0).bit_length()
     while step > 1:
         step //= 2
-        tried = F.when(F.col("size") + step <= F.size("rest"), F.slice("rest", F.lit(1), F.col("size") + step))
-        good = materialize(_recurring(places, tried, files, least_files, percent).select("phrase", F.lit(step).alias("more")))
-        places = places.withColumn("phrase", F.when(tried.isNotNull(), F.xxhash64(tried))).join(
+        tried = F.when(F.col("size") + step <= F.size("rest"), F.xxhash64(F.slice("rest", F.lit(1), F.col("size") + step)))
+        good = materialize(_recurring(places, tried, enough).select("phrase", F.lit(step).alias("more")))
+        places = places.withColumn("phrase", tried).join(
             F.broadcast(good), "phrase", "left").select(
             "file_path", "rest", (F.col("size") + F.coalesce("more", F.lit(0))).alias("size"))
     found = places.select("file_path", F.slice("rest", F.lit(1), F.col("size")).alias("words")).distinct()
